@@ -8,28 +8,31 @@ split or the executor that ran a task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rupeelens.config import CHANNELS
 from rupeelens.functions.text import strip_space, title_case
 
-_RANK = "_dedup_rank"
+_PICK = "_dedup_pick"
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the first row ordered by ``order_cols`` (default: all other columns).
+    """One row per ``keys``: the least row by ``order_cols`` (default: all other columns).
 
-    Planned as a per-key ``row_number`` filter, which Spark runs with a
-    partial group limit before the shuffle: heavily repeated keys collapse
-    map-side instead of landing whole in one task.
+    Planned as a ``min`` over a struct of the other columns. Struct order is
+    field by field with nulls first, so the kept row depends on the values
+    only. The aggregation runs partially before the shuffle: heavily
+    repeated keys, such as double-scanned lines, collapse map-side instead
+    of landing whole in one task.
     """
     keys = list(keys)
     others = list(order_cols) if order_cols is not None else [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in others])
-    return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)
+    rest = [c for c in df.columns if c not in keys and c not in others]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*others, *rest)).alias(_PICK))
+    return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in others + rest]).select(*df.columns)
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:

@@ -203,3 +203,113 @@ def orphan_lines(items_raw: DataFrame, orders_raw: DataFrame, products_raw: Data
             "reason"
         ),
     )
+
+
+# --- reference SQL ---------------------------------------------------------
+# The star schema restated in DuckDB SQL over the raw tables, as common
+# table expressions that the reference SQL of every report builds on. Dedup
+# keeps the least row per key by the other columns, nulls first, as
+# ``dedup_by_key`` does.
+
+
+def _dedup_sql(table: str, key: str, others: list[str]) -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in others)
+    cols = ", ".join([key, *others])
+    return (
+        f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rn "
+        f"FROM {table}) WHERE _rn = 1"
+    )
+
+
+def _star_sql() -> str:
+    from rupeelens.sqltext import strip, title
+
+    items = _dedup_sql(
+        "order_items_raw", "order_item_id", ["order_id", "product_id", "quantity", "discount_pct", "unit_price_at_sale"]
+    )
+    orders = _dedup_sql(
+        "orders_raw", "order_id", ["customer_id", "order_date", "channel", "payment_method", "order_status", "shipping_cost"]
+    )
+    products = _dedup_sql(
+        "products_raw",
+        "product_id",
+        ["product_name", "category", "sub_category", "brand", "unit_price", "cost_price", "launch_date"],
+    )
+    first = title(strip("first_name"))
+    last = title(strip("last_name"))
+    customer_cols = [
+        "full_name", "email", "gender", "age", "city", "state", "region", "signup_date", "tenure_days",
+    ]
+    fact_cols = (
+        "order_item_id, order_id, customer_id, product_id, order_date, channel, payment_method, order_status, "
+        "quantity, unit_price, discount_pct, sales_amount, cost_amount, profit_amount, shipping_cost"
+    )
+    return f"""WITH
+items_one AS ({items}),
+orders_one AS ({orders}),
+products_one AS ({products}),
+orders_clean AS (
+  SELECT order_id, customer_id, CAST(order_date AS DATE) AS order_date, {title(strip("channel"))} AS channel,
+         payment_method, order_status, shipping_cost
+  FROM orders_one),
+priced AS (
+  SELECT i.order_item_id, i.order_id, o.customer_id, i.product_id, o.order_date, o.channel, o.payment_method,
+         o.order_status, CAST(abs(i.quantity) AS INTEGER) AS quantity, i.unit_price_at_sale AS unit_price,
+         CAST(coalesce(i.discount_pct, 0) AS DECIMAL(5,2)) AS discount_pct,
+         CAST(round(abs(i.quantity) * i.unit_price_at_sale * (1 - coalesce(i.discount_pct, 0) * 0.01), 2)
+              AS DECIMAL(18,2)) AS sales_amount,
+         CAST(round(abs(i.quantity) * p.cost_price, 2) AS DECIMAL(18,2)) AS cost_amount,
+         o.shipping_cost
+  FROM items_one i JOIN orders_clean o ON i.order_id = o.order_id JOIN products_one p ON i.product_id = p.product_id),
+fact_lines AS (
+  SELECT order_item_id, order_id, customer_id, product_id, order_date, channel, payment_method, order_status,
+         quantity, unit_price, discount_pct, sales_amount, cost_amount,
+         CAST(sales_amount - cost_amount AS DECIMAL(18,2)) AS profit_amount, shipping_cost
+  FROM priced),
+fact_sales AS (
+  SELECT CAST(row_number() OVER (ORDER BY order_item_id) AS BIGINT) AS fact_id, {fact_cols} FROM fact_lines),
+delivered AS (SELECT * FROM fact_lines WHERE order_status = 'Delivered'),
+customers_repaired AS (
+  SELECT customer_id, {first} || ' ' || {last} AS full_name,
+         CASE WHEN email = '' THEN NULL ELSE email END AS email,
+         {title(strip("gender"))} AS gender, CAST(2026 - birth_year AS INTEGER) AS age,
+         coalesce(city, 'Unknown') AS city, coalesce(state, 'Unknown') AS state,
+         coalesce(region, 'Unknown') AS region, CAST(signup_date AS DATE) AS signup_date,
+         CAST(date_diff('day', CAST(signup_date AS DATE), DATE '2026-06-30') AS INTEGER) AS tenure_days
+  FROM customers_raw),
+dim_customers AS ({_dedup_sql("customers_repaired", "customer_id", customer_cols)}),
+dim_products AS (
+  SELECT product_id, {strip("product_name")} AS product_name, category, sub_category, brand, unit_price, cost_price,
+         CAST(launch_date AS DATE) AS launch_date
+  FROM products_one),
+enriched AS (
+  SELECT f.fact_id, f.order_item_id, f.order_id, f.customer_id, f.product_id, f.order_date, f.channel,
+         f.payment_method, f.order_status, f.quantity, f.unit_price, f.discount_pct, f.sales_amount, f.cost_amount,
+         f.profit_amount, f.shipping_cost, p.product_name, p.category, p.sub_category, p.brand, c.full_name, c.gender,
+         c.age, c.city, c.state, c.region
+  FROM fact_sales f JOIN dim_products p ON f.product_id = p.product_id JOIN dim_customers c ON f.customer_id = c.customer_id),
+enriched_delivered AS (SELECT * FROM enriched WHERE order_status = 'Delivered'),
+dim_date AS (
+  SELECT CAST(d AS DATE) AS date_id, CAST(dayofmonth(d) AS INTEGER) AS day, dayname(d) AS day_name,
+         CAST(month(d) AS INTEGER) AS month, monthname(d) AS month_name, CAST(quarter(d) AS INTEGER) AS quarter,
+         CAST(year(d) AS INTEGER) AS year, isodow(d) >= 6 AS is_weekend, month(d) IN (10, 11) AS is_festive_season
+  FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS d FROM fact_lines)
+  WHERE d IS NOT NULL)
+"""
+
+
+# Shared prelude of the reference SQL: the star schema as CTEs.
+STAR_SQL = _star_sql()
+
+FACT_SALES_SQL = STAR_SQL + "SELECT * FROM fact_sales"
+DIM_CUSTOMERS_SQL = STAR_SQL + "SELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = STAR_SQL + "SELECT * FROM dim_products"
+DIM_DATE_SQL = STAR_SQL + "SELECT * FROM dim_date"
+SALES_ENRICHED_SQL = STAR_SQL + "SELECT * FROM enriched"
+ORPHAN_LINES_SQL = STAR_SQL + """
+SELECT i.order_item_id, i.order_id, i.product_id, i.quantity, i.discount_pct, i.unit_price_at_sale,
+       CASE WHEN o.order_id IS NULL THEN 'unknown_order' ELSE 'unknown_product' END AS reason
+FROM items_one i
+LEFT JOIN (SELECT DISTINCT order_id FROM orders_raw) o ON i.order_id = o.order_id
+LEFT JOIN (SELECT DISTINCT product_id FROM products_raw) p ON i.product_id = p.product_id
+WHERE o.order_id IS NULL OR p.product_id IS NULL"""

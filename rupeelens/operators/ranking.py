@@ -3,13 +3,16 @@
 A window with ``orderBy`` and no ``partitionBy`` moves the whole table into
 one task. Instead the rows are range-partitioned on the full sort key (the
 tie-breaking id included, so a heavily tied metric still spreads across
-partitions), sorted within each partition and checkpointed to the shared
-checkpoint folder: range bounds are sampled, so the partition layout must be
-fixed before it is counted. Each partition's row count is then prefix-summed
-into an offset (one row per partition, broadcast), and a row's position is
-its partition's offset plus its index inside the partition.
+partitions) and sorted within each partition; every row records its
+partition and its index inside it. Range bounds are sampled, so that layout
+is fixed by writing it once as a Parquet table in the shared checkpoint
+folder (``spark.checkpoint.dir``), which also cuts the lineage and survives
+lost executors. Each partition's row count is then prefix-summed into an
+offset (one row per partition, broadcast), and a row's position is its
+partition's offset plus its index inside the partition.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,11 +42,12 @@ def global_rank(
     """Number all rows of ``df`` 1..N in the order ``order_by``, gaplessly.
 
     ``order_by`` must be a total order (end it with a unique key) for the
-    positions to be reproducible. The returned DataFrame reads from a
-    checkpoint, so its lineage is short and it survives lost executors.
+    positions to be reproducible. The returned DataFrame reads from the
+    table written to the checkpoint folder, so its lineage is short.
     With ``total`` set, the number of rows N is added as that column.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    stored_at = f"{checkpoint_root(spark).rstrip('/')}/rank-{uuid.uuid4().hex}"
     n = num_partitions or _num_partitions(df)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     laid_out = (
@@ -53,8 +57,9 @@ def global_rank(
         # The lower 33 bits of monotonically_increasing_id are the row's
         # index within its partition.
         .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    laid_out.write.parquet(stored_at)
+    laid_out = spark.read.parquet(stored_at)
     counts = laid_out.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: an unpartitioned window over it is cheap.
     offsets = counts.select(

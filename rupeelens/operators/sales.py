@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from rupeelens.config import RETURNED
 from rupeelens.functions.dates import year_month
 from rupeelens.functions.numeric import money, ratio, ratio_pct
+from rupeelens.operators.model import STAR_SQL
+from rupeelens.sqltext import money as _m, pct as _pct, ratio as _ratio
 
 
 def monthly_trend(delivered: DataFrame) -> DataFrame:
@@ -175,3 +177,62 @@ def quarterly_aov(delivered: DataFrame, dim_date: DataFrame) -> DataFrame:
         F.col("quarter").cast("int"),
         ratio(F.col("revenue"), F.col("orders")).alias("avg_order_value"),
     ).orderBy("year", "quarter")
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+
+
+MONTHLY_TREND_SQL = STAR_SQL + f"""
+SELECT strftime(order_date, '%Y-%m') AS year_month, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       {_m('sum(sales_amount)')} AS revenue, {_m('sum(profit_amount)')} AS profit,
+       {_pct('sum(profit_amount)', 'sum(sales_amount)')} AS profit_margin_pct
+FROM delivered GROUP BY 1 ORDER BY 1"""
+
+YOY_GROWTH_SQL = STAR_SQL + f""",
+yearly AS (SELECT strftime(order_date, '%Y') AS yr, sum(sales_amount) AS revenue FROM delivered GROUP BY 1),
+lagged AS (SELECT yr, revenue, lag(revenue) OVER (ORDER BY yr) AS prev FROM yearly)
+SELECT yr, {_m('revenue')} AS revenue, {_m('prev')} AS prev_year_revenue,
+       {_pct('revenue - prev', 'prev')} AS yoy_growth_pct
+FROM lagged ORDER BY yr"""
+
+TOP_PRODUCTS_SQL = STAR_SQL + f""",
+per_product AS (SELECT product_id, sum(quantity) AS units_sold, sum(sales_amount) AS revenue FROM delivered GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_id) AS rnk FROM per_product)
+SELECT CAST(r.rnk AS INTEGER) AS rank, r.product_id, p.product_name, p.category, p.brand,
+       CAST(r.units_sold AS BIGINT) AS units_sold, {_m('r.revenue')} AS revenue
+FROM ranked r LEFT JOIN dim_products p ON r.product_id = p.product_id
+WHERE r.rnk <= 10 ORDER BY 1"""
+
+CATEGORY_PROFITABILITY_SQL = STAR_SQL + f"""
+SELECT p.category, {_m('sum(d.sales_amount)')} AS revenue, {_m('sum(d.profit_amount)')} AS profit,
+       {_pct('sum(d.profit_amount)', 'sum(d.sales_amount)')} AS margin_pct
+FROM delivered d JOIN dim_products p ON d.product_id = p.product_id
+GROUP BY 1 ORDER BY 2 DESC"""
+
+CHANNEL_PERFORMANCE_SQL = STAR_SQL + f"""
+SELECT channel, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, {_m('sum(sales_amount)')} AS revenue,
+       {_ratio('sum(sales_amount)', 'count(DISTINCT order_id)')} AS avg_order_value
+FROM delivered GROUP BY 1 ORDER BY 3 DESC"""
+
+REPEAT_PURCHASE_RATE_SQL = STAR_SQL + f""",
+buyers AS (SELECT customer_id, count(DISTINCT order_id) AS n FROM delivered GROUP BY 1)
+SELECT CAST(count(*) AS BIGINT) AS total_customers, CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS repeat_customers,
+       {_pct('count(*) FILTER (WHERE n > 1)', 'count(*)')} AS repeat_rate_pct
+FROM buyers"""
+
+REGIONAL_SALES_SQL = STAR_SQL + f"""
+SELECT c.region, CAST(count(DISTINCT d.customer_id) AS BIGINT) AS customers, {_m('sum(d.sales_amount)')} AS revenue
+FROM delivered d JOIN dim_customers c ON d.customer_id = c.customer_id
+GROUP BY 1 ORDER BY 3 DESC"""
+
+RETURN_RATE_BY_CATEGORY_SQL = STAR_SQL + f"""
+SELECT p.category, CAST(count(*) AS BIGINT) AS total_line_items,
+       CAST(count(*) FILTER (WHERE f.order_status = 'Returned') AS BIGINT) AS returned_items,
+       {_pct("count(*) FILTER (WHERE f.order_status = 'Returned')", 'count(*)')} AS return_rate_pct
+FROM fact_lines f JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY 1 ORDER BY 4 DESC"""
+
+QUARTERLY_AOV_SQL = STAR_SQL + f"""
+SELECT t.year, t.quarter, {_ratio('sum(d.sales_amount)', 'count(DISTINCT d.order_id)')} AS avg_order_value
+FROM delivered d JOIN dim_date t ON d.order_date = t.date_id
+GROUP BY 1, 2 ORDER BY 1, 2"""

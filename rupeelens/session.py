@@ -2,8 +2,10 @@
 
 The operators work with any session; these settings make them run well:
 adaptive execution re-plans joins and partition counts at run time and
-splits skewed join partitions, and the session time zone is pinned so dates
-never shift.
+splits skewed join partitions, the session time zone is pinned so dates
+never shift, and upper/lower case mapping uses the JVM's Unicode tables
+instead of loading the ICU data set, which costs tens of seconds on the
+first call in every executor JVM.
 """
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,7 @@ RECOMMENDED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
