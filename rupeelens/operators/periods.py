@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rupeelens.functions.numeric import money, ratio_pct
+from rupeelens.operators.model import STAR_SQL
 from rupeelens.operators.reports import monthly_revenue
+from rupeelens.sqltext import money as _m, pct as _pct
 
 
 def period_over_period(delivered: DataFrame, months: int = 1) -> DataFrame:
@@ -46,3 +48,28 @@ def ytd_revenue(delivered: DataFrame) -> DataFrame:
         money(F.col("revenue")).alias("revenue"),
         money(F.sum("revenue").over(w)).alias("ytd_revenue"),
     ).orderBy("month_start")
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+
+_MONTHLY_CTE = """,
+monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, sum(sales_amount) AS revenue
+            FROM delivered GROUP BY 1)"""
+
+
+def _shifted_sql(months: int) -> str:
+    return STAR_SQL + _MONTHLY_CTE + f"""
+SELECT a.month_start, {_m('a.revenue')} AS revenue, {_m('b.revenue')} AS prior_revenue,
+       {_pct('a.revenue - b.revenue', 'b.revenue')} AS growth_pct
+FROM monthly a LEFT JOIN monthly b ON b.month_start = CAST(a.month_start - INTERVAL {months} MONTH AS DATE)
+ORDER BY 1"""
+
+
+SAME_PERIOD_LAST_YEAR_SQL = _shifted_sql(12)
+PERIOD_OVER_PERIOD_SQL = _shifted_sql(1)
+
+YTD_REVENUE_SQL = STAR_SQL + _MONTHLY_CTE + f"""
+SELECT month_start, {_m('revenue')} AS revenue,
+       {_m('sum(revenue) OVER (PARTITION BY year(month_start) ORDER BY month_start ROWS UNBOUNDED PRECEDING)')}
+         AS ytd_revenue
+FROM monthly ORDER BY 1"""

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from rupeelens.config import ALL_CHANNELS, CHANNELS, DELIVERED, RETURNED
 from rupeelens.functions.dates import month_start, year_month
 from rupeelens.functions.numeric import money, ratio, ratio_pct
+from rupeelens.operators.model import STAR_SQL
 from rupeelens.schemas import AMOUNT
+from rupeelens.sqltext import money as _m, pct as _pct, ratio as _ratio
 
 
 def _is_delivered() -> Column:
@@ -333,3 +335,118 @@ def eda_summary(lines: DataFrame, customers: DataFrame) -> DataFrame:
         ratio_pct(F.col("repeaters"), F.col("buyers"), places=1).alias("repeat_rate_pct"),
         ratio_pct(F.col("returned"), F.col("lines"), places=1).alias("return_rate_pct"),
     )
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+
+_SLICES_CTE = """,
+slices AS (SELECT * FROM (VALUES ('All', 0), ('Website', 1), ('Mobile App', 2), ('Marketplace', 3),
+                                  ('Social Commerce', 4)) AS t(channel, slice_order))"""
+
+_IN_SLICE = "(s.channel = 'All' OR e.channel = s.channel)"
+
+
+def _kpi_select(prefix: str) -> str:
+    return f"""{_m('coalesce(revenue, 0)')} AS revenue, {_m('coalesce(profit, 0)')} AS profit,
+       {_pct('coalesce(profit, 0)', 'coalesce(revenue, 0)', zero='0.0')} AS margin_pct,
+       CAST(coalesce(orders, 0) AS BIGINT) AS orders, CAST(coalesce(buyers, 0) AS BIGINT) AS customers,
+       {_ratio('coalesce(revenue, 0)', 'coalesce(orders, 0)', zero='0.0')} AS aov,
+       {_pct('coalesce(repeaters, 0)', 'coalesce(buyers, 0)', zero='0.0')} AS repeat_rate_pct,
+       {_pct('coalesce(returned, 0)', 'coalesce(lines, 0)', zero='0.0')} AS return_rate_pct"""
+
+
+_KPI_AGGS = """sum(CASE WHEN e.order_status = 'Delivered' THEN e.sales_amount END) AS revenue,
+         sum(CASE WHEN e.order_status = 'Delivered' THEN e.profit_amount END) AS profit,
+         count(DISTINCT CASE WHEN e.order_status = 'Delivered' THEN e.order_id END) AS orders,
+         count(DISTINCT CASE WHEN e.order_status = 'Delivered' THEN e.customer_id END) AS buyers,
+         count(e.order_item_id) AS lines,
+         count(e.order_item_id) FILTER (WHERE e.order_status = 'Returned') AS returned"""
+
+KPI_SUMMARY_SQL = STAR_SQL + f""",
+k AS (SELECT {_KPI_AGGS} FROM enriched e),
+r AS (SELECT count(*) FILTER (WHERE n > 1) AS repeaters
+      FROM (SELECT customer_id, count(DISTINCT order_id) AS n FROM enriched_delivered GROUP BY 1))
+SELECT {_kpi_select('')} FROM k, r"""
+
+KPIS_BY_CHANNEL_SQL = STAR_SQL + _SLICES_CTE + f""",
+k AS (SELECT s.channel, s.slice_order, {_KPI_AGGS}
+      FROM slices s LEFT JOIN enriched e ON {_IN_SLICE} GROUP BY 1, 2),
+per_buyer AS (
+  SELECT s.channel, e.customer_id, count(DISTINCT e.order_id) AS n
+  FROM slices s JOIN enriched_delivered e ON {_IN_SLICE} GROUP BY 1, 2),
+r AS (SELECT channel, count(*) FILTER (WHERE n > 1) AS repeaters FROM per_buyer GROUP BY 1)
+SELECT k.channel, {_kpi_select('')}
+FROM k LEFT JOIN r ON k.channel = r.channel ORDER BY k.slice_order"""
+
+MONTHLY_TREND_BY_CHANNEL_SQL = STAR_SQL + _SLICES_CTE + f"""
+SELECT s.channel, strftime(e.order_date, '%Y-%m') AS month, {_m('sum(e.sales_amount)')} AS revenue,
+       {_m('sum(e.profit_amount)')} AS profit, CAST(count(DISTINCT e.order_id) AS BIGINT) AS orders
+FROM slices s JOIN enriched_delivered e ON {_IN_SLICE} GROUP BY 1, 2 ORDER BY 1, 2"""
+
+CATEGORY_BY_CHANNEL_SQL = STAR_SQL + _SLICES_CTE + f"""
+SELECT s.channel, e.category, {_m('sum(e.sales_amount)')} AS revenue, {_m('sum(e.profit_amount)')} AS profit,
+       {_pct('sum(e.profit_amount)', 'sum(e.sales_amount)')} AS margin_pct
+FROM slices s JOIN enriched_delivered e ON {_IN_SLICE} GROUP BY 1, 2 ORDER BY 1, 3 DESC"""
+
+TOP_PRODUCTS_BY_CHANNEL_SQL = STAR_SQL + _SLICES_CTE + f""",
+per_name AS (
+  SELECT s.channel, e.product_name, e.category, sum(e.sales_amount) AS revenue, sum(e.quantity) AS units
+  FROM slices s JOIN enriched_delivered e ON {_IN_SLICE} GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY channel ORDER BY revenue DESC, product_name, category) AS rnk FROM per_name)
+SELECT channel, CAST(rnk AS INTEGER) AS rank, product_name, category, {_m('revenue')} AS revenue,
+       CAST(units AS BIGINT) AS units
+FROM ranked WHERE rnk <= 8 ORDER BY 1, 2"""
+
+REGION_BY_CHANNEL_SQL = STAR_SQL + _SLICES_CTE + f"""
+SELECT s.channel, e.region, {_m('sum(e.sales_amount)')} AS revenue
+FROM slices s JOIN enriched_delivered e ON {_IN_SLICE} GROUP BY 1, 2 ORDER BY 1, 3 DESC"""
+
+CHANNEL_MIX_SQL = STAR_SQL + f""",
+per_channel AS (SELECT channel, sum(sales_amount) AS revenue FROM enriched_delivered GROUP BY 1)
+SELECT channel, {_m('revenue')} AS revenue, {_pct('revenue', 'sum(revenue) OVER ()')} AS share_pct
+FROM per_channel ORDER BY 2 DESC"""
+
+MONTHLY_REVENUE_FILLED_SQL = STAR_SQL + """,
+monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, sum(sales_amount) AS revenue
+            FROM delivered GROUP BY 1),
+spine AS (SELECT CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE)
+                 AS month_start FROM monthly)
+SELECT s.month_start, CAST(coalesce(m.revenue, 0) AS DECIMAL(18,2)) AS revenue
+FROM spine s LEFT JOIN monthly m ON s.month_start = m.month_start
+WHERE s.month_start IS NOT NULL ORDER BY 1"""
+
+TOP_PRODUCT_NAMES_SQL = STAR_SQL + f""",
+per_name AS (SELECT p.product_name, sum(d.sales_amount) AS revenue
+             FROM delivered d JOIN dim_products p ON d.product_id = p.product_id GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, product_name) AS rnk FROM per_name)
+SELECT CAST(rnk AS INTEGER) AS rank, product_name, {_m('revenue')} AS revenue FROM ranked WHERE rnk <= 10 ORDER BY 1"""
+
+RECENT_ORDERS_SQL = STAR_SQL + """,
+ranked AS (SELECT *, row_number() OVER (ORDER BY order_date DESC, order_item_id) AS rnk FROM enriched_delivered)
+SELECT CAST(rnk AS INTEGER) AS position, order_item_id, order_id, order_date, city, category,
+       CAST(sales_amount AS DECIMAL(18,2)) AS amount, channel
+FROM ranked WHERE rnk <= 60 ORDER BY 1"""
+
+DATE_COVERAGE_SQL = STAR_SQL + """
+SELECT min(order_date) AS first_date, max(order_date) AS last_date,
+       strftime(min(order_date), '%Y-%m-%d') || ' to ' || strftime(max(order_date), '%Y-%m-%d') AS date_range
+FROM fact_lines"""
+
+EDA_SUMMARY_SQL = STAR_SQL + f""",
+d AS (SELECT sum(sales_amount) AS revenue, sum(profit_amount) AS profit, count(DISTINCT order_id) AS orders,
+             count(DISTINCT customer_id) AS buyers FROM delivered),
+r AS (SELECT count(*) FILTER (WHERE n > 1) AS repeaters
+      FROM (SELECT customer_id, count(DISTINCT order_id) AS n FROM delivered GROUP BY 1)),
+a AS (SELECT count(*) AS lines, count(*) FILTER (WHERE order_status = 'Returned') AS returned FROM fact_lines),
+c AS (SELECT count(*) AS registered FROM dim_customers)
+SELECT CAST(round(coalesce(revenue, 0), 0) AS DECIMAL(18,0)) AS total_revenue,
+       CAST(round(coalesce(profit, 0), 0) AS DECIMAL(18,0)) AS total_profit,
+       {_pct('coalesce(profit, 0)', 'coalesce(revenue, 0)', 1)} AS margin_pct,
+       CAST(orders AS BIGINT) AS delivered_orders,
+       CASE WHEN orders = 0 THEN NULL ELSE
+         CAST(round(CAST(CAST(revenue AS DOUBLE) / orders AS DECIMAL(38,10)), 0) AS DECIMAL(18,0)) END AS aov,
+       CAST(registered AS BIGINT) AS registered_customers,
+       {_pct('repeaters', 'buyers', 1)} AS repeat_rate_pct,
+       {_pct('returned', 'lines', 1)} AS return_rate_pct
+FROM d, r, a, c"""

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF, NO_PURCHASES
 from rupeelens.functions.numeric import money, ratio
+from rupeelens.operators.model import STAR_SQL
 from rupeelens.operators.ranking import global_rank, ntile_from_position, quantile_bucket
+from rupeelens.sqltext import money as _m, ratio as _ratio
 
 # Segment labels, in the order their rules are tried.
 CHAMPIONS = "Champions"
@@ -203,3 +205,72 @@ def rfm_cuts_approx(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
     return cuts.select("metric", F.posexplode("cuts").alias("q", "cut_value")).select(
         "metric", (F.col("q") + 1).cast("int").alias("quartile"), F.col("cut_value").cast("double")
     ).orderBy("metric", "quartile")
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+
+_METRICS_CTE = """,
+rfm_metrics AS (
+  SELECT customer_id, CAST(date_diff('day', max(order_date), DATE '2026-06-30') AS INTEGER) AS recency_days,
+         CAST(count(DISTINCT order_id) AS BIGINT) AS frequency, CAST(sum(sales_amount) AS DECIMAL(18,2)) AS monetary
+  FROM delivered GROUP BY 1)"""
+
+_SEGMENT_SQL = """CASE WHEN r_score >= 3 AND f_score >= 3 AND m_score >= 3 THEN 'Champions'
+       WHEN f_score >= 3 AND m_score >= 3 THEN 'Loyal Customers'
+       WHEN r_score >= 3 AND f_score <= 2 THEN 'New / Promising'
+       WHEN r_score <= 2 AND f_score >= 3 THEN 'At Risk'
+       ELSE 'Needs Attention' END"""
+
+
+def _bucket_sql(p: str) -> str:
+    return f"CASE WHEN n <= 1 THEN 1 ELSE greatest(1, CAST((4 * ({p} - 1) + n - 2) // (n - 1) AS INTEGER)) END"
+
+
+_QUANTILE_CTE = _METRICS_CTE + f""",
+rfm_positions AS (
+  SELECT *, row_number() OVER (ORDER BY recency_days, customer_id) AS pr,
+         row_number() OVER (ORDER BY frequency, customer_id) AS pf,
+         row_number() OVER (ORDER BY monetary, customer_id) AS pm, count(*) OVER () AS n
+  FROM rfm_metrics),
+rfm_scores AS (
+  SELECT customer_id, recency_days, frequency, monetary, CAST(5 - {_bucket_sql('pr')} AS INTEGER) AS r_score,
+         CAST({_bucket_sql('pf')} AS INTEGER) AS f_score, CAST({_bucket_sql('pm')} AS INTEGER) AS m_score
+  FROM rfm_positions),
+rfm_quantile AS (SELECT *, {_SEGMENT_SQL} AS rfm_segment FROM rfm_scores)"""
+
+RFM_METRICS_SQL = STAR_SQL + _METRICS_CTE + "\nSELECT * FROM rfm_metrics"
+
+GLOBAL_RANK_SQL = STAR_SQL + _METRICS_CTE + """
+SELECT customer_id, monetary, CAST(row_number() OVER (ORDER BY monetary, customer_id) AS BIGINT) AS position
+FROM rfm_metrics"""
+
+RFM_QUANTILE_SQL = STAR_SQL + _QUANTILE_CTE + "\nSELECT * FROM rfm_quantile"
+
+RFM_NTILE_SQL = STAR_SQL + _METRICS_CTE + f""",
+tiles AS (
+  SELECT customer_id, recency_days, frequency, monetary,
+         CAST(ntile(4) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+         CAST(ntile(4) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+         CAST(ntile(4) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score
+  FROM rfm_metrics)
+SELECT *, {_SEGMENT_SQL} AS rfm_segment FROM tiles ORDER BY monetary DESC, customer_id"""
+
+RFM_SEGMENT_SUMMARY_SQL = STAR_SQL + _QUANTILE_CTE + f"""
+SELECT rfm_segment, CAST(count(*) AS BIGINT) AS customers, {_ratio('sum(monetary)', 'count(*)')} AS avg_monetary
+FROM rfm_quantile GROUP BY 1 ORDER BY 2 DESC, 1"""
+
+CUSTOMER_RFM_SNAPSHOT_SQL = STAR_SQL + _QUANTILE_CTE + """
+SELECT c.*, CAST(coalesce(q.recency_days, 0) AS INTEGER) AS recency_days,
+       CAST(coalesce(q.frequency, 0) AS BIGINT) AS frequency,
+       CAST(coalesce(q.monetary, 0) AS DECIMAL(18,2)) AS monetary,
+       coalesce(q.rfm_segment, 'No Purchases Yet') AS rfm_segment
+FROM dim_customers c LEFT JOIN rfm_quantile q ON c.customer_id = q.customer_id"""
+
+RFM_BY_PERIOD_SQL = STAR_SQL + f""",
+per_period AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS period_start, customer_id, max(order_date) AS last_order,
+         count(DISTINCT order_id) AS frequency, sum(sales_amount) AS monetary
+  FROM delivered GROUP BY 1, 2)
+SELECT period_start, customer_id, CAST(date_diff('day', last_order, last_day(period_start)) AS INTEGER) AS recency_days,
+       CAST(frequency AS BIGINT) AS frequency, {_m('monetary')} AS monetary
+FROM per_period"""

@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rupeelens.operators.model import STAR_SQL
+
 
 def slice_sales(
     fact: DataFrame,
@@ -36,3 +38,14 @@ def slice_sales(
         keep = customers.where(F.col("region").isin(list(regions))).select("customer_id")
         out = out.join(keep, "customer_id", "left_semi")
     return out.select(*fact.columns)
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+# The report filter with its default parameters: 2024-01-01 to 2025-12-31,
+# regions North, South and West, channels Website and Mobile App.
+
+SLICE_SALES_SQL = STAR_SQL + """
+SELECT * FROM fact_sales
+WHERE order_date BETWEEN DATE '2024-01-01' AND DATE '2025-12-31'
+  AND channel IN ('Website', 'Mobile App')
+  AND customer_id IN (SELECT customer_id FROM dim_customers WHERE region IN ('North', 'South', 'West'))"""
