@@ -1,0 +1,17 @@
+"""The project's batch jobs as functions of ``(spark, source_dir)``.
+
+``warehouse_etl`` loads the star schema, ``bi_export`` writes it for the
+reporting tool, ``eda_chart_datasets`` writes the exploratory datasets,
+``dashboard_payload`` writes the dashboard document and ``full_refresh``
+runs all four in order.
+"""
+
+from rupeelens.plans.jobs import (
+    bi_export,
+    dashboard_payload,
+    eda_chart_datasets,
+    full_refresh,
+    warehouse_etl,
+)
+
+__all__ = ["bi_export", "dashboard_payload", "eda_chart_datasets", "full_refresh", "warehouse_etl"]

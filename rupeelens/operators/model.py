@@ -313,3 +313,4 @@ FROM items_one i
 LEFT JOIN (SELECT DISTINCT order_id FROM orders_raw) o ON i.order_id = o.order_id
 LEFT JOIN (SELECT DISTINCT product_id FROM products_raw) p ON i.product_id = p.product_id
 WHERE o.order_id IS NULL OR p.product_id IS NULL"""
+FACT_LINES_SQL = STAR_SQL + "SELECT * FROM fact_lines"

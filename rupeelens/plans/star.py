@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
 from rupeelens.operators import model
 from rupeelens.sources.raw import RawTables, load_raw_tables
+from rupeelens.sources.warehouse import read_table, write_table
 
 
 class Star:
@@ -70,3 +71,19 @@ class Star:
     @cached_property
     def orphan_lines(self) -> DataFrame:
         return model.orphan_lines(self.raw.items, self.raw.orders, self.raw.products)
+
+    def staged(self, root: str) -> "Star":
+        """A copy whose fact lines and dimensions are read from tables written under ``root``.
+
+        Jobs that compute many reports stage the expensive parts once: the
+        joins and dedups run one time, and every report reads the written
+        tables instead of recomputing them (the lineage is cut too).
+        """
+        tables = {"fact_lines": self.lines, "dim_customers": self.dim_customers, "dim_products": self.dim_products}
+        for name, df in tables.items():
+            write_table(df, name, root)
+        staged = Star(self.spark, self.raw, self.as_of, self.channels)
+        staged.__dict__["lines"] = read_table(self.spark, "fact_lines", root)
+        staged.__dict__["dim_customers"] = read_table(self.spark, "dim_customers", root)
+        staged.__dict__["dim_products"] = read_table(self.spark, "dim_products", root)
+        return staged
