@@ -54,9 +54,13 @@ def fill_missing(col, value):
     return F.coalesce(col, F.lit(value))
 
 
-def standardize_channel(col):
-    """Strip and title-case a channel name; unknown names are kept, null stays null."""
-    return title_case(strip_space(col))
+def standardize_channel(col, channels: Sequence[str] = CHANNELS):
+    """Strip and title-case a channel name; unknown names are kept, null stays null.
+
+    Canonical names are already in that form, so the regular expressions run
+    only for the few values that need repair.
+    """
+    return F.when(col.isin(list(channels)), col).otherwise(title_case(strip_space(col)))
 
 
 def is_canonical_channel(col, channels: Sequence[str] = CHANNELS):
