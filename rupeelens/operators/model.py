@@ -24,6 +24,7 @@ from rupeelens.operators.cleaning import (
 )
 from rupeelens.functions.text import strip_space
 from rupeelens.operators.ranking import global_rank
+from rupeelens.operators.skew import join_isolating_hot_keys
 from rupeelens.schemas import AMOUNT, DIM_CHANNEL, FACT_LINE_COLUMNS, MONEY, PERCENT
 
 
@@ -166,12 +167,13 @@ def dim_channel(spark: SparkSession, channels=CHANNELS) -> DataFrame:
     return spark.createDataFrame([(i + 1, name) for i, name in enumerate(channels)], DIM_CHANNEL)
 
 
-def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame, hot_customers=()) -> DataFrame:
     """Fact lines with product and customer attributes; unknown customers drop out.
 
-    The customer join is a shuffle join. A customer holding a large share of
-    all lines (a reseller account) is handled by adaptive execution's skew
-    join, which splits that key's fact partition across tasks.
+    The catalogue joins by broadcast. The customer join is a shuffle join,
+    except for ``hot_customers`` (keys holding a large share of the lines,
+    see :mod:`rupeelens.operators.skew`), whose lines meet a broadcast of
+    their few customer rows instead of piling into one task.
     """
     prod = products.select("product_id", "product_name", "category", "sub_category", "brand")
     cust = customers.select("customer_id", "full_name", "gender", "age", "city", "state", "region")
@@ -179,7 +181,8 @@ def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame) -
         "product_name", "category", "sub_category", "brand",
         "full_name", "gender", "age", "city", "state", "region",
     ]
-    return fact.join(prod, "product_id").join(cust, "customer_id").select(*cols)
+    with_product = fact.join(prod, "product_id")
+    return join_isolating_hot_keys(with_product, cust, "customer_id", list(hot_customers)).select(*cols)
 
 
 def orphan_lines(items_raw: DataFrame, orders_raw: DataFrame, products_raw: DataFrame) -> DataFrame:

@@ -1,0 +1,41 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of a key to one task, so a customer
+holding a third of all order lines (a reseller account) would make one task
+do a third of the join. ``hot_keys`` finds the keys above a row threshold
+with one aggregation (combined map-side, only the counts move), and
+``join_isolating_hot_keys`` joins those keys' rows against a broadcast of
+their dimension rows — at most ``limit`` rows, since the dimension holds one
+row per key — while every other key takes the ordinary shuffle join.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this would dominate one task.
+HOT_KEY_ROWS = 100_000
+
+# At most this many keys are treated as hot; the broadcast holds one dimension row per hot key.
+HOT_KEY_LIMIT = 1_000
+
+
+def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, limit: int = HOT_KEY_LIMIT) -> list:
+    """Values of ``key`` holding more than ``threshold`` rows of ``df`` (at most ``limit``)."""
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    top = counts.where(F.col("_rows") > threshold).orderBy(F.desc("_rows")).limit(limit)
+    return [r[key] for r in top.collect()]
+
+
+def join_isolating_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)`` with the ``hot`` keys joined by broadcast.
+
+    ``small`` must hold at most one row per key (a dimension). Rows of hot
+    keys meet a broadcast of just those dimension rows, so no task receives
+    a hot key's rows through a shuffle; the remaining keys join as usual.
+    """
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
+    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
-from rupeelens.operators import model
+from rupeelens.operators import model, skew
 from rupeelens.sources.raw import RawTables, load_raw_tables
 from rupeelens.sources.warehouse import read_table, write_table
 
@@ -59,10 +59,19 @@ class Star:
     def dim_channel(self) -> DataFrame:
         return model.dim_channel(self.spark, self.channels)
 
+    @cached_property
+    def hot_customers(self) -> list:
+        """Customers with so many orders that a shuffle join on them would skew.
+
+        Counted on the raw order headers (one column, combined map-side):
+        lines per order are few, so a customer hot in lines is hot in orders.
+        """
+        return skew.hot_keys(self.raw.orders, "customer_id", skew.HOT_KEY_ROWS // 2)
+
     @cached_property
     def enriched(self) -> DataFrame:
         """Dashboard lines: fact lines of known products and customers, all statuses."""
-        return model.sales_enriched(self.lines, self.dim_products, self.dim_customers)
+        return model.sales_enriched(self.lines, self.dim_products, self.dim_customers, self.hot_customers)
 
     @cached_property
     def enriched_delivered(self) -> DataFrame:

@@ -53,7 +53,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact lines with product and customer attributes (known customers only)."""
     star = _star(spark, source_dir)
-    return model.sales_enriched(star.fact_sales, star.dim_products, star.dim_customers)
+    return model.sales_enriched(star.fact_sales, star.dim_products, star.dim_customers, star.hot_customers)
 
 
 def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
