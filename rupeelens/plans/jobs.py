@@ -199,7 +199,7 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
     ).select(
         F.struct(
             F.transform("_r", lambda x: x["cohort_month"]).alias("cohorts"),
-            F.coalesce(F.element_at("_r", 1)["months"], F.array()).alias("months"),
+            F.coalesce(F.try_element_at("_r", F.lit(1))["months"], F.array()).alias("months"),
             F.transform("_r", lambda x: x["row"]).alias("matrix"),
             F.transform("_r", lambda x: x["size"]).alias("cohort_sizes"),
         ).alias("v")
