@@ -71,3 +71,13 @@ def is_canonical_channel(col, channels: Sequence[str] = CHANNELS):
 def repair_quantity(col):
     """A negative quantity is a keying error, not a refund: take its absolute value."""
     return F.abs(col)
+
+
+def drop_orphans(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines whose order and product both exist (exact ids; a null id matches nothing).
+
+    Two semi-joins against the distinct ids; ``orphan_lines`` keeps the rest.
+    """
+    order_ids = orders.select("order_id").distinct()
+    product_ids = products.select("product_id").distinct()
+    return items.join(order_ids, "order_id", "left_semi").join(product_ids, "product_id", "left_semi")

@@ -6,9 +6,17 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rupeelens.config import ALL_CHANNELS
 from rupeelens.operators.model import STAR_SQL
 
 
+def channel_slice(lines: DataFrame, channel: str, all_label: str = ALL_CHANNELS) -> DataFrame:
+    """Lines of one channel (exact text); the ``All`` label keeps every line."""
+    if channel == all_label:
+        return lines
+    return lines.where(F.col("channel") == F.lit(channel))
+
+
 def slice_sales(
     fact: DataFrame,
     customers: DataFrame | None = None,
@@ -19,17 +27,23 @@ def slice_sales(
 ) -> DataFrame:
     """Keep fact lines that pass every given filter; an absent filter keeps all.
 
-    Dates are inclusive and compared on order_date, so a fact stored
-    partitioned by order date prunes whole partitions. Regions are the
+    Dates are inclusive and compared on order_date. On a stored fact that
+    carries its ``order_month`` partition column the same range is applied
+    to it too, so whole month folders are skipped. Regions are the
     customer's dimension region (exact text): the customer table is filtered
     first and semi-joined, so lines of unknown customers fail a region filter.
     Channels are exact text; null fails.
     """
     out = fact
+    partitioned = "order_month" in fact.columns
     if date_from is not None:
         out = out.where(F.col("order_date") >= F.lit(date_from))
+        if partitioned:
+            out = out.where(F.col("order_month") >= F.lit(date_from.strftime("%Y-%m")))
     if date_to is not None:
         out = out.where(F.col("order_date") <= F.lit(date_to))
+        if partitioned:
+            out = out.where(F.col("order_month") <= F.lit(date_to.strftime("%Y-%m")))
     if channels is not None:
         out = out.where(F.col("channel").isin(list(channels)))
     if regions is not None:
@@ -37,7 +51,7 @@ def slice_sales(
             raise ValueError("a region filter needs the customer dimension")
         keep = customers.where(F.col("region").isin(list(regions))).select("customer_id")
         out = out.join(keep, "customer_id", "left_semi")
-    return out.select(*fact.columns)
+    return out.select(*[c for c in fact.columns if c != "order_month"])
 
 
 # --- reference SQL (DuckDB, over the raw tables) --------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
+from rupeelens.functions.dates import year_month
 from rupeelens.operators import cohort, model, quality, reports, rfm, sales
 from rupeelens.plans.star import Star
 from rupeelens.schemas import DIM_CUSTOMERS_BI, FACT_COLUMNS, STAR_SCHEMAS
@@ -33,7 +34,7 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
     the joins.
     """
     spark = star.spark
-    write_table(star.fact_sales, "fact_sales", root)
+    write_fact(star.fact_sales, root)
     fact = read_table(spark, "fact_sales", root)
     built = {
         "dim_customers": star.dim_customers,
@@ -47,6 +48,17 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
             for name in STAR_TABLES}
 
 
+def write_fact(fact: DataFrame, root: str) -> str:
+    """Write the fact partitioned by ``order_month`` (``yyyy-MM``), replacing earlier contents.
+
+    Month folders let date-sliced reads skip whole months. The rows arrive
+    range-partitioned by order_item_id, which rises with the order date, so
+    each task writes into few month folders.
+    """
+    return write_table(fact.withColumn("order_month", year_month(F.col("order_date"))), "fact_sales", root,
+                       partition_by=["order_month"])
+
+
 def warehouse_etl(spark: SparkSession, source_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Read the raw exports, load the star schema, export clean CSVs and log quality.
 

@@ -15,7 +15,7 @@ def test_etl_rerun_leaves_same_tables(spark, small_dir):
     second = sorted(jobs.warehouse_etl(spark, small_dir, root).collect())
     assert first == second
     assert dict((r.table_name, r.role) for r in first)["fact_sales"] == "fact"
-    fact = spark.read.parquet(os.path.join(root, "fact_sales"))
+    fact = spark.read.parquet(os.path.join(root, "fact_sales")).select(*STAR_SCHEMAS["fact_sales"].fieldNames())
     assert fact.count() == dict((r.table_name, r.row_count) for r in first)["fact_sales"]
     assert fact.select("fact_id").distinct().count() == fact.count()
     csv_fact = read_csv_table(spark, os.path.join(root, "csv", "fact_sales"), STAR_SCHEMAS["fact_sales"])
@@ -50,3 +50,20 @@ def test_full_refresh_resumes_finished_steps(spark, small_dir):
     assert set(first.values()) == {"done"}
     again = {r.step: r.status for r in jobs.full_refresh(spark, small_dir, root, resume=True).collect()}
     assert set(again.values()) == {"skipped"}
+
+
+def test_stored_fact_is_partitioned_by_month_and_slices_prune(spark, small_dir):
+    from datetime import date
+
+    from rupeelens.operators.slicing import slice_sales
+
+    root = tempfile.mkdtemp(prefix="etl-month-")
+    jobs.warehouse_etl(spark, small_dir, root)
+    months = [d for d in os.listdir(os.path.join(root, "fact_sales")) if d.startswith("order_month=")]
+    assert len(months) > 12
+    stored = spark.read.parquet(os.path.join(root, "fact_sales"))
+    sliced = slice_sales(stored, date_from=date(2024, 1, 1), date_to=date(2024, 3, 31))
+    plan = sliced._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan
+    assert "order_month" not in sliced.columns
+    assert sliced.count() == stored.where("order_date between '2024-01-01' and '2024-03-31'").count()
