@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
 from rupeelens.operators import model, skew
+from rupeelens.schemas import FACT_COLUMNS, FACT_LINE_COLUMNS
 from rupeelens.sources.raw import RawTables, load_raw_tables
 from rupeelens.sources.warehouse import read_table, write_table
 
@@ -19,7 +20,7 @@ from rupeelens.sources.warehouse import read_table, write_table
 class Star:
     """Lazy star schema over raw tables ``raw`` at the as-of date ``as_of``."""
 
-    def __init__(self, spark: SparkSession, raw: RawTables, as_of: date = AS_OF, channels=CHANNELS):
+    def __init__(self, spark: SparkSession, raw: RawTables | None, as_of: date = AS_OF, channels=CHANNELS):
         self.spark = spark
         self.raw = raw
         self.as_of = as_of
@@ -29,6 +30,22 @@ class Star:
     def from_path(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Star":
         return cls(spark, load_raw_tables(spark, source_dir), **kwargs)
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, root: str, **kwargs) -> "Star":
+        """The star as loaded by the ETL job under ``root``; reports read the stored tables.
+
+        The stored fact is partitioned by order month, so date filters skip
+        whole months. Raw-table operators (quality counters, orphans) need
+        :meth:`from_path` instead.
+        """
+        star = cls(spark, None, **kwargs)
+        fact = read_table(spark, "fact_sales", root)
+        star.__dict__["fact_sales"] = fact.select(*FACT_COLUMNS)
+        star.__dict__["lines"] = fact.select(*FACT_LINE_COLUMNS)
+        for name in ("dim_customers", "dim_products", "dim_date", "dim_channel"):
+            star.__dict__[name] = read_table(spark, name, root)
+        return star
+
     @cached_property
     def dim_customers(self) -> DataFrame:
         return model.dim_customers(self.raw.customers, self.as_of)
@@ -66,6 +83,8 @@ class Star:
         Counted on the raw order headers (one column, combined map-side):
         lines per order are few, so a customer hot in lines is hot in orders.
         """
+        if self.raw is None:
+            return skew.hot_keys(self.lines.select("customer_id"), "customer_id", skew.HOT_KEY_ROWS)
         return skew.hot_keys(self.raw.orders, "customer_id", skew.HOT_KEY_ROWS // 2)
 
     @cached_property

@@ -1,9 +1,11 @@
 """Named queries: one function of ``(spark, source_dir)`` per report.
 
 Each reads the four raw exports under ``source_dir``, builds the parts of the
-star it needs as one lazy plan and returns the report DataFrame. They are
-the entry points a scheduler or notebook calls; the operators they compose
-live in :mod:`rupeelens.operators`.
+star it needs as one lazy plan and returns the report DataFrame. Passing
+``star=Star.from_warehouse(spark, root)`` instead runs the same report on
+the star the ETL job loaded. They are the entry points a scheduler or
+notebook calls; the operators they compose live in
+:mod:`rupeelens.operators`.
 """
 
 from datetime import date
@@ -17,8 +19,9 @@ from rupeelens.plans.star import Star
 from rupeelens.sources.warehouse import read_table, write_table
 
 
-def _star(spark: SparkSession, source_dir: str) -> Star:
-    return Star.from_path(spark, source_dir, as_of=AS_OF)
+def _star(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> Star:
+    """The given star, or one built from the raw exports under ``source_dir``."""
+    return star if star is not None else Star.from_path(spark, source_dir, as_of=AS_OF)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -30,35 +33,35 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 # --- star schema -----------------------------------------------------------
 
 
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_sales(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Build the line-grain sales fact and write it to the warehouse."""
-    return _written(_star(spark, source_dir).fact_sales, "fact_sales")
+    return _written(_star(spark, source_dir, star).fact_sales, "fact_sales")
 
 
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_customers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Build the customer dimension and write it to the warehouse."""
-    return _written(_star(spark, source_dir).dim_customers, "dim_customers")
+    return _written(_star(spark, source_dir, star).dim_customers, "dim_customers")
 
 
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Build the product dimension and write it to the warehouse."""
-    return _written(_star(spark, source_dir).dim_products, "dim_products")
+    return _written(_star(spark, source_dir, star).dim_products, "dim_products")
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Build the calendar dimension over the fact's date range and write it."""
-    return _written(_star(spark, source_dir).dim_date, "dim_date")
+    return _written(_star(spark, source_dir, star).dim_date, "dim_date")
 
 
-def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_enriched(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Fact lines with product and customer attributes (known customers only)."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, star)
     return model.sales_enriched(star.fact_sales, star.dim_products, star.dim_customers, star.hot_customers)
 
 
-def orphan_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def orphan_lines(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Quarantine raw lines whose order or product is unknown, and write them."""
-    return _written(_star(spark, source_dir).orphan_lines, "quarantine_order_items")
+    return _written(_star(spark, source_dir, star).orphan_lines, "quarantine_order_items")
 
 
 def slice_sales(
@@ -68,18 +71,19 @@ def slice_sales(
     date_to: date | None = date(2025, 12, 31),
     regions=("North", "South", "West"),
     channels=("Website", "Mobile App"),
+    star: Star | None = None,
 ) -> DataFrame:
     """The fact restricted by a date range, customer regions and channels."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, star)
     return slicing.slice_sales(star.fact_sales, star.dim_customers, date_from, date_to, regions, channels)
 
 
 # --- data quality ----------------------------------------------------------
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """The ten repair counters of the cleaning, written beside the warehouse."""
-    raw = _star(spark, source_dir).raw
+    raw = _star(spark, source_dir, star).raw
     report = quality.quality_report(raw.customers, raw.products, raw.orders, raw.items)
     return _written(report.coalesce(1), "quality_log")
 
@@ -94,14 +98,14 @@ def _star_tables(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
+def constraint_check(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Violations of the star schema's declared constraints."""
-    return quality.constraint_check(_star_tables(_star(spark, source_dir)))
+    return quality.constraint_check(_star_tables(_star(spark, source_dir, star)))
 
 
-def model_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_manifest(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Tables of the star with row counts and roles."""
-    star = _star(spark, source_dir)
+    star = _star(spark, source_dir, star)
     tables = _star_tables(star)
     tables["fact_sales"] = star.lines
     return quality.model_manifest(tables)
@@ -110,190 +114,192 @@ def model_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- sales library ---------------------------------------------------------
 
 
-def monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.monthly_trend(_star(spark, source_dir).delivered)
+def monthly_trend(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return sales.monthly_trend(_star(spark, source_dir, star).delivered)
 
 
-def yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.yoy_growth(_star(spark, source_dir).delivered)
+def yoy_growth(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return sales.yoy_growth(_star(spark, source_dir, star).delivered)
 
 
-def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def top_products(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return sales.top_products(star.delivered, star.dim_products)
 
 
-def category_profitability(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def category_profitability(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return sales.category_profitability(star.delivered, star.dim_products)
 
 
-def channel_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.channel_performance(_star(spark, source_dir).delivered)
+def channel_performance(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return sales.channel_performance(_star(spark, source_dir, star).delivered)
 
 
-def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.repeat_purchase_rate(_star(spark, source_dir).delivered)
+def repeat_purchase_rate(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return sales.repeat_purchase_rate(_star(spark, source_dir, star).delivered)
 
 
-def regional_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def regional_sales(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return sales.regional_sales(star.delivered, star.dim_customers)
 
 
-def return_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def return_rate_by_category(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return sales.return_rate_by_category(star.lines, star.dim_products)
 
 
-def quarterly_aov(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def quarterly_aov(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return sales.quarterly_aov(star.delivered, star.dim_date)
 
 
 # --- customers: RFM and cohorts ------------------------------------------
 
 
-def global_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+def global_rank(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Every buyer's exact position by delivered monetary value (ties by id)."""
-    metrics = rfm.rfm_metrics(_star(spark, source_dir).delivered)
+    metrics = rfm.rfm_metrics(_star(spark, source_dir, star).delivered)
     ranked = ranking.global_rank(metrics.select("customer_id", "monetary"), [F.col("monetary"), F.col("customer_id")])
     return ranked.select("customer_id", "monetary", "position")
 
 
-def rfm_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_metrics(_star(spark, source_dir).delivered, AS_OF)
+def rfm_metrics(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF)
 
 
-def _rfm_quantile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_quantile(rfm.rfm_metrics(_star(spark, source_dir).delivered, AS_OF))
+def _rfm_quantile(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_quantile(rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF))
 
 
-def rfm_quantile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _rfm_quantile(spark, source_dir)
+def rfm_quantile(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return _rfm_quantile(spark, source_dir, star)
 
 
-def rfm_ntile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_ntile(rfm.rfm_metrics(_star(spark, source_dir).delivered, AS_OF))
+def rfm_ntile(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_ntile(rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF))
 
 
-def rfm_segment_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_segment_summary(_rfm_quantile(spark, source_dir))
+def rfm_segment_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_segment_summary(_rfm_quantile(spark, source_dir, star))
 
 
-def rfm_stratified_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_stratified_sample(_rfm_quantile(spark, source_dir), k=40, seed=42)
+def rfm_stratified_sample(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_stratified_sample(_rfm_quantile(spark, source_dir, star), k=40, seed=42)
 
 
-def customer_rfm_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def customer_rfm_snapshot(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     scored = rfm.rfm_quantile(rfm.rfm_metrics(star.delivered, AS_OF))
     return rfm.customer_rfm_snapshot(star.dim_customers, scored)
 
 
-def rfm_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_by_period(_star(spark, source_dir).delivered, "month")
+def rfm_by_period(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_by_period(_star(spark, source_dir, star).delivered, "month")
 
 
-def approx_rfm_cuts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rfm.rfm_cuts_approx(rfm.rfm_metrics(_star(spark, source_dir).delivered, AS_OF))
+def approx_rfm_cuts(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return rfm.rfm_cuts_approx(rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF))
 
 
-def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort.cohort_activity(_star(spark, source_dir).delivered)
+def cohort_activity(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return cohort.cohort_activity(_star(spark, source_dir, star).delivered)
 
 
-def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort.cohort_retention(_star(spark, source_dir).enriched_delivered, 10, 10)
+def cohort_retention(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return cohort.cohort_retention(_star(spark, source_dir, star).enriched_delivered, 10, 10)
 
 
-def cohort_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort.cohort_matrix(_star(spark, source_dir).delivered, 12, 12)
+def cohort_matrix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return cohort.cohort_matrix(_star(spark, source_dir, star).delivered, 12, 12)
 
 
-def new_vs_returning(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cohort.new_vs_returning(_star(spark, source_dir).delivered)
+def new_vs_returning(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return cohort.new_vs_returning(_star(spark, source_dir, star).delivered)
 
 
-def demographic_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def demographic_breakdown(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return cohort.demographic_breakdown(star.delivered, star.dim_customers)
 
 
 # --- dashboard and report datasets ---------------------------------------
 
 
-def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpi_summary(_star(spark, source_dir).enriched)
+def kpi_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.kpi_summary(_star(spark, source_dir, star).enriched)
 
 
-def kpis_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.kpis_by_channel(_star(spark, source_dir).enriched)
+def kpis_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.kpis_by_channel(_star(spark, source_dir, star).enriched)
 
 
-def monthly_trend_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_trend_by_channel(_star(spark, source_dir).enriched_delivered)
+def monthly_trend_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.monthly_trend_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
-def category_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_by_channel(_star(spark, source_dir).enriched_delivered)
+def category_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.category_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
-def top_products_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_by_channel(_star(spark, source_dir).enriched_delivered, 8)
+def top_products_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.top_products_by_channel(_star(spark, source_dir, star).enriched_delivered, 8)
 
 
-def region_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.region_by_channel(_star(spark, source_dir).enriched_delivered)
+def region_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.region_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
-def channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.channel_mix(_star(spark, source_dir).enriched_delivered)
+def channel_mix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.channel_mix(_star(spark, source_dir, star).enriched_delivered)
 
 
-def monthly_revenue_filled(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_revenue_filled(_star(spark, source_dir).delivered)
+def monthly_revenue_filled(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.monthly_revenue_filled(_star(spark, source_dir, star).delivered)
 
 
-def top_product_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def top_product_names(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return reports.top_product_names(star.delivered, star.dim_products, 10)
 
 
-def recent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recent_orders(_star(spark, source_dir).enriched_delivered, 60)
+def recent_orders(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.recent_orders(_star(spark, source_dir, star).enriched_delivered, 60)
 
 
-def eda_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    star = _star(spark, source_dir)
+def eda_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    star = _star(spark, source_dir, star)
     return reports.eda_summary(star.lines, star.dim_customers)
 
 
-def date_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.date_coverage(_star(spark, source_dir).lines)
+def date_coverage(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return reports.date_coverage(_star(spark, source_dir, star).lines)
 
 
 # --- time intelligence -----------------------------------------------------
 
 
-def same_period_last_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return periods.same_period_last_year(_star(spark, source_dir).delivered)
+def same_period_last_year(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return periods.same_period_last_year(_star(spark, source_dir, star).delivered)
 
 
-def period_over_period(spark: SparkSession, source_dir: str, months: int = 1) -> DataFrame:
-    return periods.period_over_period(_star(spark, source_dir).delivered, months)
+def period_over_period(
+    spark: SparkSession, source_dir: str | None, months: int = 1, star: Star | None = None
+) -> DataFrame:
+    return periods.period_over_period(_star(spark, source_dir, star).delivered, months)
 
 
-def ytd_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return periods.ytd_revenue(_star(spark, source_dir).delivered)
+def ytd_revenue(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return periods.ytd_revenue(_star(spark, source_dir, star).delivered)
 
 
 # --- estimates -------------------------------------------------------------
 
 
-def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_monthly_buyers(_star(spark, source_dir).delivered)
+def approx_monthly_buyers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return approx.approx_monthly_buyers(_star(spark, source_dir, star).delivered)
 
 
-def approx_channel_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_channel_buyers(_star(spark, source_dir).enriched_delivered)
+def approx_channel_buyers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    return approx.approx_channel_buyers(_star(spark, source_dir, star).enriched_delivered)

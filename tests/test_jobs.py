@@ -67,3 +67,16 @@ def test_stored_fact_is_partitioned_by_month_and_slices_prune(spark, small_dir):
     assert "PartitionFilters: [isnotnull(order_month" in plan
     assert "order_month" not in sliced.columns
     assert sliced.count() == stored.where("order_date between '2024-01-01' and '2024-03-31'").count()
+
+
+def test_reports_on_loaded_warehouse_equal_reports_from_raw(spark, small_dir):
+    from rupeelens import queries as q
+    from rupeelens.plans.star import Star
+
+    root = tempfile.mkdtemp(prefix="etl-star-")
+    jobs.warehouse_etl(spark, small_dir, root)
+    stored = Star.from_warehouse(spark, root)
+    for fn in (q.monthly_trend, q.kpis_by_channel, q.rfm_quantile, q.sales_enriched, q.quarterly_aov, q.slice_sales):
+        got = sorted(tuple(r) for r in fn(spark, None, star=stored).collect())
+        want = sorted(tuple(r) for r in fn(spark, small_dir).collect())
+        assert got == want, fn.__name__
