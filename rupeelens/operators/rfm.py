@@ -26,6 +26,10 @@ AT_RISK = "At Risk"
 NEEDS_ATTENTION = "Needs Attention"
 
 METRICS = ("recency_days", "frequency", "monetary")
+METRIC_COLUMNS = ("customer_id", *METRICS)
+
+# Common type of the stacked metric values: holds day counts, order counts and rupee amounts exactly.
+_STACK_TYPE = "decimal(22,2)"
 
 
 def rfm_metrics(delivered: DataFrame, as_of: date = AS_OF) -> DataFrame:
@@ -58,11 +62,30 @@ def segment(r: Column, f: Column, m: Column) -> Column:
 
 
 def _positions(metrics: DataFrame, recency_descending: bool) -> DataFrame:
-    """Add exact positions ``_pr``, ``_pf``, ``_pm`` and the buyer count ``_n``."""
-    rec = F.col("recency_days").desc() if recency_descending else F.col("recency_days").asc()
-    ranked = global_rank(metrics, [rec, F.col("customer_id").asc()], out="_pr", total="_n")
-    ranked = global_rank(ranked, [F.col("frequency").asc(), F.col("customer_id").asc()], out="_pf")
-    return global_rank(ranked, [F.col("monetary").asc(), F.col("customer_id").asc()], out="_pm")
+    """Add exact positions ``_pr``, ``_pf``, ``_pm`` and the buyer count ``_n``.
+
+    The three orders are ranked in one pass: every buyer appears once per
+    metric in a stacked table keyed (metric, value, customer_id), which is
+    ranked globally. Each metric's block holds exactly n rows, so a buyer's
+    position within metric k is its stacked position minus k x n. One
+    grouping by buyer puts the three positions back on one row.
+    """
+    recency = -F.col("recency_days") if recency_descending else F.col("recency_days")
+    keys = [recency, F.col("frequency"), F.col("monetary")]
+    stacked = metrics.select(
+        *METRIC_COLUMNS,
+        F.explode(
+            F.array(*[F.struct(F.lit(k).alias("_k"), key.cast(_STACK_TYPE).alias("_v")) for k, key in enumerate(keys)])
+        ).alias("_s"),
+    ).select(*METRIC_COLUMNS, "_s._k", "_s._v")
+    ranked = global_rank(stacked, ["_k", "_v", "customer_id"], out="_pos", total="_n3")
+    n = (F.col("_n3") / 3).cast("long")
+    local = ranked.select(*METRIC_COLUMNS, "_k", (F.col("_pos") - F.col("_k") * n).alias("_r"), n.alias("_n"))
+    # The metric columns depend on the buyer only, so grouping by them as well keeps them.
+    return local.groupBy(*METRIC_COLUMNS).agg(
+        *[F.max(F.when(F.col("_k") == k, F.col("_r"))).alias(name) for k, name in enumerate(("_pr", "_pf", "_pm"))],
+        F.max("_n").alias("_n"),
+    )
 
 
 def _scored(ranked: DataFrame, r: Column, f: Column, m: Column) -> DataFrame:
