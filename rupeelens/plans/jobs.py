@@ -301,3 +301,31 @@ def _completed(spark: SparkSession, root: str, marker: str, source_dir: str) ->
     except FileNotFoundError:
         return False
     return done.where(F.col("source") == source_dir).limit(1).count() > 0
+
+
+# --- reference SQL (DuckDB, over the raw tables) --------------------------
+# The rows the jobs return: the BI overview counts the same five tables as
+# the model manifest, and the exploratory job counts its seven datasets.
+
+
+def _eda_sql() -> str:
+    from rupeelens.operators.cohort import COHORT_MATRIX_SQL
+    from rupeelens.operators.model import STAR_SQL
+    from rupeelens.operators.reports import MONTHLY_REVENUE_FILLED_SQL, TOP_PRODUCT_NAMES_SQL
+    from rupeelens.operators.rfm import RFM_SEGMENT_SUMMARY_SQL
+    from rupeelens.operators.sales import CATEGORY_PROFITABILITY_SQL
+
+    parts = {
+        "monthly_revenue": MONTHLY_REVENUE_FILLED_SQL,
+        "category_performance": CATEGORY_PROFITABILITY_SQL,
+        "channel_mix": STAR_SQL + "SELECT DISTINCT channel FROM delivered",
+        "top_products": TOP_PRODUCT_NAMES_SQL,
+        "rfm_segments": RFM_SEGMENT_SUMMARY_SQL,
+        "cohort_retention": COHORT_MATRIX_SQL,
+    }
+    selects = [f"SELECT '{name}' AS dataset, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})" for name, sql in parts.items()]
+    selects.append("SELECT 'summary' AS dataset, CAST(1 AS BIGINT) AS row_count")
+    return "\nUNION ALL\n".join(selects)
+
+
+EDA_CHART_DATASETS_SQL = _eda_sql()
