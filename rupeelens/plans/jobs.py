@@ -15,7 +15,7 @@ from rupeelens.config import AS_OF
 from rupeelens.functions.dates import year_month
 from rupeelens.operators import cohort, model, quality, reports, rfm, sales
 from rupeelens.plans.star import Star
-from rupeelens.schemas import DIM_CUSTOMERS_BI, FACT_COLUMNS, STAR_SCHEMAS
+from rupeelens.schemas import DIM_CUSTOMERS_BI, FACT_COLUMNS, FACT_SALES_STORED, STAR_SCHEMAS
 from rupeelens.sources.csv import read_csv_table, write_csv_table
 from rupeelens.sources.warehouse import read_table, table_path, warehouse_root, write_table
 
@@ -35,7 +35,7 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
     """
     spark = star.spark
     write_fact(star.fact_sales, root)
-    fact = read_table(spark, "fact_sales", root)
+    fact = read_table(spark, "fact_sales", root, FACT_SALES_STORED)
     built = {
         "dim_customers": star.dim_customers,
         "dim_products": star.dim_products,
@@ -44,8 +44,11 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
     }
     for name, df in built.items():
         write_table(df, name, root)
-    return {name: read_table(spark, name, root).select(*[f.name for f in STAR_SCHEMAS[name].fields])
-            for name in STAR_TABLES}
+    schemas = dict(STAR_SCHEMAS, fact_sales=FACT_SALES_STORED)
+    return {
+        name: read_table(spark, name, root, schemas[name]).select(*STAR_SCHEMAS[name].fieldNames())
+        for name in STAR_TABLES
+    }
 
 
 def write_fact(fact: DataFrame, root: str) -> str:

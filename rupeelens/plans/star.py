@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
 from rupeelens.operators import model, skew
-from rupeelens.schemas import FACT_COLUMNS, FACT_LINE_COLUMNS
+from rupeelens.schemas import FACT_COLUMNS, FACT_LINE_COLUMNS, FACT_LINES, FACT_SALES_STORED, STAR_SCHEMAS
 from rupeelens.sources.raw import RawTables, load_raw_tables
 from rupeelens.sources.warehouse import read_table, write_table
 
@@ -39,11 +39,11 @@ class Star:
         :meth:`from_path` instead.
         """
         star = cls(spark, None, **kwargs)
-        fact = read_table(spark, "fact_sales", root)
+        fact = read_table(spark, "fact_sales", root, FACT_SALES_STORED)
         star.__dict__["fact_sales"] = fact.select(*FACT_COLUMNS)
         star.__dict__["lines"] = fact.select(*FACT_LINE_COLUMNS)
         for name in ("dim_customers", "dim_products", "dim_date", "dim_channel"):
-            star.__dict__[name] = read_table(spark, name, root)
+            star.__dict__[name] = read_table(spark, name, root, STAR_SCHEMAS[name])
         return star
 
     @cached_property
@@ -111,7 +111,7 @@ class Star:
         for name, df in tables.items():
             write_table(df, name, root)
         staged = Star(self.spark, self.raw, self.as_of, self.channels)
-        staged.__dict__["lines"] = read_table(self.spark, "fact_lines", root)
-        staged.__dict__["dim_customers"] = read_table(self.spark, "dim_customers", root)
-        staged.__dict__["dim_products"] = read_table(self.spark, "dim_products", root)
+        staged.__dict__["lines"] = read_table(self.spark, "fact_lines", root, FACT_LINES)
+        staged.__dict__["dim_customers"] = read_table(self.spark, "dim_customers", root, STAR_SCHEMAS["dim_customers"])
+        staged.__dict__["dim_products"] = read_table(self.spark, "dim_products", root, STAR_SCHEMAS["dim_products"])
         return staged

@@ -148,3 +148,6 @@ STAR_SCHEMAS = {
     "dim_channel": DIM_CHANNEL,
     "fact_sales": FACT_SALES,
 }
+
+# The stored fact carries its partition column, the order month as yyyy-MM.
+FACT_SALES_STORED = _schema([(f.name, f.dataType) for f in FACT_SALES.fields] + [("order_month", T.StringType())])

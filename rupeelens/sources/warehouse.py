@@ -67,10 +67,15 @@ def write_table(df: DataFrame, name: str, root: str | None = None, partition_by=
     return path
 
 
-def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    """Read a committed warehouse table; refuse one whose write did not finish."""
+def read_table(spark: SparkSession, name: str, root: str | None = None, schema=None) -> DataFrame:
+    """Read a committed warehouse table; refuse one whose write did not finish.
+
+    With ``schema`` (partition columns included) nothing is inferred, and an
+    empty partitioned table reads as empty.
+    """
     path = table_path(spark, name, root)
     local = _local_path(path)
     if local is not None and not os.path.exists(os.path.join(local, "_SUCCESS")):
         raise FileNotFoundError(f"table {name} at {path} is missing or was not committed")
-    return spark.read.parquet(path)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
