@@ -3,7 +3,7 @@
 The operators work with any session; these settings make them run well:
 adaptive execution re-plans joins and partition counts at run time and
 splits skewed join partitions, the session time zone is pinned so dates
-never shift, and upper/lower case mapping uses the JVM's Unicode tables
+never shift, streaming state lives in RocksDB, and upper/lower case mapping uses the JVM's Unicode tables
 instead of loading the ICU data set, which costs tens of seconds on the
 first call in every executor JVM.
 """
@@ -16,6 +16,10 @@ RECOMMENDED = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.icu.caseMappings.enabled": "false",
+    # The order streams keep every order and line id in their state; RocksDB
+    # holds it on local disk (checkpointed with the stream) instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
