@@ -169,19 +169,31 @@ def run_order_streams(
     out_root: str,
     as_of: date = AS_OF,
     files_per_batch: int = 1,
+    state_partitions: int | None = None,
 ) -> OrderStreamOutputs:
-    """Process every file now in the two sources, then stop (restartable from its checkpoint)."""
+    """Process every file now in the two sources, then stop (restartable from its checkpoint).
+
+    ``state_partitions`` sets how many partitions the dedup and join state is
+    split into when the stream first starts (later restarts keep the number
+    stored in the checkpoint); by default the session's shuffle partitions.
+    """
     out = OrderStreamOutputs(out_root)
     products = model.dim_products(products_raw)
     customers = model.dim_customers(customers_raw, as_of)
     stream = fact_line_stream(spark, items_source, orders_source, products_raw, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(_BatchWriter(out, products, customers))
-        .option("checkpointLocation", out.checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            stream.writeStream.foreachBatch(_BatchWriter(out, products, customers))
+            .option("checkpointLocation", out.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     return out
 
 
