@@ -1,10 +1,11 @@
 """Report and dashboard datasets: KPIs, channel slices, mix, trend, ticker.
 
 Channel-sliced reports are computed for every canonical channel and for
-``All`` in one aggregation with grouping sets, instead of one pass per
-slice. ``All`` is recomputed from the lines, not summed from the channels:
-buyers and repeat rates are not additive across channels. Null and unlisted
-channels count in ``All`` only.
+``All`` in one pass over the lines, not one pass per slice. Sums add up
+across channels, so their ``All`` rows are summed from the per-channel
+rows. Buyers and repeat rates do not add up (a customer with one order in
+each of two channels repeats only in ``All``), so the KPIs recount them per
+slice with grouping sets. Null and unlisted channels count in ``All`` only.
 """
 
 from collections.abc import Sequence
@@ -147,16 +148,38 @@ def kpis_by_channel(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> Dat
     ).orderBy("slice_order").drop("slice_order")
 
 
+def _per_channel_and_all(
+    df: DataFrame, keys: Sequence[str], sums: dict[str, Column], channels: Sequence[str]
+) -> DataFrame:
+    """Sums per (channel, keys) for each canonical channel, plus ``All`` rows.
+
+    Sums add up across channels, so ``All`` is summed from the per-channel
+    rows (null and unlisted channels included) instead of re-reading the
+    lines: the lines are aggregated once and Spark reuses that shuffle for
+    both branches.
+    """
+    per_channel = df.groupBy("channel", *keys).agg(*[expr.alias(name) for name, expr in sums.items()])
+    all_rows = per_channel.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).withColumn(
+        "channel", F.lit(ALL_CHANNELS)
+    )
+    named = per_channel.where(F.col("channel").isin(list(channels)))
+    return named.unionByName(all_rows)
+
+
 def monthly_trend_by_channel(delivered: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """Monthly revenue, profit and orders per channel slice and for ``All``."""
+    """Monthly revenue, profit and orders per channel slice and for ``All``.
+
+    Lines are first reduced to orders; an order has one channel and one
+    month, so order counts add up across channels like the sums do.
+    """
     orders = order_rollup(delivered).withColumn("month", year_month(F.col("order_date")))
-    grouped = orders.groupingSets([["channel", "month"], ["month"]], "channel", "month").agg(
-        F.grouping("channel").alias("_g"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.count(F.lit(1)).alias("orders"),
+    grouped = _per_channel_and_all(
+        orders,
+        ["month"],
+        {"revenue": F.sum("revenue"), "profit": F.sum("profit"), "orders": F.count(F.lit(1))},
+        channels,
     )
-    return _sliced(grouped, channels).select(
+    return grouped.select(
         "channel",
         "month",
         money(F.col("revenue")).alias("revenue"),
@@ -167,12 +190,13 @@ def monthly_trend_by_channel(delivered: DataFrame, channels: Sequence[str] = CHA
 
 def category_by_channel(delivered: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Revenue, profit and margin per category for each channel slice and ``All``."""
-    grouped = delivered.groupingSets([["channel", "category"], ["category"]], "channel", "category").agg(
-        F.grouping("channel").alias("_g"),
-        F.sum("sales_amount").alias("revenue"),
-        F.sum("profit_amount").alias("profit"),
+    grouped = _per_channel_and_all(
+        delivered,
+        ["category"],
+        {"revenue": F.sum("sales_amount"), "profit": F.sum("profit_amount")},
+        channels,
     )
-    return _sliced(grouped, channels).select(
+    return grouped.select(
         "channel",
         "category",
         money(F.col("revenue")).alias("revenue"),
@@ -187,15 +211,14 @@ def top_products_by_channel(delivered: DataFrame, n: int = 8, channels: Sequence
     The per-slice cut is a ``row_number`` filter that Spark evaluates with a
     partial top-n before the shuffle.
     """
-    keys = ["product_name", "category"]
-    grouped = delivered.groupingSets([["channel", *keys], keys], "channel", *keys).agg(
-        F.grouping("channel").alias("_g"),
-        F.sum("sales_amount").alias("revenue"),
-        F.sum("quantity").alias("units"),
+    grouped = _per_channel_and_all(
+        delivered,
+        ["product_name", "category"],
+        {"revenue": F.sum("sales_amount"), "units": F.sum("quantity")},
+        channels,
     )
-    sliced = _sliced(grouped, channels)
     w = Window.partitionBy("channel").orderBy(F.desc("revenue"), F.asc("product_name"), F.asc("category"))
-    ranked = sliced.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    ranked = grouped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
         "channel",
         F.col("rank").cast("int"),
@@ -208,12 +231,10 @@ def top_products_by_channel(delivered: DataFrame, n: int = 8, channels: Sequence
 
 def region_by_channel(delivered: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
     """Revenue per customer region for each channel slice and ``All``, revenue descending."""
-    grouped = delivered.groupingSets([["channel", "region"], ["region"]], "channel", "region").agg(
-        F.grouping("channel").alias("_g"), F.sum("sales_amount").alias("revenue")
+    grouped = _per_channel_and_all(delivered, ["region"], {"revenue": F.sum("sales_amount")}, channels)
+    return grouped.select("channel", "region", money(F.col("revenue")).alias("revenue")).orderBy(
+        "channel", F.desc("revenue"), "region"
     )
-    return _sliced(grouped, channels).select(
-        "channel", "region", money(F.col("revenue")).alias("revenue")
-    ).orderBy("channel", F.desc("revenue"), "region")
 
 
 def channel_mix(delivered: DataFrame) -> DataFrame:
