@@ -41,6 +41,7 @@ class Star:
         star = cls(spark, None, **kwargs)
         fact = read_table(spark, "fact_sales", root, FACT_SALES_STORED)
         star.__dict__["fact_sales"] = fact.select(*FACT_COLUMNS)
+        star.__dict__["sliceable_fact"] = fact
         star.__dict__["lines"] = fact.select(*FACT_LINE_COLUMNS)
         for name in ("dim_customers", "dim_products", "dim_date", "dim_channel"):
             star.__dict__[name] = read_table(spark, name, root, STAR_SCHEMAS[name])
@@ -68,6 +69,11 @@ class Star:
         """Fact lines with the gapless fact_id (runs a checkpointed global rank)."""
         return model.add_fact_id(self.lines)
 
+    @cached_property
+    def sliceable_fact(self) -> DataFrame:
+        """The fact for report filters; from the warehouse it keeps its ``order_month`` partition column."""
+        return self.fact_sales
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return model.dim_date(self.lines)

@@ -75,7 +75,7 @@ def slice_sales(
 ) -> DataFrame:
     """The fact restricted by a date range, customer regions and channels."""
     star = _star(spark, source_dir, star)
-    return slicing.slice_sales(star.fact_sales, star.dim_customers, date_from, date_to, regions, channels)
+    return slicing.slice_sales(star.sliceable_fact, star.dim_customers, date_from, date_to, regions, channels)
 
 
 # --- data quality ----------------------------------------------------------

@@ -22,3 +22,16 @@ def test_hot_key_join_equals_plain_join(spark):
     assert got == want
     plan = join_isolating_hot_keys(lines, customers, "customer_id", hot)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_enriched_lines_same_with_hot_customers_isolated(spark, small_dir):
+    from rupeelens.operators import model
+    from rupeelens.plans.star import Star
+
+    star = Star.from_path(spark, small_dir)
+    hot = hot_keys(star.raw.orders, "customer_id", threshold=20)
+    assert hot
+    with_hot = model.sales_enriched(star.lines, star.dim_products, star.dim_customers, hot)
+    plain = model.sales_enriched(star.lines, star.dim_products, star.dim_customers, [])
+    assert with_hot.count() == plain.count()
+    assert with_hot.exceptAll(plain).count() == 0 and plain.exceptAll(with_hot).count() == 0
