@@ -115,42 +115,51 @@ def model_manifest(spark: SparkSession, source_dir: str | None, star: Star | Non
 
 
 def monthly_trend(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered orders, revenue, profit and margin per month, in month order."""
     return sales.monthly_trend(_star(spark, source_dir, star).delivered)
 
 
 def yoy_growth(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Yearly delivered revenue against the previous year present in the data."""
     return sales.yoy_growth(_star(spark, source_dir, star).delivered)
 
 
 def top_products(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The ten products with the highest delivered revenue, by product id."""
     star = _star(spark, source_dir, star)
     return sales.top_products(star.delivered, star.dim_products)
 
 
 def category_profitability(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered revenue, profit and margin per product category."""
     star = _star(spark, source_dir, star)
     return sales.category_profitability(star.delivered, star.dim_products)
 
 
 def channel_performance(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered orders, revenue and average order value per channel."""
     return sales.channel_performance(_star(spark, source_dir, star).delivered)
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Share of buyers with more than one delivered order."""
     return sales.repeat_purchase_rate(_star(spark, source_dir, star).delivered)
 
 
 def regional_sales(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered buyers and revenue per customer region."""
     star = _star(spark, source_dir, star)
     return sales.regional_sales(star.delivered, star.dim_customers)
 
 
 def return_rate_by_category(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Returned lines over all lines per category, every status."""
     star = _star(spark, source_dir, star)
     return sales.return_rate_by_category(star.lines, star.dim_products)
 
 
 def quarterly_aov(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Average delivered order value per year and quarter, through the calendar."""
     star = _star(spark, source_dir, star)
     return sales.quarterly_aov(star.delivered, star.dim_date)
 
@@ -166,6 +175,7 @@ def global_rank(spark: SparkSession, source_dir: str | None, star: Star | None =
 
 
 def rfm_metrics(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Recency, frequency and monetary value of every buyer at the as-of date."""
     return rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF)
 
 
@@ -174,52 +184,64 @@ def _rfm_quantile(spark: SparkSession, source_dir: str | None, star: Star | None
 
 
 def rfm_quantile(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """RFM quartile scores cut from exact ranks, with segments."""
     return _rfm_quantile(spark, source_dir, star)
 
 
 def rfm_ntile(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """RFM scores as NTILE(4) tiles, with segments, by monetary descending."""
     return rfm.rfm_ntile(rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF))
 
 
 def rfm_segment_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Buyers and mean monetary value per RFM segment."""
     return rfm.rfm_segment_summary(_rfm_quantile(spark, source_dir, star))
 
 
 def rfm_stratified_sample(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """A seeded sample of at most 40 buyers per RFM segment."""
     return rfm.rfm_stratified_sample(_rfm_quantile(spark, source_dir, star), k=40, seed=42)
 
 
 def customer_rfm_snapshot(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Every registered customer with RFM values and segment; non-buyers marked."""
     star = _star(spark, source_dir, star)
     scored = rfm.rfm_quantile(rfm.rfm_metrics(star.delivered, AS_OF))
     return rfm.customer_rfm_snapshot(star.dim_customers, scored)
 
 
 def rfm_by_period(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Recency, frequency and monetary per buyer within each calendar month."""
     return rfm.rfm_by_period(_star(spark, source_dir, star).delivered, "month")
 
 
 def approx_rfm_cuts(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Approximate quartile cut points of recency, frequency and monetary."""
     return rfm.rfm_cuts_approx(rfm.rfm_metrics(_star(spark, source_dir, star).delivered, AS_OF))
 
 
 def cohort_activity(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Active buyers per first-purchase cohort and month offset."""
     return cohort.cohort_activity(_star(spark, source_dir, star).delivered)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Ten-by-ten retention grid with cohort sizes (known customers)."""
     return cohort.cohort_retention(_star(spark, source_dir, star).enriched_delivered, 10, 10)
 
 
 def cohort_matrix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Twelve-by-twelve wide retention grid for the chart."""
     return cohort.cohort_matrix(_star(spark, source_dir, star).delivered, 12, 12)
 
 
 def new_vs_returning(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Monthly first-time and returning buyers."""
     return cohort.new_vs_returning(_star(spark, source_dir, star).delivered)
 
 
 def demographic_breakdown(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered buyers and revenue by ten-year age band and gender."""
     star = _star(spark, source_dir, star)
     return cohort.demographic_breakdown(star.delivered, star.dim_customers)
 
@@ -228,52 +250,64 @@ def demographic_breakdown(spark: SparkSession, source_dir: str | None, star: Sta
 
 
 def kpi_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The eight headline KPIs over the dashboard lines."""
     return reports.kpi_summary(_star(spark, source_dir, star).enriched)
 
 
 def kpis_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The eight KPIs for All and each channel, buyers recounted per slice."""
     return reports.kpis_by_channel(_star(spark, source_dir, star).enriched)
 
 
 def monthly_trend_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Monthly delivered revenue, profit and orders per channel slice."""
     return reports.monthly_trend_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
 def category_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered revenue, profit and margin per category per channel slice."""
     return reports.category_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
 def top_products_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The eight best (name, category) groups per channel slice."""
     return reports.top_products_by_channel(_star(spark, source_dir, star).enriched_delivered, 8)
 
 
 def region_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered revenue per customer region per channel slice."""
     return reports.region_by_channel(_star(spark, source_dir, star).enriched_delivered)
 
 
 def channel_mix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Each channel's share of delivered revenue."""
     return reports.channel_mix(_star(spark, source_dir, star).enriched_delivered)
 
 
 def monthly_revenue_filled(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Monthly delivered revenue from first to last sale, empty months as zero."""
     return reports.monthly_revenue_filled(_star(spark, source_dir, star).delivered)
 
 
 def top_product_names(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The ten product names with the highest delivered revenue."""
     star = _star(spark, source_dir, star)
     return reports.top_product_names(star.delivered, star.dim_products, 10)
 
 
 def recent_orders(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The sixty latest delivered lines for the order ticker."""
     return reports.recent_orders(_star(spark, source_dir, star).enriched_delivered, 60)
 
 
 def eda_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """The one-row summary of the exploratory report."""
     star = _star(spark, source_dir, star)
     return reports.eda_summary(star.lines, star.dim_customers)
 
 
 def date_coverage(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """First and last order date and the caption text."""
     return reports.date_coverage(_star(spark, source_dir, star).lines)
 
 
@@ -281,16 +315,19 @@ def date_coverage(spark: SparkSession, source_dir: str | None, star: Star | None
 
 
 def same_period_last_year(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Monthly delivered revenue against the same month a year earlier."""
     return periods.same_period_last_year(_star(spark, source_dir, star).delivered)
 
 
 def period_over_period(
     spark: SparkSession, source_dir: str | None, months: int = 1, star: Star | None = None
 ) -> DataFrame:
+    """Monthly delivered revenue against the month ``months`` earlier."""
     return periods.period_over_period(_star(spark, source_dir, star).delivered, months)
 
 
 def ytd_revenue(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Monthly delivered revenue with a year-to-date running total."""
     return periods.ytd_revenue(_star(spark, source_dir, star).delivered)
 
 
@@ -298,8 +335,10 @@ def ytd_revenue(spark: SparkSession, source_dir: str | None, star: Star | None =
 
 
 def approx_monthly_buyers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Exact monthly orders and sketch-estimated monthly buyers."""
     return approx.approx_monthly_buyers(_star(spark, source_dir, star).delivered)
 
 
 def approx_channel_buyers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Exact revenue and sketch-estimated buyers and orders per channel slice."""
     return approx.approx_channel_buyers(_star(spark, source_dir, star).enriched_delivered)
