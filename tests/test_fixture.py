@@ -193,3 +193,17 @@ def test_period_measures(star):
     assert ytd == [(date(2024, 1, 1), D("230.00")), (date(2024, 3, 1), D("530.00")), (date(2026, 1, 1), D("100.00"))]
     pop = rows(periods.period_over_period(star.delivered, 2), "month_start", "prior_revenue", "growth_pct")
     assert pop[1] == (date(2024, 3, 1), D("230.00"), 30.43)
+
+
+def test_rfm_by_period_month_and_year(star):
+    by_month = {(r.period_start, r.customer_id): (r.recency_days, r.frequency, r.monetary)
+                for r in rfm.rfm_by_period(star.delivered, "month").collect()}
+    assert by_month[(date(2024, 1, 1), "C1")] == (0, 1, D("230.00"))
+    assert by_month[(date(2024, 3, 1), "C1")] == (30, 1, D("150.00"))
+    by_year = {(r.period_start, r.customer_id): (r.recency_days, r.frequency, r.monetary)
+               for r in rfm.rfm_by_period(star.delivered, "year").collect()}
+    assert by_year == {
+        (date(2024, 1, 1), "C1"): (305, 2, D("380.00")),
+        (date(2024, 1, 1), "C2"): (291, 1, D("150.00")),
+        (date(2026, 1, 1), "C3"): (355, 1, D("100.00")),
+    }
