@@ -170,10 +170,10 @@ def dim_channel(spark: SparkSession, channels=CHANNELS) -> DataFrame:
 def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame, hot_customers=()) -> DataFrame:
     """Fact lines with product and customer attributes; unknown customers drop out.
 
-    The catalogue joins by broadcast. The customer join is a shuffle join,
-    except for ``hot_customers`` (keys holding a large share of the lines,
-    see :mod:`rupeelens.operators.skew`), whose lines meet a broadcast of
-    their few customer rows instead of piling into one task.
+    The catalogue joins by broadcast. The customer join is a shuffle join in
+    which ``hot_customers`` (keys holding a large share of the lines, see
+    :mod:`rupeelens.operators.skew`) are salted, so their lines spread over
+    many tasks instead of piling into one.
     """
     prod = products.select("product_id", "product_name", "category", "sub_category", "brand")
     cust = customers.select("customer_id", "full_name", "gender", "age", "city", "state", "region")

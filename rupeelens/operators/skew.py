@@ -4,9 +4,11 @@ A sort-merge join sends every row of a key to one task, so a customer
 holding a third of all order lines (a reseller account) would make one task
 do a third of the join. ``hot_keys`` finds the keys above a row threshold
 with one aggregation (combined map-side, only the counts move), and
-``join_isolating_hot_keys`` joins those keys' rows against a broadcast of
-their dimension rows — at most ``limit`` rows, since the dimension holds one
-row per key — while every other key takes the ordinary shuffle join.
+``join_isolating_hot_keys`` salts them: each row of a hot key gets a salt
+from a hash of the row, and the dimension row of each hot key is copied
+once per salt value (at most ``limit`` x ``salts`` extra rows). The join
+on (key, salt) then spreads a hot key over ``salts`` tasks in a single
+shuffle join, while every other key joins with salt 0 as usual.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 # A key with more rows than this would dominate one task.
 HOT_KEY_ROWS = 100_000
 
+_SALT = "_skew_salt"
+
 # At most this many keys are treated as hot; the broadcast holds one dimension row per hot key.
 HOT_KEY_LIMIT = 1_000
 
@@ -26,16 +30,20 @@ def hot_keys(df: DataFrame, key: str, threshold: int = HOT_KEY_ROWS, limit: int
     return [r[key] for r in top.collect()]
 
 
-def join_isolating_hot_keys(big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner") -> DataFrame:
-    """``big.join(small, key, how)`` with the ``hot`` keys joined by broadcast.
+def join_isolating_hot_keys(
+    big: DataFrame, small: DataFrame, key: str, hot: list, how: str = "inner", salts: int | None = None
+) -> DataFrame:
+    """``big.join(small, key, how)`` with the ``hot`` keys spread over ``salts`` tasks.
 
-    ``small`` must hold at most one row per key (a dimension). Rows of hot
-    keys meet a broadcast of just those dimension rows, so no task receives
-    a hot key's rows through a shuffle; the remaining keys join as usual.
+    ``small`` must hold at most one row per key (a dimension). ``salts``
+    defaults to the session's shuffle partitions.
     """
     if not hot:
         return big.join(small, key, how)
+    n = salts or int(big.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     is_hot = F.col(key).isin(hot)
-    hot_part = big.where(is_hot).join(F.broadcast(small.where(is_hot)), key, how)
-    cold_part = big.where(~is_hot | F.col(key).isNull()).join(small.where(~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.withColumn(_SALT, F.when(is_hot, F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    salted_small = small.withColumn(_SALT, F.explode(copies.cast("array<bigint>")))
+    return salted_big.join(salted_small, [key, _SALT], how).drop(_SALT)

@@ -20,8 +20,9 @@ def test_hot_key_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in join_isolating_hot_keys(lines, customers, "customer_id", hot).collect())
     want = sorted(tuple(r) for r in lines.join(customers, "customer_id").collect())
     assert got == want
-    plan = join_isolating_hot_keys(lines, customers, "customer_id", hot)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+    salted = join_isolating_hot_keys(lines, customers, "customer_id", hot, salts=4)
+    assert sorted(tuple(r) for r in salted.collect()) == want
+    assert salted.columns == lines.join(customers, "customer_id").columns
 
 
 def test_enriched_lines_same_with_hot_customers_isolated(spark, small_dir):
