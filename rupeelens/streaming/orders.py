@@ -6,7 +6,10 @@ row may arrive twice. The catalogue and the customer table are fixed
 lookups.
 
 * Dedup is stateful (``dropDuplicates`` on the id), and the line-to-header
-  join is a stream-stream inner join. Neither has a watermark: a header may
+  join is a stream-stream inner join. Where a repeated id carries a
+  different row, the stream keeps the first row to arrive (it cannot take
+  back a row already emitted), while the batch build keeps the least row;
+  exact repeats, the usual case, give identical results. Neither has a watermark: a header may
   arrive at any time, so both sides are kept in the state store, which a
   production deployment backs with RocksDB.
 * Each micro-batch is written by ``foreachBatch`` into its own folder
