@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from rupeelens.llm.columns import once
 from rupeelens.llm.pretokens import Memo, split
 
-_STATE_LIMIT = 200_000
+_STATE_LIMIT = 150_000
+_EDGE_LIMIT = 20_000
 _SHUT = -1  # no token begins with the bytes since this start
 _NONE = -1  # no token ends here
-_NO_CHILD = (_SHUT, _NONE)
 _IDS_AT_ONCE = 65_536
 
 
@@ -58,33 +58,38 @@ def merge(piece: bytes, ranks: dict[bytes, int], below: int | None = None) -> li
     return parts
 
 
+def _start(node: int, token: int, since: int) -> int:
+    return node << 40 | token + 1 << 12 | since
+
+
 class Transducer:
     """Encodes pieces by the merge ranks; ``encode`` returns packed ids.
 
     A state lists the places where a token may start, first to last: (trie node
     of the bytes read since, token that ends there, index of the start of that
-    token). The node is ``_SHUT`` where no longer token can begin any more.
+    token), packed into one number to keep states small. The node is ``_SHUT``
+    where no longer token can begin any more.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # Trie of all tokens: node * 256 + byte -> (next node, rank of the token that ends there or _NONE).
-        self.child: dict[int, tuple[int, int]] = {}
+        # Trie of all tokens: node * 256 + byte -> next node, above the rank + 1 of the token that ends there.
+        self.child: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for byte in token:
                 at = node << 8 | byte
-                node, _ = self.child.setdefault(at, (len(self.child) + 1, _NONE))
-            self.child[at] = (node, rank)
-        self.halves = Memo(lambda token: merge(token, ranks, ranks[token]))
-        self.first_edges = Memo(lambda token: self._edges(token, 0))
-        self.last_edges = Memo(lambda token: self._edges(token, -1))
-        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]))
+                node = self.child.setdefault(at, len(self.child) + 1 << 28) >> 28
+            self.child[at] = node << 28 | rank + 1
+        self.halves = Memo(lambda token: merge(token, ranks, ranks[token]), _EDGE_LIMIT)
+        self.first_edges = Memo(lambda token: self._edges(token, 0), _EDGE_LIMIT)
+        self.last_edges = Memo(lambda token: self._edges(token, -1), _EDGE_LIMIT)
+        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]), 150_000)
         self._restart()
 
     def _restart(self) -> None:
-        self.states: list[tuple[tuple[int, int, int], ...]] = [((0, _NONE, 0),)]
+        self.states: list[tuple[int, ...]] = [(_start(0, _NONE, 0),)]
         self.number = {self.states[0]: 0}
         self.step: dict[int, int] = {}  # state * 256 + byte -> state
         self.emits: dict[int, bytes] = {}  # the same key -> packed ids, where a step makes some final
@@ -127,10 +132,13 @@ class Transducer:
         """Determinise the step from ``state`` over ``byte``: find the next state and the ids that became final."""
         starts, live = [], []
         ending = None
-        for k, (node, before, since) in enumerate(self.states[state]):
+        for k, packed in enumerate(self.states[state]):
+            node, before, since = packed >> 40, (packed >> 12 & 0xFFFFFFF) - 1, packed & 0xFFF
             if node != _SHUT:
-                node, token = self.child.get(node << 8 | byte, _NO_CHILD)
+                child = self.child.get(node << 8 | byte)
+                node = _SHUT if child is None else child >> 28
                 if node != _SHUT:
+                    token = (child & 0xFFFFFFF) - 1
                     live.append(k)
                     if token != _NONE and ending is None and self.apart[before + 1 << 32 | token]:
                         ending = (0, token, k)
@@ -154,7 +162,11 @@ class Transducer:
         kept.reverse()
         place = {k: n for n, k in enumerate(kept)}
         node, before, _ = starts[final]
-        key = ((node, _NONE if node == _SHUT else before, 0), *((n, t, place[k]) for n, t, k in (starts[k] for k in kept[1:])))
+        key = [_start(node, _NONE if node == _SHUT else before, 0)]
+        for k in kept[1:]:
+            node, token, since = starts[k]
+            key.append(_start(node, token, place[since]))
+        key = tuple(key)
         following = self.number.setdefault(key, len(self.states))
         if following == len(self.states):
             self.states.append(key)
@@ -170,8 +182,8 @@ class Transducer:
         starts, tokens = self.states[state], []
         k = len(starts) - 1
         while k:
-            tokens.append(starts[k][1])
-            k = starts[k][2]
+            tokens.append((starts[k] >> 12 & 0xFFFFFFF) - 1)
+            k = starts[k] & 0xFFF
         out = self.rest[state] = self._pack(tokens)
         return out
 
@@ -206,7 +218,7 @@ def decode(ids: Iterable[np.ndarray], vocabulary: dict[int, bytes]) -> Iterator[
 def _piece_ids(rank_file: bytes) -> Memo:
     """Piece -> packed ids; a Python worker keeps the transducer for its later tasks."""
     transducer = Transducer(parse_ranks(rank_file))
-    return Memo(lambda piece: transducer.encode(piece.encode()))
+    return Memo(lambda piece: transducer.encode(piece.encode()), 250_000)
 
 
 @lru_cache(maxsize=1)
