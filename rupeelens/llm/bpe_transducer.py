@@ -238,18 +238,19 @@ def encode_column(text: Column | str, rank_file: bytes) -> Column:
     return once(encoded)(text)
 
 
+def _text(packed: bytes, rank_file: bytes) -> str:
+    ids = np.frombuffer(packed, "<u4")
+    some = (ids[i : i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
+    return "".join(decode(some, _vocabulary(rank_file)))
+
+
 def decode_column(ids: Column | str, rank_file: bytes) -> Column:
     """String column of the text that packed ids stand for (null: null)."""
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        def text(packed: bytes) -> str:
-            all_ids = np.frombuffer(packed, "<u4")
-            some = (all_ids[i : i + _IDS_AT_ONCE] for i in range(0, len(all_ids), _IDS_AT_ONCE))
-            return "".join(decode(some, _vocabulary(rank_file)))
-
         for arrays in batches:
-            yield pa.array((text(x.as_py()) if x.is_valid else None for x in arrays), pa.string())
+            yield pa.array((_text(x.as_py(), rank_file) if x.is_valid else None for x in arrays), pa.string())
 
     return once(decoded)(ids)
 
@@ -257,9 +258,20 @@ def decode_column(ids: Column | str, rank_file: bytes) -> Column:
 def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` (packed), ``n_tokens`` and ``decoded``, the text that the ids give back.
 
-    Null text counts as empty. Columns of these names that ``docs`` already has are replaced.
+    Null text counts as empty. Columns of these names that ``docs`` already
+    has are replaced. Both ways run in one Python worker, which saves the
+    memory of a second one and the way of the ids between them.
     """
-    encoded = docs.withColumn("ids", encode_column(text, rank_file))
+
+    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of = _piece_ids(rank_file).__getitem__
+        for texts in batches:
+            ids = pa.array((b"".join(map(ids_of, split(t.as_py() or ""))) for t in texts), pa.binary())
+            decoded = pa.array((_text(x.as_py(), rank_file) for x in ids), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    encoded = docs.withColumn("_encoded", once(both_ways)(text))
     return encoded.withColumns(
-        {"n_tokens": (F.length("ids") / 4).cast("long"), "decoded": decode_column("ids", rank_file)}
-    )
+        {"ids": F.col("_encoded.ids"), "n_tokens": (F.length("_encoded.ids") / 4).cast("long"), "decoded": F.col("_encoded.decoded")}
+    ).drop("_encoded")
