@@ -28,8 +28,11 @@ def _estimate(sketch: str):
 
 def approx_monthly_buyers(delivered: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """Exact distinct orders and estimated distinct buyers per month."""
-    agg = delivered.groupBy(year_month(F.col("order_date")).alias("year_month")).agg(
-        F.countDistinct("order_id").alias("orders"),
+    # One row per order first: counting distinct orders beside the sketch would
+    # build a sketch for every order.
+    orders = delivered.select("order_id", year_month(F.col("order_date")).alias("year_month"), "customer_id").distinct()
+    agg = orders.groupBy("year_month").agg(
+        F.count("order_id").alias("orders"),
         F.hll_sketch_agg("customer_id", lg_k).alias("_buyers"),
     )
     return agg.select(

@@ -24,7 +24,6 @@ from rupeelens.operators.cleaning import (
 )
 from rupeelens.functions.text import strip_space
 from rupeelens.operators.ranking import global_rank
-from rupeelens.operators.skew import join_isolating_hot_keys
 from rupeelens.schemas import AMOUNT, DIM_CHANNEL, FACT_LINE_COLUMNS, MONEY, PERCENT
 
 
@@ -167,13 +166,12 @@ def dim_channel(spark: SparkSession, channels=CHANNELS) -> DataFrame:
     return spark.createDataFrame([(i + 1, name) for i, name in enumerate(channels)], DIM_CHANNEL)
 
 
-def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame, hot_customers=()) -> DataFrame:
+def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Fact lines with product and customer attributes; unknown customers drop out.
 
-    The catalogue joins by broadcast. The customer join is a shuffle join in
-    which ``hot_customers`` (keys holding a large share of the lines, see
-    :mod:`rupeelens.operators.skew`) are salted, so their lines spread over
-    many tasks instead of piling into one.
+    The catalogue joins by broadcast, the customers by a shuffle join. Spark's
+    adaptive skew join splits the lines of a customer who holds a large share
+    of them over many tasks, however many such customers there are.
     """
     prod = products.select("product_id", "product_name", "category", "sub_category", "brand")
     cust = customers.select("customer_id", "full_name", "gender", "age", "city", "state", "region")
@@ -182,7 +180,7 @@ def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame, h
         "full_name", "gender", "age", "city", "state", "region",
     ]
     with_product = fact.join(prod, "product_id")
-    return join_isolating_hot_keys(with_product, cust, "customer_id", list(hot_customers)).select(*cols)
+    return with_product.join(cust, "customer_id").select(*cols)
 
 
 def orphan_lines(items_raw: DataFrame, orders_raw: DataFrame, products_raw: DataFrame) -> DataFrame:

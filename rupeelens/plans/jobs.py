@@ -6,18 +6,19 @@ one complete copy) and returns a small DataFrame describing what it wrote.
 Outputs go under the warehouse root of the session unless a root is given.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.functions.dates import year_month
 from rupeelens.operators import cohort, model, quality, reports, rfm, sales
 from rupeelens.plans.star import Star
 from rupeelens.schemas import DIM_CUSTOMERS_BI, FACT_COLUMNS, FACT_SALES_STORED, STAR_SCHEMAS
 from rupeelens.sources.csv import read_csv_table, write_csv_table
-from rupeelens.sources.warehouse import read_table, table_path, warehouse_root, write_table
+from rupeelens.sources.fact import read_fact, write_fact
+from rupeelens.sources.warehouse import is_committed, read_table, warehouse_root, write_table
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_channel", "fact_sales")
 
@@ -35,7 +36,7 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
     """
     spark = star.spark
     write_fact(star.fact_sales, root)
-    fact = read_table(spark, "fact_sales", root, FACT_SALES_STORED)
+    fact = read_fact(spark, root)
     built = {
         "dim_customers": star.dim_customers,
         "dim_products": star.dim_products,
@@ -51,17 +52,6 @@ def load_star(star: Star, root: str) -> dict[str, DataFrame]:
     }
 
 
-def write_fact(fact: DataFrame, root: str) -> str:
-    """Write the fact partitioned by ``order_month`` (``yyyy-MM``), replacing earlier contents.
-
-    Month folders let date-sliced reads skip whole months. The rows arrive
-    range-partitioned by order_item_id, which rises with the order date, so
-    each task writes into few month folders.
-    """
-    return write_table(fact.withColumn("order_month", year_month(F.col("order_date"))), "fact_sales", root,
-                       partition_by=["order_month"])
-
-
 def warehouse_etl(spark: SparkSession, source_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Read the raw exports, load the star schema, export clean CSVs and log quality.
 
@@ -272,9 +262,11 @@ def full_refresh(
 ) -> DataFrame:
     """Run ETL, BI export, exploratory datasets and dashboard in order.
 
-    Every step replaces its outputs, so a run stopped part-way is repaired by
-    running again. With ``resume`` a step whose completion record for the
-    same source exists is not run again. Returns (step, status, outputs).
+    Every step replaces its outputs and is then entered in the record of its
+    run. A new run starts a new record, so nothing an earlier run finished
+    counts for it. With ``resume`` the last run is taken up where it stopped,
+    if it stopped over the same source; otherwise a new one starts. Returns
+    (step, status, outputs).
     """
     root = root or f"{warehouse_root(spark)}/refresh"
     jobs = {
@@ -283,27 +275,35 @@ def full_refresh(
         "eda_chart_datasets": eda_chart_datasets,
         "dashboard_payload": dashboard_payload,
     }
+    run = _stopped_run(spark, root, source_dir) if resume else None
+    if run is None:
+        run = uuid.uuid4().hex
+        _record(spark, root, "_run/started", [(run, source_dir, 0)])
     ledger = []
     for step in STEPS:
-        marker = f"_done/{step}"
-        if resume and _completed(spark, root, marker, source_dir):
+        if run in (r["run"] for r in _recorded(spark, root, f"_run/{step}")):
             ledger.append((step, "skipped", None))
             continue
-        out = jobs[step](spark, source_dir, f"{root}/{step}", as_of)
-        outputs = out.count()
-        spark.createDataFrame([(step, source_dir, outputs)], "step string, source string, outputs long").write.mode(
-            "overwrite"
-        ).parquet(table_path(spark, marker, root))
+        outputs = jobs[step](spark, source_dir, f"{root}/{step}", as_of).count()
+        _record(spark, root, f"_run/{step}", [(run, source_dir, outputs)])
         ledger.append((step, "done", outputs))
     return spark.createDataFrame(ledger, "step string, status string, outputs long")
 
 
-def _completed(spark: SparkSession, root: str, marker: str, source_dir: str) -> bool:
-    try:
-        done = read_table(spark, marker, root)
-    except FileNotFoundError:
-        return False
-    return done.where(F.col("source") == source_dir).limit(1).count() > 0
+def _record(spark: SparkSession, root: str, name: str, rows: list[tuple]) -> None:
+    write_table(spark.createDataFrame(rows, "run string, source string, outputs long").coalesce(1), name, root)
+
+
+def _recorded(spark: SparkSession, root: str, name: str) -> list:
+    """The one record of a step, or none if it was never finished."""
+    return read_table(spark, name, root).collect() if is_committed(spark, name, root) else []
+
+
+def _stopped_run(spark: SparkSession, root: str, source_dir: str) -> str | None:
+    """The last run, unless it finished or read another source."""
+    last = [r["run"] for r in _recorded(spark, root, "_run/started") if r["source"] == source_dir]
+    finished = [r["run"] for r in _recorded(spark, root, f"_run/{STEPS[-1]}")]
+    return last[0] if last and last != finished else None
 
 
 # --- reference SQL (DuckDB, over the raw tables) --------------------------

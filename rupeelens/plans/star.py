@@ -11,8 +11,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
-from rupeelens.operators import model, skew
-from rupeelens.schemas import FACT_COLUMNS, FACT_LINE_COLUMNS, FACT_LINES, FACT_SALES_STORED, STAR_SCHEMAS
+from rupeelens.operators import model
+from rupeelens.schemas import FACT_COLUMNS, FACT_LINE_COLUMNS, FACT_LINES, STAR_SCHEMAS
+from rupeelens.sources.fact import read_fact
 from rupeelens.sources.raw import RawTables, load_raw_tables
 from rupeelens.sources.warehouse import read_table, write_table
 
@@ -39,7 +40,7 @@ class Star:
         :meth:`from_path` instead.
         """
         star = cls(spark, None, **kwargs)
-        fact = read_table(spark, "fact_sales", root, FACT_SALES_STORED)
+        fact = read_fact(spark, root)
         star.__dict__["fact_sales"] = fact.select(*FACT_COLUMNS)
         star.__dict__["sliceable_fact"] = fact
         star.__dict__["lines"] = fact.select(*FACT_LINE_COLUMNS)
@@ -82,21 +83,10 @@ class Star:
     def dim_channel(self) -> DataFrame:
         return model.dim_channel(self.spark, self.channels)
 
-    @cached_property
-    def hot_customers(self) -> list:
-        """Customers with so many orders that a shuffle join on them would skew.
-
-        Counted on the raw order headers (one column, combined map-side):
-        lines per order are few, so a customer hot in lines is hot in orders.
-        """
-        if self.raw is None:
-            return skew.hot_keys(self.lines.select("customer_id"), "customer_id", skew.HOT_KEY_ROWS)
-        return skew.hot_keys(self.raw.orders, "customer_id", skew.HOT_KEY_ROWS // 2)
-
     @cached_property
     def enriched(self) -> DataFrame:
         """Dashboard lines: fact lines of known products and customers, all statuses."""
-        return model.sales_enriched(self.lines, self.dim_products, self.dim_customers, self.hot_customers)
+        return model.sales_enriched(self.lines, self.dim_products, self.dim_customers)
 
     @cached_property
     def enriched_delivered(self) -> DataFrame:

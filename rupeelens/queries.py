@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.operators import approx, cohort, model, periods, quality, ranking, reports, rfm, sales, slicing
+from rupeelens.operators import approx, breakdowns, cohort, model, periods, quality, ranking, reports, rfm, sales, slicing
 from rupeelens.plans.star import Star
-from rupeelens.sources.warehouse import read_table, write_table
+from rupeelens.schemas import FACT_COLUMNS
+from rupeelens.sources.fact import read_fact, write_fact
+from rupeelens.sources.warehouse import read_table, warehouse_root, write_table
 
 
 def _star(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> Star:
@@ -34,8 +36,10 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
-    """Build the line-grain sales fact and write it to the warehouse."""
-    return _written(_star(spark, source_dir, star).fact_sales, "fact_sales")
+    """Build the line-grain sales fact and write it to the warehouse, in the ETL's layout."""
+    root = warehouse_root(spark)
+    write_fact(_star(spark, source_dir, star).fact_sales, root)
+    return read_fact(spark, root).select(*FACT_COLUMNS)
 
 
 def dim_customers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
@@ -56,7 +60,7 @@ def dim_date(spark: SparkSession, source_dir: str | None, star: Star | None = No
 def sales_enriched(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Fact lines with product and customer attributes (known customers only)."""
     star = _star(spark, source_dir, star)
-    return model.sales_enriched(star.fact_sales, star.dim_products, star.dim_customers, star.hot_customers)
+    return model.sales_enriched(star.fact_sales, star.dim_products, star.dim_customers)
 
 
 def orphan_lines(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
@@ -311,6 +315,31 @@ def date_coverage(spark: SparkSession, source_dir: str | None, star: Star | None
     return reports.date_coverage(_star(spark, source_dir, star).lines)
 
 
+# --- breakdowns ------------------------------------------------------------
+
+
+def payment_mix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered orders and revenue per month and payment method."""
+    return breakdowns.payment_mix(_star(spark, source_dir, star).delivered)
+
+
+def weekend_festive_sales(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered orders and revenue by weekend and festive season."""
+    star = _star(spark, source_dir, star)
+    return breakdowns.weekend_festive_sales(star.delivered, star.dim_date)
+
+
+def shipping_revenue(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Shipping charged on delivered orders per month and channel."""
+    return breakdowns.shipping_revenue(_star(spark, source_dir, star).delivered)
+
+
+def discount_depth(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Revenue given away to discounts per month and category."""
+    star = _star(spark, source_dir, star)
+    return breakdowns.discount_depth(star.delivered, star.dim_products)
+
+
 # --- time intelligence -----------------------------------------------------
 
 

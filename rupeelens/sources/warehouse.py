@@ -7,20 +7,23 @@ table without its marker fails, so a job stopped part-way never serves
 partial rows and simply rewrites the table when run again.
 """
 
-import os
 import tempfile
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.rupeelens.warehouse"
 
 
-def _local_path(uri: str) -> str | None:
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return parsed.path if parsed.scheme else uri
-    return None
+def matching_files(spark: SparkSession, pattern: str) -> int:
+    """How many paths match ``pattern``, in any file system that Spark can reach."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return len(found) if found else 0
+
+
+def is_committed(spark: SparkSession, name: str, root: str | None = None) -> bool:
+    """Whether table ``name`` exists and its write finished."""
+    return matching_files(spark, f"{table_path(spark, name, root)}/_SUCCESS") > 0
 
 
 def warehouse_root(spark: SparkSession) -> str:
@@ -74,8 +77,7 @@ def read_table(spark: SparkSession, name: str, root: str | None = None, schema=N
     empty partitioned table reads as empty.
     """
     path = table_path(spark, name, root)
-    local = _local_path(path)
-    if local is not None and not os.path.exists(os.path.join(local, "_SUCCESS")):
+    if not is_committed(spark, name, root):
         raise FileNotFoundError(f"table {name} at {path} is missing or was not committed")
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)

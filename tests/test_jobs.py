@@ -4,6 +4,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from rupeelens.plans import jobs
 from rupeelens.schemas import STAR_SCHEMAS
 from rupeelens.sources.csv import read_csv_table
@@ -44,12 +46,58 @@ def test_dashboard_document_has_every_part(spark, small_dir):
     assert all(row[0] == 100.0 for row in grid["matrix"])
 
 
-def test_full_refresh_resumes_finished_steps(spark, small_dir):
+def test_full_refresh_resumes_only_the_stopped_run(spark, small_dir, monkeypatch):
     root = tempfile.mkdtemp(prefix="refresh-")
-    first = {r.step: r.status for r in jobs.full_refresh(spark, small_dir, root).collect()}
-    assert set(first.values()) == {"done"}
-    again = {r.step: r.status for r in jobs.full_refresh(spark, small_dir, root, resume=True).collect()}
-    assert set(again.values()) == {"skipped"}
+    ran = []
+    table = spark.range(3)
+
+    def step(name):
+        def run(spark, source_dir, path, as_of):
+            ran.append(name)
+            if stops_in == name:
+                raise RuntimeError("stopped for the test")
+            return table
+        return run
+
+    for name in jobs.STEPS:
+        monkeypatch.setattr(jobs, name, step(name))
+    for stops_in in (None, *jobs.STEPS):
+        ran.clear()
+        if stops_in is None:
+            jobs.full_refresh(spark, small_dir, root)
+            assert ran == list(jobs.STEPS)
+            continue
+        with pytest.raises(RuntimeError):
+            jobs.full_refresh(spark, small_dir, root)
+        at, stops_in = jobs.STEPS.index(stops_in), None
+        ran.clear()
+        status = [r.status for r in jobs.full_refresh(spark, small_dir, root, resume=True).collect()]
+        assert ran == list(jobs.STEPS[at:])
+        assert status == ["skipped"] * at + ["done"] * (len(jobs.STEPS) - at)
+    ran.clear()
+    jobs.full_refresh(spark, small_dir, root, resume=True)
+    assert ran == list(jobs.STEPS)  # nothing was stopped: a new run
+
+
+def test_fact_query_and_etl_share_one_layout(spark, small_dir):
+    from rupeelens import queries as q
+    from rupeelens.plans.star import Star
+    from rupeelens.sources.fact import read_fact
+
+    root = tempfile.mkdtemp(prefix="layout-")
+    jobs.warehouse_etl(spark, small_dir, root)
+    before = q.slice_sales(spark, None, star=Star.from_warehouse(spark, root)).count()
+    old = spark.conf.get("spark.rupeelens.warehouse")
+    spark.conf.set("spark.rupeelens.warehouse", root)
+    try:
+        q.fact_sales(spark, small_dir)
+    finally:
+        spark.conf.set("spark.rupeelens.warehouse", old)
+    assert before == q.slice_sales(spark, None, star=Star.from_warehouse(spark, root)).count() > 0
+    flat = tempfile.mkdtemp(prefix="flat-")
+    spark.read.parquet(f"{root}/fact_sales").drop("order_month").write.parquet(f"{flat}/fact_sales")
+    with pytest.raises(ValueError, match="order_month"):
+        read_fact(spark, flat)
 
 
 def test_stored_fact_is_partitioned_by_month_and_slices_prune(spark, small_dir):

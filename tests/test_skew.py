@@ -1,38 +1,31 @@
-"""Hot keys are joined by broadcast and give the same rows as a plain join."""
+"""One dominant customer changes no result of the customer join."""
 
 from pyspark.sql import functions as F
 
-from rupeelens.operators.skew import hot_keys, join_isolating_hot_keys
+from rupeelens.operators import model
 
 
-def test_hot_key_join_equals_plain_join(spark):
-    # Made-up lines: one customer holds a third of the rows, one line has no customer.
-    lines = spark.range(3000).select(
-        F.col("id").alias("line"),
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("C%04d", F.col("id") % 97))
-        .alias("customer_id"),
-    ).unionByName(spark.createDataFrame([(9999, None)], "line long, customer_id string"))
-    customers = spark.range(97).select(F.format_string("C%04d", F.col("id")).alias("customer_id")).unionByName(
-        spark.createDataFrame([("HOT",)], "customer_id string")
-    ).withColumn("region", F.lit("North"))
-    hot = hot_keys(lines, "customer_id", threshold=500)
-    assert hot == ["HOT"]
-    got = sorted(tuple(r) for r in join_isolating_hot_keys(lines, customers, "customer_id", hot).collect())
-    want = sorted(tuple(r) for r in lines.join(customers, "customer_id").collect())
-    assert got == want
-    salted = join_isolating_hot_keys(lines, customers, "customer_id", hot, salts=4)
-    assert sorted(tuple(r) for r in salted.collect()) == want
-    assert salted.columns == lines.join(customers, "customer_id").columns
-
-
-def test_enriched_lines_same_with_hot_customers_isolated(spark, small_dir):
-    from rupeelens.operators import model
-    from rupeelens.plans.star import Star
-
-    star = Star.from_path(spark, small_dir)
-    hot = hot_keys(star.raw.orders, "customer_id", threshold=20)
-    assert hot
-    with_hot = model.sales_enriched(star.lines, star.dim_products, star.dim_customers, hot)
-    plain = model.sales_enriched(star.lines, star.dim_products, star.dim_customers, [])
-    assert with_hot.count() == plain.count()
-    assert with_hot.exceptAll(plain).count() == 0 and plain.exceptAll(with_hot).count() == 0
+def test_dominant_customer_joins_like_any_other(spark):
+    # Made-up lines: one customer holds a third of the rows, one is unknown, one line has no customer.
+    customer = F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.format_string("C%02d", F.col("id") % 50))
+    lines = spark.range(3000).select(F.col("id").alias("line"), customer.alias("customer_id"), F.lit("P").alias("product_id"))
+    lines = lines.unionByName(spark.createDataFrame([(9998, "X", "P"), (9999, None, "P")], "line long, customer_id string, product_id string"))
+    columns = {c: F.lit(c) for c in ("full_name", "gender", "age", "city", "state", "region")}
+    customers = lines.where("line < 3000").select("customer_id").distinct().withColumns(columns)
+    products = spark.createDataFrame([("P", "n", "c", "s", "b")], "product_id string, product_name string, category string, sub_category string, brand string")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = model.sales_enriched(lines, products, customers).groupBy("customer_id").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    counts = {r["customer_id"]: r["count"] for r in found}
+    assert counts.pop("HOT") == 1000
+    assert set(counts.values()) == {40} and len(counts) == 50
