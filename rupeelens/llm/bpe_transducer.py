@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from rupeelens.llm.columns import once
 from rupeelens.llm.pretokens import Memo, split
 
-_STATE_LIMIT = 150_000
+_STATE_LIMIT = 250_000
 _EDGE_LIMIT = 20_000
 _SHUT = -1  # no token begins with the bytes since this start
 _NONE = -1  # no token ends here
@@ -85,7 +85,7 @@ class Transducer:
         self.halves = Memo(lambda token: merge(token, ranks, ranks[token]), _EDGE_LIMIT)
         self.first_edges = Memo(lambda token: self._edges(token, 0), _EDGE_LIMIT)
         self.last_edges = Memo(lambda token: self._edges(token, -1), _EDGE_LIMIT)
-        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]), 150_000)
+        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]), 300_000)
         self._restart()
 
     def _restart(self) -> None:
@@ -218,7 +218,7 @@ def decode(ids: Iterable[np.ndarray], vocabulary: dict[int, bytes]) -> Iterator[
 def _piece_ids(rank_file: bytes) -> Memo:
     """Piece -> packed ids; a Python worker keeps the transducer for its later tasks."""
     transducer = Transducer(parse_ranks(rank_file))
-    return Memo(lambda piece: transducer.encode(piece.encode()), 250_000)
+    return Memo(lambda piece: transducer.encode(piece.encode()), 600_000)
 
 
 @lru_cache(maxsize=1)
