@@ -91,13 +91,23 @@ def build_trees(grams: dict[str, tuple[np.ndarray, np.ndarray]], min_count: int
     """
     languages = sorted(grams)
 
-    def counts(width: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per language: contexts of ``width`` bytes and their (contexts, 256) next-byte counts."""
+    def counts(width: int, least: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per language: contexts of ``width`` bytes and their (contexts, 256) next-byte counts.
+
+        Contexts seen fewer than ``least`` times in all languages are left out
+        before the tables are made, which keeps these small.
+        """
+        mask = (1 << 8 * width) - 1
+        every = np.concatenate([grams[k][0] >> 8 & mask for k in languages])
+        context, at = np.unique(every, return_inverse=True)
+        kept = context[np.bincount(at, np.concatenate([grams[k][1] for k in languages])) >= least]
         out = []
         for language in languages:
             gram, n = grams[language]
-            context, at = np.unique((gram >> 8) & ((1 << 8 * width) - 1), return_inverse=True)
-            table = np.zeros((len(context), 256))
+            known = np.isin(gram >> 8 & mask, kept)
+            gram, n = gram[known], n[known]
+            context, at = np.unique(gram >> 8 & mask, return_inverse=True)
+            table = np.zeros((len(context), 256), np.float32)
             np.add.at(table, (at, gram & 255), n)
             out.append((context, table))
         return out
@@ -112,12 +122,8 @@ def build_trees(grams: dict[str, tuple[np.ndarray, np.ndarray]], min_count: int
     pair = np.arange(65536) & 255
     number = {}  # context -> its row
     for width in (2, 3):
-        level = [dict(zip(c.tolist(), t)) for c, t in counts(width)]
-        seen: dict[int, float] = {}
-        for table in level:
-            for context, t in table.items():
-                seen[context] = seen.get(context, 0) + t.sum()
-        for context in sorted(c for c, n in seen.items() if n >= min_count):
+        level = [dict(zip(c.tolist(), t)) for c, t in counts(width, min_count)]
+        for context in sorted(set().union(*level)):
             shorter = context & ((1 << 8 * (width - 1)) - 1)
             parent = shorter if width == 2 else number.get(shorter)
             if parent is None:
@@ -127,14 +133,16 @@ def build_trees(grams: dict[str, tuple[np.ndarray, np.ndarray]], min_count: int
                 number[context] = len(rows)
             else:
                 number[1 << 24 | context] = len(rows)
-            rows.append([_grow(rows[parent][k], level[k].get(context, none)) for k in range(len(languages))])
+            rows.append([_grow(rows[parent][k], level[k].get(context, none)).astype(np.float32) for k in range(len(languages))])
     pairs = 1 + pair.max()
     row = np.repeat(np.arange(pairs)[:, None], 256, axis=1)
     for context, at in number.items():
         if context >> 24:
             row[number[context & 0xFFFF], context >> 16 & 255] = at
-    bits = -np.log2(np.array(rows)).transpose(0, 2, 1).reshape(-1, len(languages))
-    return ContextTrees(languages, pair.astype(np.int32), row.astype(np.int32), bits.astype(np.float32))
+    bits = np.array(rows, np.float32).transpose(0, 2, 1).reshape(-1, len(languages))
+    np.log2(bits, out=bits)
+    np.negative(bits, out=bits)
+    return ContextTrees(languages, pair.astype(np.int32), row.astype(np.int32), bits)
 
 
 def _four_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
