@@ -12,7 +12,9 @@ meets most others, which keeps the pairs proportional to the members. Where
 linked groups still share a bucket afterwards, the members that could be
 linked across are compared as well, so no link is lost. A member is out of the
 question once too many of its shingles occur in no other candidate: that
-bounds its similarity to every other document and leaves few such pairs.
+bounds its similarity to every other document. The rest are compared by parity
+bitmaps of their sets, whose differing bits can't outnumber the differing
+shingles; only pairs that this leaves in doubt go on to the full sets.
 """
 
 from collections.abc import Iterator
@@ -20,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rupeelens.llm.columns import once
@@ -168,6 +170,43 @@ def _own_shingles(sets: DataFrame) -> DataFrame:
     return once_only.where(F.col("n") == 1).groupBy("doc").agg(F.count("*").alias("own"))
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of 2 to 4 bits a shingle, as 64-bit words; each shingle flips one bit."""
+    size = 1 << max(6, (2 * len(shingles)).bit_length())
+    flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """(doc, bits) of ``sets``."""
+
+    @F.arrow_udf("array<long>")
+    def bitmaps(packed: pa.Array) -> pa.Array:
+        return pa.array([parity_bits(np.frombuffer(p.as_py(), np.uint64)) for p in packed], pa.list_(pa.int64()))
+
+    return sets.select("doc", once(bitmaps)("shingles").alias("bits"))
+
+
+def _may_be_similar(a: str, b: str, sizes: Column, percent: int) -> Column:
+    """Whether bitmaps ``a`` and ``b`` differ in no more bits than sets of these ``sizes`` (their sum) may in shingles."""
+
+    def halved(bits: str) -> Column:
+        half = F.floor(F.size(bits) / 2).cast("int")
+        return F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+
+    def alike(x: Column, y: Column) -> Column:
+        differing = F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda n, more: n + more)
+        return differing * (100 + percent) <= sizes * (100 - percent)
+
+    one, other = F.size(a), F.size(b)
+    return (
+        F.when(one == other, alike(F.col(a), F.col(b)))
+        .when(one == 2 * other, alike(halved(a), F.col(b)))
+        .when(other == 2 * one, alike(F.col(a), halved(b)))
+        .otherwise(True)
+    )
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
@@ -221,12 +260,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ro
     # Buckets in which several groups, or documents without one, still meet.
     member = met.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     mixed = member.groupBy("bucket").agg(F.min("component").alias("_lo"), F.max("component").alias("_hi")).where(F.col("_lo") < F.col("_hi"))
-    left_over = member.join(mixed, "bucket", "left_semi").select("bucket", "doc", "n", "common", "component").checkpoint()
-    one, other = (left_over.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in ("doc", "n", "common", "component"))) for s in "ab")
+    columns = ["doc", "n", "common", "component", "bits"]
+    left_over = member.join(mixed, "bucket", "left_semi").join(_bitmaps(sets), "doc").select("bucket", *columns).checkpoint()
+    one, other = (left_over.select("bucket", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
     most = F.least("common_a", "common_b")
     across = (
         one.join(other, "bucket")
         .where((F.col("component_a") < F.col("component_b")) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)))
+        .where(_may_be_similar("bits_a", "bits_b", F.col("n_a") + F.col("n_b"), percent))
         .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
         .distinct()
     )

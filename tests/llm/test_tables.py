@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rupeelens.llm import chat_format, main_text, near_duplicates, queries, url_filter, vector_search
@@ -39,6 +40,22 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert {doc: r["n_shingles"] for doc, r in found.items()} == {doc: len(s) for doc, s in sets.items()}
 
 
+def test_bitmaps_differ_in_no_more_bits_than_their_sets(spark):
+    rng = np.random.default_rng(6)
+    rows, similar = [], []
+    for size in (1, 30, 33, 500, 520, 5000):
+        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        for changed in (0.0, 0.05, 0.11, 0.2, 0.9):
+            b = np.unique(np.append(a[int(changed * size) :], rng.integers(0, 2**63, int(changed * size) + 1, dtype=np.uint64)))
+            both = len(np.intersect1d(a, b))
+            similar.append(100 * both >= 80 * (len(a) + len(b) - both))
+            rows.append((len(rows), *(near_duplicates.parity_bits(x).tolist() for x in (a, b)), len(a) + len(b)))
+    table = spark.createDataFrame(rows, "i int, a array<long>, b array<long>, n int").orderBy("i")
+    maybe = [r[0] for r in table.select(near_duplicates._may_be_similar("a", "b", F.col("n"), 80)).collect()]
+    assert all(m or not s for m, s in zip(maybe, similar))
+    assert not any(maybe[4::5])
+
+
 def test_vector_search_equals_brute_force(spark):
     queries.checkpoint_root(spark)
     rng = np.random.default_rng(4)
