@@ -26,7 +26,7 @@ from rupeelens.llm.columns import once
 UNDETERMINED = "und"
 
 _START = 10  # texts are read as if line breaks stood before them
-_AT_ONCE = 1 << 20
+_AT_ONCE = 1 << 16  # bytes coded at a time: the work arrays take about 100 bytes each
 _letters = re.compile(r"[^\W\d_]+").finditer
 
 
@@ -37,12 +37,15 @@ class ContextTrees:
     ``pair`` maps the two bytes before a position to a pair number, ``row``
     adds the byte before them and gives the row of the longest kept context,
     ``bits`` holds the code length of each next byte in it for each language.
+    Bytes that no training text holds cost the same everywhere and share the
+    last column; ``column`` maps a byte to its own.
     """
 
     languages: list[str]
     pair: np.ndarray  # (65536,)
     row: np.ndarray  # (pairs, 256)
-    bits: np.ndarray  # (rows * 256, languages)
+    column: np.ndarray  # (256,)
+    bits: np.ndarray  # (rows * columns, languages)
 
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Bits that each language needs for each text; text i is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -63,7 +66,7 @@ class ContextTrees:
                     b[at[(at >= 0) & (at < hi - lo)]] = _START
                 before.append(b)
             row = self.row[self.pair[before[1] << 8 | before[0]], before[2]]
-            cost = self.bits[row * 256 + data[lo:hi]]
+            cost = self.bits[row * (self.column.max() + 1) + self.column[data[lo:hi]]]
             inside = np.maximum(starts, lo) - lo
             filled = np.flatnonzero(np.diff(np.append(inside, hi - lo)))
             total[first + filled] += np.add.reduceat(cost, inside[filled], axis=0, dtype=np.float64)
@@ -139,15 +142,21 @@ def build_trees(grams: dict[str, tuple[np.ndarray, np.ndarray]], min_count: int
     for context, at in number.items():
         if context >> 24:
             row[number[context & 0xFFFF], context >> 16 & 255] = at
-    bits = np.array(rows, np.float32).transpose(0, 2, 1).reshape(-1, len(languages))
+    seen = np.unique(np.concatenate([grams[k][0] & 255 for k in languages]))
+    unseen = np.setdiff1d(np.arange(256), seen)[:1]
+    column = np.full(256, len(seen), np.int32)
+    column[seen] = np.arange(len(seen))
+    chosen = np.append(seen, unseen)
+    bits = np.concatenate([np.array(r, np.float32)[:, chosen].T for r in rows])
     np.log2(bits, out=bits)
     np.negative(bits, out=bits)
-    return ContextTrees(languages, pair.astype(np.int32), row.astype(np.int32), bits)
+    return ContextTrees(languages, pair.astype(np.int32), row.astype(np.int32), column, bits)
 
 
 def _four_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data = np.frombuffer(("\n\n\n" + "\n\n\n".join(t for t in texts.to_pylist() if t)).encode(), np.uint8).astype(np.int64)
-    return np.unique(data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:], return_counts=True)
+    data = np.frombuffer(("\n\n\n" + "\n\n\n".join(t for t in texts.to_pylist() if t)).encode(), np.uint8).astype(np.uint32)
+    gram, n = np.unique(data[:-3] << 24 | data[1:-2] << 16 | data[2:-1] << 8 | data[3:], return_counts=True)
+    return gram.astype(np.int64), n
 
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000) -> ContextTrees | None:
@@ -164,8 +173,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
+        for table in (pa.Table.from_batches([b.slice(lo, 500)]) for b in batches for lo in range(0, b.num_rows, 500)):
             for language in table["lang"].unique().to_pylist():
                 gram, n = _four_grams(table.filter(pc.equal(table["lang"], language))["text"])
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(gram)), "gram": gram, "n": n})
