@@ -81,8 +81,8 @@ def _stems(text: str) -> set[str]:
     return {word[:n] for word in words for n in range(_STEM, len(word))} | {word + " " for word in words}
 
 
-def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs_per_class: int) -> DataFrame:
-    """(toxic, text) of at most about ``max_docs_per_class`` documents of each class."""
+def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs_per_class: int) -> tuple[DataFrame, dict[int, int]]:
+    """(toxic, text) of at most about ``max_docs_per_class`` documents of each class, and how many each class has in all."""
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     share = F.lit(0.0)
@@ -90,7 +90,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_docs_per_class: int
         share = F.when(F.col("toxic") == toxic, F.lit(min(1.0, max_docs_per_class / n))).otherwise(share)
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     # Two classes of bounded size: the ids fit in a broadcast.
-    return docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    return sample, sizes
 
 
 def train(
@@ -104,12 +105,13 @@ def train(
     """Fit the model on documents (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
 
     At most about ``max_docs_per_class`` documents of each class are used,
-    chosen by a hash of the id. Repeated labels of a document count once, the
+    chosen by a hash of the id; the share of toxic documents comes from all
+    labels, so it does not depend on that limit. Repeated labels of a document count once, the
     toxic one first. Distances whose log-ratio is below ``least_evidence`` are
     ignored, or chance matches would add up in long texts. Returns None unless
     both classes have documents.
     """
-    sample = _labelled_sample(docs, labels, max_docs_per_class)
+    sample, sizes = _labelled_sample(docs, labels, max_docs_per_class)
 
     def stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,13 +173,13 @@ def train(
         evidence += [0.0 if weak else says] * band[2]
         band = [0, 0, 0]
     evidence.reverse()
-    return ToxicityModel(*entries, tuple(evidence), math.log(total["toxic"] / total["ordinary"]))
+    return ToxicityModel(*entries, tuple(evidence), math.log(sizes[1] / sizes[0]))
 
 
 def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
     """Double column: how likely each whole text is toxic, from 0 to 1.
 
-    Null and empty texts get the share of toxic training documents; without a
+    Null and empty texts get the share of toxic labels; without a
     model every text gets 0.
     """
 

@@ -84,6 +84,14 @@ def test_held_out_toxicity(spark, data_root):
     assert share[1] > 0.75 and share[0] < 0.05
 
 
+def test_share_of_toxic_labels_does_not_depend_on_the_sample(spark):
+    queries.checkpoint_root(spark)
+    docs = spark.createDataFrame([(i, "some words" + " you idiot" * (i < 40)) for i in range(400)], "doc_id long, text string")  # made up for the test
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.train(docs, labels, max_docs_per_class=40)
+    assert model.prior == pytest.approx(np.log(40 / 360))
+
+
 def test_toxicity_without_labels(spark):
     queries.checkpoint_root(spark)
     docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
