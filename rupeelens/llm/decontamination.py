@@ -7,9 +7,12 @@ q-grams are counted in bands of 2(k + 1) diagonals, each overlapping the next
 by half. A region whose count meets the bound is kept and then verified by
 aligning the passage with it inside the band.
 
-Benchmark items are cut into overlapping passages, so a part of a long item is
-found as well. Letter case and runs of white space make no difference. Items
-and texts that are null or blank match nothing, nor do items of under 50 bytes.
+Benchmark items are cut into overlapping passages of two lengths. The long ones
+find items quoted nearly whole, wherever the edits lie; the short ones find
+parts: any 199 bytes of an item, about 35 English words, hold a whole one. Items
+of under 50 bytes are too short for q-grams and have to occur exactly, as whole
+words. Letter case and runs of white space make no difference. Items and texts
+that are null or blank match nothing.
 """
 
 import math
@@ -22,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8
-_PASSAGE = 400
-#: Shorter items are phrases that any text may hold, not leaks.
+#: Lengths of long and short passages, and how far apart they start.
+_LONG, _LONG_STEP = 400, 200
+_SHORT, _SHORT_STEP = 150, 50
+#: Shorter items have to occur exactly.
 LEAST_CHARS = 50
 _AT_ONCE = 1 << 20
 _SLOTS = 1 << 20
@@ -74,24 +79,95 @@ def _region(data: np.ndarray, start: int, size: int) -> np.ndarray:
     return region
 
 
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each place from 0 to the end: whether no word goes on across it.
+
+    Words are made of ASCII letters and digits and of characters of two bytes.
+    Those of three and more belong mostly to scripts without spaces.
+    """
+    two = (data >= 0xC3) & (data <= 0xDF)
+    lower = data | 0x20
+    word = two | ((lower >= 97) & (lower <= 122)) | ((data >= 48) & (data <= 57))
+    word[1:] |= two[:-1]
+    edges = np.ones(len(data) + 1, bool)
+    edges[1:-1] = ~(word[:-1] & word[1:])
+    return edges
+
+
+def _end_keys(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """One number for the first and last eight bytes of the ``length`` bytes at each place."""
+    size = min(Q, length)
+    windows = np.lib.stride_tricks.sliding_window_view(data, size)
+    key = np.zeros((2, len(at), Q), np.uint8)
+    key[0, :, :size] = windows[at]
+    key[1, :, :size] = windows[at + length - size]
+    first, last = key.view(np.uint64)[..., 0]
+    return first * np.uint64(0x9E3779B97F4A7C15) ^ last
+
+
+class Phrases:
+    """Short items, grouped by length, that are looked up as they stand."""
+
+    def __init__(self, items: list[tuple[int, bytes]]):
+        self.by_length: dict[int, dict[bytes, list[int]]] = {}
+        for item, phrase in items:
+            self.by_length.setdefault(len(phrase), {}).setdefault(phrase, []).append(item)
+        self.keys = {
+            n: np.unique(_end_keys(np.frombuffer(b"".join(known), np.uint8), np.arange(len(known)) * n, n))
+            for n, known in self.by_length.items()
+        }
+
+    def search(self, data: np.ndarray) -> dict[int, int]:
+        """item -> length, for every item that the text holds as whole words."""
+        found: dict[int, int] = {}
+        if not self.by_length or not len(data):
+            return found
+        text, edges = data.tobytes(), _word_edges(data)
+        for lo in range(0, len(data), _AT_ONCE):
+            starts = lo + np.flatnonzero(edges[lo : min(lo + _AT_ONCE, len(data))] & (data[lo : lo + _AT_ONCE] != 32))
+            for n, known in self.by_length.items():
+                at = starts[: np.searchsorted(starts, len(data) - n, "right")]
+                at = at[edges[at + n]]
+                if not len(at):
+                    continue
+                key, keys = _end_keys(data, at, n), self.keys[n]
+                at = at[keys[np.minimum(np.searchsorted(keys, key), len(keys) - 1)] == key]
+                for phrase in known.keys() & {text[i : i + n] for i in at.tolist()}:
+                    found.update((item, n) for item in known[phrase])
+        return found
+
+
+def _parts(length: int) -> list[tuple[int, int]]:
+    """Start and length of what is searched of a long passage: all of it, and its short passages."""
+    last = length - _SHORT
+    return [(0, length), *((start, _SHORT) for start in (*range(0, last, _SHORT_STEP), last) if last > 0)]
+
+
 @dataclass
 class PassageIndex:
-    """Passages with their q-grams, sorted, and a bit table that rules out most others."""
+    """Long passages with their q-grams, sorted, a bit table that rules out most others, and the short items."""
 
     items: list[int]
     passages: list[np.ndarray]
     error_rate: float
+    phrases: Phrases
 
     def __post_init__(self):
-        self.length = np.array([len(p) for p in self.passages], np.int64)
+        parts = [_parts(len(p)) for p in self.passages]
+        self.n_parts = np.array([len(p) for p in parts], np.int64)
+        self.first_part = np.cumsum(self.n_parts) - self.n_parts
+        self.passage = np.repeat(np.arange(len(parts)), self.n_parts)
+        self.start, self.length = np.array([part for p in parts for part in p], np.int64).reshape(-1, 2).T
         self.budget = np.floor(self.length * self.error_rate).astype(np.int64)
         self.least = np.maximum(1, self.length + 1 - Q * (self.budget + 1))
+        self.least_of_any = np.minimum.reduceat(self.least, self.first_part) if parts else self.least
         grams = [_grams(p) for p in self.passages]
-        gram = np.concatenate(grams)
+        gram = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(gram, kind="stable")
         self.gram = gram[order]
-        self.owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams])[order]
+        sizes = np.array([len(g) for g in grams], np.int64)
+        self.owner = np.repeat(np.arange(len(grams)), sizes)[order]
+        self.place = (np.arange(len(gram)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
         self.known = np.zeros(_SLOTS, bool)
         self.known[_slot(gram)] = True
 
@@ -111,43 +187,53 @@ class PassageIndex:
         return self.owner[entry], self.place[entry], np.concatenate(diagonals or [none])
 
     def search(self, text: str) -> dict[int, tuple[int, int]]:
-        """item -> (edits, characters) of its best passage in the text, for items within the edit budget."""
+        """item -> (edits, characters) of its longest passage in the text within the edit budget, with the fewest edits."""
         data = np.frombuffer(normalise(text), np.uint8)
+        found = {item: (0, n) for item, n in self.phrases.search(data).items()}
+        if not self.passages:
+            return found
         owner, place, diagonal = self._shared(data)
-        found: dict[int, tuple[int, int]] = {}
         # Most texts share too few q-grams with any passage, whatever the diagonals.
-        likely = np.bincount(owner, minlength=len(self.least)) >= self.least
-        some = likely[owner]
+        some = (np.bincount(owner, minlength=len(self.passages)) >= self.least_of_any)[owner]
         if not some.any():
             return found
         owner, place, diagonal = owner[some], place[some], diagonal[some]
+        # From here on, a q-gram stands once for every part that holds it.
+        n = self.n_parts[owner]
+        part = np.repeat(self.first_part[owner] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        place, diagonal = np.repeat(place, n) - self.start[part], np.repeat(diagonal, n) + self.start[part]
+        inside = (place >= 0) & (place <= self.length[part] - Q)
+        some = inside & (np.bincount(part[inside], minlength=len(self.least)) >= self.least)[part]
+        owner, place, diagonal = part[some], place[some], diagonal[some]
         # Two neighbouring half bands make a band; each q-gram of a passage counts once in it.
         half = (owner << _BAND_BITS) + diagonal // (self.budget[owner] + 1) + _BAND_ZERO
         counted = np.unique(np.concatenate([half, half - 1]) << _PLACE_BITS | np.concatenate([place, place]))
         key, count = np.unique(counted >> _PLACE_BITS, return_counts=True)
-        passage = key >> _BAND_BITS
-        enough = count >= self.least[passage]
-        for band, p in zip((key[enough] & (2 * _BAND_ZERO - 1)).tolist(), passage[enough].tolist()):
+        part = key >> _BAND_BITS
+        enough = count >= self.least[part]
+        for band, p in zip((key[enough] & (2 * _BAND_ZERO - 1)).tolist(), part[enough].tolist()):
             k = int(self.budget[p])
             start = (band - _BAND_ZERO) * (k + 1)
             width = 4 * k + 2  # the band, and k edits to either side
-            edits = edits_in_band(self.passages[p], _region(data, start - k, int(self.length[p]) + width), width)
+            passage = self.passages[self.passage[p]][self.start[p] : self.start[p] + self.length[p]]
+            edits = edits_in_band(passage, _region(data, start - k, int(self.length[p]) + width), width)
             if edits <= k:
-                item = self.items[p]
-                found[item] = min(found.get(item, (edits, 0)), (edits, -int(self.length[p])))
-        return {item: (edits, -n) for item, (edits, n) in found.items()}
+                item = self.items[self.passage[p]]
+                found[item] = min(found.get(item, (0, 0)), (edits, int(self.length[p])), key=lambda f: (-f[1], f[0]))
+        return found
 
 
 def _index(items: Iterator[tuple[int, str]], error_rate: float) -> PassageIndex | None:
-    owners, passages = [], []
+    owners, passages, phrases = [], [], []
     for item, text in items:
         data = np.frombuffer(normalise(text), np.uint8)
-        for start in range(0, max(1, len(data) - _PASSAGE // 2), _PASSAGE // 2):
-            passage = data[start : start + _PASSAGE]
-            if len(passage) >= LEAST_CHARS:
+        if len(data) >= LEAST_CHARS:
+            for start in range(0, max(1, len(data) - _LONG_STEP), _LONG_STEP):
                 owners.append(item)
-                passages.append(passage)
-    return PassageIndex(owners, passages, error_rate) if owners else None
+                passages.append(data[start : start + _LONG])
+        elif len(data):
+            phrases.append((item, data.tobytes()))
+    return PassageIndex(owners, passages, error_rate, Phrases(phrases)) if owners or phrases else None
 
 
 def _blocks(benchmark: DataFrame, error_rate: float) -> Iterator[PassageIndex]:

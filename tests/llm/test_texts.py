@@ -116,6 +116,30 @@ def test_passages_with_edits_are_found(before):
         assert 9 in index.search(text.upper().replace(" ", "\n "))
 
 
+@pytest.mark.parametrize("length", [390, 1000])
+def test_quotes_of_parts_of_items_are_found(length):
+    rng = random.Random(length)
+    letters = lambda n: "".join(rng.choice("abcdefgh ijklmnop") for _ in range(n))
+    item = " ".join(letters(length + 99).split())[:length].strip()
+    index = decontamination._index([(9, item)], 0.1)
+    for start in range(0, len(item) - 199 + 1):
+        assert 9 in index.search(f"{letters(50)} {item[start : start + 199]} {letters(50)}")
+    assert not index.search(letters(3000))
+
+
+def test_short_items_are_found_as_whole_words():
+    # Made-up items of all sizes under the least one for q-grams.
+    items = [(1, "Is it?"), (2, "is"), (3, "a somewhat longer question of ten words, or so"), (4, "été"), (5, "漢字"), (6, "!")]
+    index = decontamination._index(items, 0.1)
+    found = lambda text: {item: n for item, (_, n) in index.search(text).items()}
+    assert found("so IS\n it? x") == {1: 6, 2: 2}
+    assert found("this island étés bété") == {}
+    assert found("(A somewhat longer question of ten words, or so)") == {3: len(items[2][1])}
+    assert found("a somewhat longer question of two words, or so") == {}
+    assert found("l'été 大漢字大!") == {4: 5, 5: 6, 6: 1}
+    assert found("") == found("i") == {}
+
+
 def test_leaks_in_empty_and_odd_tables(spark):
     item = "a passage that is long enough to count as a leak of the benchmark"  # made up for the test
     docs = spark.createDataFrame([(1, None), (2, f"before {item} after"), (3, "clean text"), (None, item)], "doc_id long, text string")
