@@ -86,6 +86,21 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert found == {1: "Head & more\nOne two three\nQuoted line", 2: "Text 1", 3: "Text 2", 4: "", 5: ""}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>Shop name</div><p>Text %d</p><div>All rights</div>"
+    urls = ["http://a.com/x/1", "https://a.com/x/1", "http://a.com/x/1?utm_source=b", "http://a.com/x/1#top"]
+    rows = [(i, url, page % 1) for i, url in enumerate(urls)] + [(4, "http://a.com/x/2", page % 2), (5, "http://a.com/x/2", page % 2)]
+    rows += [(6, "http://b.com/", page % 3), (7, "http://b.com/", page % 3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    alone = "Shop name\nText 3\nAll rights"  # nothing on its host differs
+    assert found == {0: "Text 1", 1: "Text 1", 2: "Text 1", 3: "Text 1", 4: "Text 2", 5: "Text 2", 6: alone, 7: alone}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(300):
