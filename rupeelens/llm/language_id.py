@@ -27,6 +27,8 @@ UNDETERMINED = "und"
 
 _START = 10  # texts are read as if line breaks stood before them
 _AT_ONCE = 1 << 16  # bytes coded at a time: the work arrays take about 100 bytes each
+_CLEAR = 2.7  # held-out clean texts need up to 2.3 times the labelled texts' 99th percentile, hexadecimal data 3 times
+_SPARE_BITS = 64  # a few odd bytes in a very short text say nothing
 _letters = re.compile(r"[^\W\d_]+").finditer
 
 
@@ -159,18 +161,25 @@ def _four_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return gram.astype(np.int64), n
 
 
+def _labelled_sample(docs: DataFrame, text: str, lang: str, max_docs_per_language: int) -> DataFrame | None:
+    """(lang, text) of at most about ``max_docs_per_language`` documents of each language, chosen by a hash of the text."""
+    labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not sizes:
+        return None
+    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, max_docs_per_language / n))) for k, n in sizes.items()])
+    return labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000) -> ContextTrees | None:
     """Context trees from labelled documents; None if there are none.
 
     At most about ``max_docs_per_language`` documents of each language are
     used, chosen by a hash of the text. Rows without text or label are ignored.
     """
-    labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    sample = _labelled_sample(docs, text, lang, max_docs_per_language)
+    if sample is None:
         return None
-    share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, max_docs_per_language / n))) for k, n in sizes.items()])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
 
     def gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in (pa.Table.from_batches([b.slice(lo, 500)]) for b in batches for lo in range(0, b.num_rows, 500)):
@@ -188,21 +197,23 @@ def _has_letter(text: str) -> bool:
 
 
 def language(text: Column | str, trees: ContextTrees | None) -> Column:
-    """Struct column (lang_pred, score) for each whole text.
+    """Struct column (lang_pred, score, bits) for each whole text.
 
     ``score`` is the share of the best language when code lengths are turned
     into odds at a quarter of their weight, since neighbouring bytes repeat
-    each other's evidence. Texts that are null or have no letter, and all
-    texts if there are no trees, get ``und`` and 0.
+    each other's evidence. ``bits`` is the text's code length under that
+    language. Texts that are null or have no letter, and all texts if there are
+    no trees, get ``und``, 0 and infinity.
     """
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, bits: double>")
     def identified(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             texts = texts.cast(pa.large_string())
             known = np.array([trees is not None and t.is_valid and _has_letter(t.as_py()) for t in texts], bool)
             names = np.full(len(texts), UNDETERMINED, object)
             scores = np.zeros(len(texts))
+            bits = np.full(len(texts), np.inf)
             if known.any():
                 texts = texts.filter(pa.array(known))
                 _, offsets, data = texts.buffers()
@@ -212,11 +223,29 @@ def language(text: Column | str, trees: ContextTrees | None) -> Column:
                 odds = np.exp2((lengths.min(axis=1, keepdims=True) - lengths) / 4)
                 names[known] = np.array(trees.languages, object)[best]
                 scores[known] = 1 / odds.sum(axis=1)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+                bits[known] = lengths.min(axis=1)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(bits)], ["lang_pred", "score", "bits"])
 
     return once(identified)(text)
 
 
+def most_bits_per_byte(docs: DataFrame, trees: ContextTrees, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000) -> float:
+    """Bits per byte beyond which a text is in none of the languages of ``trees``, from the documents they were trained on.
+
+    It lies clearly above what 99 of 100 labelled texts need, so up to one
+    wrongly labelled text in a hundred does not raise it.
+    """
+    sample = _labelled_sample(docs, text, lang, max_docs_per_language)
+    needed = sample.select((language("text", trees)["bits"] / F.octet_length("text")).alias("needed"))
+    usual = needed.where(F.col("needed") < float("inf")).agg(F.percentile("needed", F.lit(0.99))).first()[0]
+    return _CLEAR * usual if usual is not None else 0.0
+
+
+def has_language(text: str, trees: ContextTrees, most: float) -> Column:
+    """Whether a text has letters and its best language codes it in about ``most`` bits per byte or less."""
+    return language(text, trees)["bits"] <= most * F.octet_length(text) + _SPARE_BITS
+
+
 def identify(docs: DataFrame, trees: ContextTrees | None, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``; columns of these names are replaced."""
     found = docs.withColumn("_language", language(text, trees))

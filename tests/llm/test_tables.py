@@ -1,5 +1,6 @@
 """Near duplicates, vectors, pages, URLs, conversations and the pipeline against plain versions."""
 
+import base64
 import random
 from itertools import combinations
 
@@ -136,6 +137,17 @@ def test_every_speaker_is_the_assistant_once(spark):
     assert [r["rendered"][r["mask_start"] : r["mask_end"]] for r in view] == ["", "Hi<|im_end|>\n", "", ""]
 
 
+def test_texts_in_no_learned_language_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(2)
+    # Made up for the test: random letters, encoded bytes, a script that no labelled text uses, and a very short text.
+    odd = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(500)), base64.b64encode(rng.randbytes(400)).decode(), "Съешь ещё этих булок " * 9, "Hello"]
+    added = spark.createDataFrame([(-i, text, None) for i, text in enumerate(odd, 1)], docs.schema)
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_without_language(spark, docs.unionByName(added), "").select("doc_id").collect()}
+    lettered = {r["doc_id"] for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+    assert kept == lettered | {-4}
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     # Made-up texts: ordinary, insulting, copied, quoting a benchmark item, without letters.
     words = ["river", "stone", "garden", "letter", "window", "summer", "market", "story", "music", "paper"]
