@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rupeelens.llm import bpe_transducer, chat_format, decontamination, language_id, url_filter, vector_search
+from rupeelens.llm import bpe_automaton, bpe_transducer, chat_format, decontamination, language_id, url_filter, vector_search
 from rupeelens.llm import main_text as pages_text
 from rupeelens.llm import near_duplicates as near
 from rupeelens.llm import toxicity as tox
@@ -41,6 +41,19 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bpe_automaton_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document under the English vocabulary, with digests of its ids and of the text decoded from them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe_automaton.encode_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a window of 1,024 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rupeelens.llm import bpe_transducer, decontamination, language_id, queries, token_counts, toxicity
+from rupeelens.llm import bpe_automaton, bpe_transducer, decontamination, language_id, queries, token_counts, toxicity
 from rupeelens.llm.pretokens import split
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +31,26 @@ def test_transducer_encodes_like_the_library():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text)
 
 
+def test_automaton_encodes_and_decodes_like_the_library():
+    source = queries.tokenizer_file("byte_bpe_50k.json")
+    library, encoder = Tokenizer.from_buffer(source), bpe_automaton.Encoder(source)
+    texts = [*odd_texts(1500), "aaaaaaa aaaaaaaa", "abcdefgh" * 20_000]
+    for text, packed in zip(texts, encoder.encode(texts)):
+        ids = np.frombuffer(packed, "<u4").tolist()
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert ids == expected, repr(text[:99])
+        assert encoder.decode(ids) == library.decode(expected, skip_special_tokens=False)
+
+
+def test_automaton_on_nulls_empty_and_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, None, 7), (2, "", 7), (None, "a  b\n", 7), (None, "a  b\n", 7)], "doc_id long, text string, decoded int")
+    source = queries.tokenizer_file("byte_bpe_50k.json")
+    rows = bpe_automaton.encode_documents(docs, source).collect()
+    assert [r["decoded"] for r in rows] == ["", "", "a  b\n", "a  b\n"]
+    assert [len(r["token_ids"]) for r in rows] == [0, 0, 4, 4]
+    assert bpe_automaton.encode_documents(docs.limit(0), source).count() == 0
+
+
 def test_decoding_holds_back_parts_of_characters():
     vocabulary = {byte: bytes([byte]) for byte in range(256)}
     ids = np.frombuffer("aé漢😀".encode(), np.uint8).astype(np.uint32)
