@@ -8,10 +8,10 @@ the same mark, and each window is compressed with either dictionary. The
 fewer bytes the toxic dictionary needs compared with the ordinary one, the
 closer the window is to toxic text.
 
-How much a distance says is calibrated on the training documents: the log of
-how much more often windows at that distance occur in toxic documents. A text
-sums this over its windows, starting from the share of toxic documents, and
-the sum read as log-odds is its score.
+What a text's distances say is calibrated on whole training documents: one
+toxic-looking window is common in long ordinary texts, several are not. A
+logistic regression weighs how many windows lie at small, middle and large
+distances against the number of words. Its log-odds are the score.
 """
 
 import math
@@ -20,6 +20,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -31,17 +32,18 @@ from rupeelens.llm.pretokens import Memo
 _MARK = b"word: "
 _TAIL = b" 0123456789"
 _STEM = 4
-_LEAST_WINDOWS = 10
+_LEAST_RATIO, _LEAST_GAIN = 2.0, 15.0  # of dictionary entries: log of the frequency ratio, and twice the log-likelihood gain
+_BANDS = (1, 3, 5)  # least bytes saved by windows at small, middle and large distances
 _words = re.compile(r"[^\W\d_]+").findall
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Entries of both dictionaries, the evidence of each distance of 1 or more, and the log-odds of any text."""
+    """Entries of both dictionaries, the weights of a text's features (a constant first), and the log-odds of any text."""
 
     toxic: tuple[bytes, ...]
     ordinary: tuple[bytes, ...]
-    evidence: tuple[float, ...]
+    weights: tuple[float, ...]
     prior: float
 
 
@@ -75,6 +77,28 @@ def distance_by_word(toxic: tuple[bytes, ...], ordinary: tuple[bytes, ...]) -> M
     return Memo(distance)
 
 
+def _features(text: str, by_word: Memo) -> list[float]:
+    """Windows at each band of distances and words of a text, on a logarithmic scale, after a constant."""
+    words = _words(text.lower())
+    saved = Counter(map(by_word.__getitem__, words))
+    found = [0, 0, 0]
+    for distance, n in saved.items():
+        if distance:
+            found[sum(distance >= least for least in _BANDS) - 1] += n
+    return [1.0, *map(math.log1p, found), math.log1p(len(words))]
+
+
+def fit_logistic(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method, held near zero where classes are fully apart."""
+    weights = np.zeros(features.shape[1])
+    shrink = 0.01 * np.eye(len(weights))
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        slope = (features * (p * (1 - p))[:, None]).T @ features + shrink
+        weights += np.linalg.solve(slope, features.T @ (toxic - p) - shrink @ weights)
+    return weights
+
+
 def _stems(text: str) -> set[str]:
     """Beginnings of the text's words from four letters on, and whole words with a space behind them."""
     words = set(_words(text.lower()))
@@ -100,16 +124,14 @@ def train(
     max_docs_per_class: int = 4000,
     toxic_entries: int = 400,
     ordinary_entries: int = 3000,
-    least_evidence: float = 2.0,
 ) -> ToxicityModel | None:
     """Fit the model on documents (doc_id, text) that ``labels`` (doc_id, toxic 0/1) covers.
 
     At most about ``max_docs_per_class`` documents of each class are used,
     chosen by a hash of the id; the share of toxic documents comes from all
-    labels, so it does not depend on that limit. Repeated labels of a document count once, the
-    toxic one first. Distances whose log-ratio is below ``least_evidence`` are
-    ignored, or chance matches would add up in long texts. Returns None unless
-    both classes have documents.
+    labels, so it does not depend on that limit. Repeated labels of a document
+    count once, the toxic one first. Returns None unless both classes have
+    documents.
     """
     sample, sizes = _labelled_sample(docs, labels, max_docs_per_class)
 
@@ -135,66 +157,48 @@ def train(
     total = counted.where(F.col("stem") == "").first()
     if total is None or not total["toxic"] or not total["ordinary"]:
         return None
-    t, o = F.col("toxic") + 0.5, F.col("ordinary") + 0.5
-    ratio = F.log(t / (total["toxic"] + 1)) - F.log(o / (total["ordinary"] + 1))
-    # Few training documents can't reach high significance: ask for less there.
-    needed = min(5.0, max(2.5, math.log(total["toxic"]) - 0.5))
-    significance = ratio / F.sqrt(1 / t + 1 / o)
+    t, o, n = F.col("toxic"), F.col("ordinary"), F.col("toxic") + F.col("ordinary")
+    ratio = F.log((t + 0.5) / (total["toxic"] + 1)) - F.log((o + 0.5) / (total["ordinary"] + 1))
+    # Likelihood ratio of "the classes differ" to "they don't": it ranks a stem that only toxic
+    # documents have above one that some group of copies makes a little more frequent among them.
+    share = total["toxic"] / (total["toxic"] + total["ordinary"])
+    gain = 2 * (t * F.log(t / (n * share)) + F.when(o > 0, o * F.log(o / (n * (1 - share)))).otherwise(0))
     stems = counted.where(F.col("stem") != "")
-    toxic = stems.where((F.col("toxic") >= 3) & (significance > needed)).orderBy(significance.desc(), "stem").limit(toxic_entries)
+    toxic = stems.where((t >= 3) & (ratio > _LEAST_RATIO) & (gain > _LEAST_GAIN)).orderBy(gain.desc(), "stem").limit(toxic_entries)
     ordinary = stems.where(F.col("stem").endswith(" ") & (F.col("ordinary") > 0)).orderBy(F.desc("ordinary"), "stem").limit(ordinary_entries)
     entries = [tuple(r["stem"].encode() for r in rows.select("stem").collect()) for rows in (toxic, ordinary)]
 
-    def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_word = distance_by_word(*entries)
         for batch in batches:
-            found = Counter()
-            for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-                found.update((toxic, by_word[word]) for word in _words(text.lower()))
-            yield pa.RecordBatch.from_pydict(
-                {"toxic": pa.array([k[0] for k in found], pa.int64()), "distance": pa.array([k[1] for k in found], pa.int64()),
-                 "n": pa.array(found.values(), pa.int64())}
-            )
-
-    seen = sample.mapInArrow(distances, "toxic long, distance long, n long").groupBy("toxic", "distance").agg(F.sum("n").alias("n"))
-    windows = ({}, {})
-    for row in seen.collect():
-        windows[1 if row["toxic"] else 0][row["distance"]] = row["n"]
-    sums = [sum(w.values()) + 1 for w in windows]
-    evidence: list[float] = []
-    band, weak = [0, 0, 0], False
-    for distance in range(max([1, *windows[0], *windows[1]]), 0, -1):
-        band = [band[0] + windows[0].get(distance, 0), band[1] + windows[1].get(distance, 0), band[2] + 1]
-        if band[0] + band[1] < _LEAST_WINDOWS and distance > 1:
-            continue  # too few windows at these distances: judge them with the next smaller one
-        says = math.log((band[1] + 0.5) / sums[1]) - math.log((band[0] + 0.5) / sums[0])
-        # From the first weak distance on, smaller ones say nothing.
-        weak = weak or says < least_evidence
-        evidence += [0.0 if weak else says] * band[2]
-        band = [0, 0, 0]
-    evidence.reverse()
-    return ToxicityModel(*entries, tuple(evidence), math.log(sizes[1] / sizes[0]))
+            found = [_features(text, by_word) for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"toxic": batch["toxic"].cast(pa.int64()), "features": pa.array(found, pa.list_(pa.float64()))})
+
+    # Five numbers for each document of the bounded sample.
+    seen = sample.mapInArrow(features, "toxic long, features array<double>").collect()
+    labels_seen = np.array([row["toxic"] for row in seen], float)
+    weights = fit_logistic(np.array([row["features"] for row in seen]), labels_seen)
+    # The constant takes in the sample's share of toxic documents; the prior stands for the true one.
+    weights[0] -= math.log(labels_seen.sum() / (1 - labels_seen).sum())
+    return ToxicityModel(*entries, tuple(weights.tolist()), math.log(sizes[1] / sizes[0]))
 
 
 def toxicity(text: Column | str, model: ToxicityModel | None) -> Column:
     """Double column: how likely each whole text is toxic, from 0 to 1.
 
-    Null and empty texts get the share of toxic labels; without a
-    model every text gets 0.
+    Null texts and those without words get the share of toxic labels; without
+    a model every text gets 0.
     """
 
     @F.arrow_udf("double")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         by_word = distance_by_word(model.toxic, model.ordinary) if model else {}
-        most = len(model.evidence) if model else 0
 
         def score(text: str) -> float:
             if not model:
                 return 0.0
-            odds = model.prior
-            for distance in map(by_word.__getitem__, _words(text.lower())):
-                if distance:
-                    odds += model.evidence[min(distance, most) - 1]
+            found = _features(text, by_word)
+            odds = model.prior + (sum(w * x for w, x in zip(model.weights, found)) if found[-1] else 0.0)
             return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
         for texts in batches:
