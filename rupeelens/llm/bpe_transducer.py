@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from rupeelens.llm.columns import once
 from rupeelens.llm.pretokens import Memo, split
 
-_STATE_LIMIT = 250_000
+_REMEMBERED = 600_000
+_TEXTS_AT_ONCE = 200
 _EDGE_LIMIT = 20_000
 _SHUT = -1  # no token begins with the bytes since this start
 _NONE = -1  # no token ends here
@@ -71,8 +72,8 @@ class Transducer:
     where no longer token can begin any more.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], state_limit: int = 250_000):
+        self.ranks, self.state_limit = ranks, state_limit
         self.tokens = {rank: token for token, rank in ranks.items()}
         # Trie of all tokens: node * 256 + byte -> next node, above the rank + 1 of the token that ends there.
         self.child: dict[int, int] = {}
@@ -85,7 +86,7 @@ class Transducer:
         self.halves = Memo(lambda token: merge(token, ranks, ranks[token]), _EDGE_LIMIT)
         self.first_edges = Memo(lambda token: self._edges(token, 0), _EDGE_LIMIT)
         self.last_edges = Memo(lambda token: self._edges(token, -1), _EDGE_LIMIT)
-        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]), 300_000)
+        self.apart = Memo(lambda pair: self._apart(self.tokens.get((pair >> 32) - 1, b""), self.tokens[pair & 0xFFFFFFFF]), state_limit)
         self._restart()
 
     def _restart(self) -> None:
@@ -189,7 +190,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> bytes:
         """The ids of one piece, four little-endian bytes each."""
-        if len(self.states) > _STATE_LIMIT:
+        if len(self.states) > self.state_limit:
             self._restart()
         state, out = 0, b""
         for byte in piece:
@@ -215,15 +216,10 @@ def decode(ids: Iterable[np.ndarray], vocabulary: dict[int, bytes]) -> Iterator[
 
 
 @lru_cache(maxsize=1)
-def _piece_ids(rank_file: bytes) -> Memo:
-    """Piece -> packed ids; a Python worker keeps the transducer for its later tasks."""
-    transducer = Transducer(parse_ranks(rank_file))
-    return Memo(lambda piece: transducer.encode(piece.encode()), 600_000)
-
-
-@lru_cache(maxsize=1)
-def _vocabulary(rank_file: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(rank_file).items()}
+def _encoder(rank_file: bytes, remember: int) -> tuple[Memo, dict[int, bytes]]:
+    """Piece -> packed ids, and id -> bytes; a Python worker keeps them for its later tasks."""
+    transducer = Transducer(parse_ranks(rank_file), remember * 5 // 12)
+    return Memo(lambda piece: transducer.encode(piece.encode()), remember), transducer.tokens
 
 
 def encode_column(text: Column | str, rank_file: bytes) -> Column:
@@ -231,17 +227,17 @@ def encode_column(text: Column | str, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids = _piece_ids(rank_file).__getitem__
+        ids = _encoder(rank_file, _REMEMBERED)[0].__getitem__
         for texts in batches:
             yield pa.array((b"".join(map(ids, split(text.as_py() or ""))) for text in texts), pa.binary())
 
     return once(encoded)(text)
 
 
-def _text(packed: bytes, rank_file: bytes) -> str:
+def _text(packed: bytes, vocabulary: dict[int, bytes]) -> str:
     ids = np.frombuffer(packed, "<u4")
     some = (ids[i : i + _IDS_AT_ONCE] for i in range(0, len(ids), _IDS_AT_ONCE))
-    return "".join(decode(some, _vocabulary(rank_file)))
+    return "".join(decode(some, vocabulary))
 
 
 def decode_column(ids: Column | str, rank_file: bytes) -> Column:
@@ -249,29 +245,38 @@ def decode_column(ids: Column | str, rank_file: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = {rank: token for token, rank in parse_ranks(rank_file).items()}
         for arrays in batches:
-            yield pa.array((_text(x.as_py(), rank_file) if x.is_valid else None for x in arrays), pa.string())
+            yield pa.array((_text(x.as_py(), vocabulary) if x.is_valid else None for x in arrays), pa.string())
 
     return once(decoded)(ids)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, rank_file: bytes, text: str = "text", keep_decoded: bool = True, remember: int = _REMEMBERED
+) -> DataFrame:
     """``docs`` with ``ids`` (packed), ``n_tokens`` and ``decoded``, the text that the ids give back.
 
-    Null text counts as empty. Columns of these names that ``docs`` already
-    has are replaced. Both ways run in one Python worker, which saves the
-    memory of a second one and the way of the ids between them.
+    Without ``keep_decoded`` there is ``round_trip`` instead, which says whether
+    that text is the same; long texts then need not leave the worker. Null text
+    counts as empty. Columns of these names that ``docs`` already has are
+    replaced. A worker keeps the ids of up to ``remember`` words, at about half
+    a kilobyte each with all that belongs to them; fewer take more time.
     """
+    column = "decoded: string" if keep_decoded else "round_trip: boolean"
 
-    @F.arrow_udf("struct<ids: binary, decoded: string>")
+    @F.arrow_udf(f"struct<ids: binary, {column}>")
     def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = _piece_ids(rank_file).__getitem__
-        for texts in batches:
-            ids = pa.array((b"".join(map(ids_of, split(t.as_py() or ""))) for t in texts), pa.binary())
-            decoded = pa.array((_text(x.as_py(), rank_file) for x in ids), pa.string())
-            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+        known, vocabulary = _encoder(rank_file, remember)
+        for batch in batches:
+            for start in range(0, len(batch), _TEXTS_AT_ONCE):
+                texts = [t or "" for t in batch.slice(start, _TEXTS_AT_ONCE).to_pylist()]
+                ids = [b"".join(map(known.__getitem__, split(t))) for t in texts]
+                back = (_text(some, vocabulary) for some in ids)
+                second = pa.array(back, pa.string()) if keep_decoded else pa.array((a == b for a, b in zip(back, texts)), pa.bool_())
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), second], ["ids", column.split(":")[0]])
 
     encoded = docs.withColumn("_encoded", once(both_ways)(text))
-    return encoded.withColumns(
-        {"ids": F.col("_encoded.ids"), "n_tokens": (F.length("_encoded.ids") / 4).cast("long"), "decoded": F.col("_encoded.decoded")}
-    ).drop("_encoded")
+    n_tokens = (F.length("_encoded.ids") / 4).cast("long")
+    name = column.split(":")[0]
+    return encoded.withColumns({"ids": F.col("_encoded.ids"), "n_tokens": n_tokens, name: F.col(f"_encoded.{name}")}).drop("_encoded")

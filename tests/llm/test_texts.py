@@ -68,8 +68,11 @@ def test_token_counts_equal_the_library():
 
 def test_round_trip_of_nulls_empty_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, None, 7), (2, "", 7), (None, "a  b\n", 7)], "doc_id long, text string, ids int")
-    rows = bpe_transducer.encode_documents(docs, queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")).collect()
+    ranks = queries.tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rows = bpe_transducer.encode_documents(docs, ranks).collect()
     assert [r["decoded"] for r in rows] == ["", "", "a  b\n"]
+    many = bpe_transducer.encode_documents(spark.range(1000).selectExpr("cast(id AS string) AS text"), ranks, keep_decoded=False, remember=50)
+    assert many.where("round_trip AND n_tokens > 0").count() == 1000
     assert [r["n_tokens"] for r in rows][:2] == [0, 0]
 
 
@@ -99,9 +102,12 @@ def test_texts_without_letters_have_no_language(spark):
 def test_held_out_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
-    found = queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id").groupBy("toxic").agg(F.avg("predicted").alias("p"))
-    share = {r["toxic"]: r["p"] for r in found.collect()}
-    assert share[1] > 0.75 and share[0] < 0.05
+    languages = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
+    found = queries.toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(languages, "doc_id").cache()
+    share = {r["toxic"]: r["p"] for r in found.groupBy("toxic").agg(F.avg("predicted").alias("p")).collect()}
+    recall = {r["lang"]: r["p"] for r in found.where("toxic = 1").groupBy("lang").agg(F.avg("predicted").alias("p")).collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.6
+    assert share[1] > 0.83 and share[0] < 0.01
 
 
 def test_share_of_toxic_labels_does_not_depend_on_the_sample(spark):
