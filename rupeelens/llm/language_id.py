@@ -188,8 +188,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", max_docs_per_
                 yield pa.RecordBatch.from_pydict({"lang": pa.array([language] * len(gram)), "gram": gram, "n": n})
 
     counted = sample.mapInArrow(gram_counts, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    frame = counted.toPandas()
-    return build_trees({k: (g["gram"].to_numpy(), g["n"].to_numpy()) for k, g in frame.groupby("lang")})
+    table = counted.toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
+    of_language = {k: table.filter(pc.equal(table["lang"], k)) for k in languages}
+    return build_trees({k: (grams["gram"].to_numpy(), grams["n"].to_numpy()) for k, grams in of_language.items()})
 
 
 def _has_letter(text: str) -> bool:
