@@ -17,7 +17,9 @@ from rupeelens.operators import cohort, model, quality, reports, rfm, sales
 from rupeelens.plans.star import Star
 from rupeelens.schemas import DIM_CUSTOMERS_BI, FACT_COLUMNS, FACT_SALES_STORED, STAR_SCHEMAS
 from rupeelens.sources.csv import read_csv_table, write_csv_table
+from rupeelens.sources.exports import read_raw_exports
 from rupeelens.sources.fact import read_fact, write_fact
+from rupeelens.sources.raw import RawTables
 from rupeelens.sources.warehouse import is_committed, read_table, warehouse_root, write_table
 
 STAR_TABLES = ("dim_customers", "dim_products", "dim_date", "dim_channel", "fact_sales")
@@ -58,14 +60,34 @@ def warehouse_etl(spark: SparkSession, source_dir: str, root: str | None = None,
     Returns one row per star table with the rows written and its role.
     """
     root = root or f"{warehouse_root(spark)}/warehouse"
-    star = Star.from_path(spark, source_dir, as_of=as_of)
+    return _manifest(_load_and_log(Star.from_path(spark, source_dir, as_of=as_of), root))
+
+
+def _load_and_log(star: Star, root: str) -> dict[str, DataFrame]:
+    """Load the star under ``root`` with its CSV copies and the quality log; return the stored tables."""
     tables = load_star(star, root)
     raw = star.raw
     log = quality.quality_report(raw.customers, raw.products, raw.orders, raw.items)
     write_table(log.coalesce(1), "quality_log", root)
     for name, df in tables.items():
         write_csv_table(df, f"{root}/csv/{name}")
-    return _manifest(tables)
+    return tables
+
+
+def csv_warehouse_etl(spark: SparkSession, exports: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """The ETL from CSV exports: parse them once, load the star schema and log quality.
+
+    ``exports`` holds ``customers_raw.csv``, ``products_raw.csv``, ``orders_raw.csv``
+    and ``order_items_raw.csv``. Returns the loaded lines with their product and
+    customer attributes.
+    """
+    root = root or f"{warehouse_root(spark)}/csv_warehouse"
+    parsed = {}
+    for name, df in read_raw_exports(spark, exports)._asdict().items():
+        write_table(df, f"_parsed_{name}", root)
+        parsed[name] = read_table(spark, f"_parsed_{name}", root, df.schema)
+    tables = _load_and_log(Star(spark, RawTables(**parsed), as_of=as_of), root)
+    return model.sales_enriched(tables["fact_sales"].drop("fact_id"), tables["dim_products"], tables["dim_customers"])
 
 
 def bi_export(spark: SparkSession, source_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
