@@ -75,6 +75,17 @@ class Star:
         """The fact for report filters; from the warehouse it keeps its ``order_month`` partition column."""
         return self.fact_sales
 
+    @cached_property
+    def sliceable_lines(self) -> DataFrame:
+        """Fact lines for report filters, with ``order_month`` where they are stored by month."""
+        stored = self.__dict__.get("sliceable_fact")
+        return self.lines if stored is None else stored.drop("fact_id")
+
+    def register_views(self) -> None:
+        """Name the five star tables in the session's catalog, so that SQL statements can use them."""
+        for name in STAR_SCHEMAS:
+            getattr(self, name).createOrReplaceTempView(name)
+
     @cached_property
     def dim_date(self) -> DataFrame:
         return model.dim_date(self.lines)

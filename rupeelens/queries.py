@@ -8,13 +8,15 @@ notebook calls; the operators they compose live in
 :mod:`rupeelens.operators`.
 """
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.operators import approx, breakdowns, cohort, model, periods, quality, ranking, reports, rfm, sales, slicing
+from rupeelens.operators import approx, baskets, breakdowns, cohort, model, periods, quality, ranking, reports, rfm, sales, slicing
+from rupeelens.plans import jobs, pages
 from rupeelens.plans.star import Star
 from rupeelens.schemas import FACT_COLUMNS
 from rupeelens.sources.fact import read_fact, write_fact
@@ -371,3 +373,55 @@ def approx_monthly_buyers(spark: SparkSession, source_dir: str | None, star: Sta
 def approx_channel_buyers(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Exact revenue and sketch-estimated buyers and orders per channel slice."""
     return approx.approx_channel_buyers(_star(spark, source_dir, star).enriched_delivered)
+
+
+def bought_together(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """For every product, the five others most often in the same delivered order."""
+    return baskets.bought_together(_star(spark, source_dir, star).delivered)
+
+
+def sliced_report_pages(
+    spark: SparkSession,
+    source_dir: str | None,
+    date_from: date | None = date(2024, 1, 1),
+    date_to: date | None = date(2025, 12, 31),
+    regions=("North", "South", "West"),
+    channels=("Website", "Mobile App"),
+    star: Star | None = None,
+) -> DataFrame:
+    """All report pages under one set of date, region and channel filters."""
+    root = f"{warehouse_root(spark)}/report_pages/{uuid.uuid4().hex}"
+    return pages.report_pages(_star(spark, source_dir, star), root, date_from, date_to, regions, channels)
+
+
+#: Delivered orders and revenue by year, channel, category and region: what star_sql runs unless told otherwise.
+SALES_BY_DIMENSIONS = """
+SELECT d.year, c.channel_name, p.category, k.region,
+       COUNT(DISTINCT f.order_id) AS orders, CAST(SUM(f.sales_amount) AS DECIMAL(18,2)) AS revenue
+FROM fact_sales f
+JOIN dim_date d ON f.order_date = d.date_id
+JOIN dim_channel c ON f.channel = c.channel_name
+JOIN dim_products p ON f.product_id = p.product_id
+JOIN dim_customers k ON f.customer_id = k.customer_id
+WHERE f.order_status = 'Delivered'
+GROUP BY d.year, c.channel_name, p.category, k.region"""
+
+
+def star_sql(spark: SparkSession, source_dir: str | None, statement: str = SALES_BY_DIMENSIONS, star: Star | None = None) -> DataFrame:
+    """The rows of any SELECT over dim_customers, dim_products, dim_date, dim_channel and fact_sales.
+
+    With ``star`` the statement reads the loaded tables; otherwise they are
+    loaded from the raw exports first. The names stay in the session's catalog.
+    """
+    if star is None:
+        root = f"{warehouse_root(spark)}/star_sql"
+        jobs.load_star(_star(spark, source_dir), root)
+        star = Star.from_warehouse(spark, root)
+    star.register_views()
+    return spark.sql(statement)
+
+
+# The same statement in DuckDB over the raw tables.
+STAR_SQL_SQL = model.STAR_SQL + """
+, dim_channel AS (SELECT UNNEST(['Website', 'Mobile App', 'Marketplace', 'Social Commerce']) AS channel_name)
+""" + SALES_BY_DIMENSIONS

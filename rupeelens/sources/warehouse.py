@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 WAREHOUSE_CONF = "spark.rupeelens.warehouse"
 
 
-def matching_files(spark: SparkSession, pattern: str) -> int:
-    """How many paths match ``pattern``, in any file system that Spark can reach."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match ``pattern``, in any file system that Spark can reach."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return len(found) if found else 0
+    return [status.getPath().toString() for status in found or ()]
+
+
+def matching_files(spark: SparkSession, pattern: str) -> int:
+    """How many paths match ``pattern``."""
+    return len(matching_paths(spark, pattern))
 
 
 def is_committed(spark: SparkSession, name: str, root: str | None = None) -> bool:
