@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 SYSTEM = "system"
 #: Spark SQL format of a message: role line, content, end mark.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
+_MARK, _ESCAPED = "<|im_", "<\\|im_"
+
+
+def _escaped(text: Column) -> Column:
+    """Text whose own marks are broken by a backslash, so that no message can end itself and open another."""
+    return F.replace(text, F.lit(_MARK), F.lit(_ESCAPED))
 
 
 def _rendered(role: Column, name: Column, content: Column) -> tuple[Column, Column]:
     """The head of a message (role and name) and its body (content and end mark)."""
-    head = F.concat(F.lit(OPEN), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
-    return head, F.concat(content, F.lit(CLOSE))
+    head = F.concat(F.lit(OPEN), role, F.coalesce(F.concat(F.lit(" name="), _escaped(name)), F.lit("")), F.lit("\n"))
+    return head, F.concat(_escaped(content), F.lit(CLOSE))
 
 
 def rotate_perspectives(conversations: DataFrame, speaker: str = "role") -> DataFrame:
@@ -31,11 +37,12 @@ def rotate_perspectives(conversations: DataFrame, speaker: str = "role") -> Data
     in characters that is learned (both 0 where nothing is).
 
     A null speaker counts as ``unknown``, null text as empty; white space
-    around names is dropped. A conversation with system messages alone gives no
+    around names is dropped and inside them becomes one space. Marks inside
+    names and texts are escaped. A conversation with system messages alone gives no
     rows. Repeated rows stay repeated. Messages without a conv_id belong to no
     conversation and are left out.
     """
-    who = F.coalesce(F.nullif(F.trim(F.col(speaker)), F.lit("")), F.lit("unknown"))
+    who = F.coalesce(F.nullif(F.trim(F.regexp_replace(speaker, r"\s+", " ")), F.lit("")), F.lit("unknown"))
     messages = conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id", "turn", who.alias("_who"), F.coalesce("text", F.lit("")).alias("_text")
     )

@@ -115,11 +115,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int
 
     Both tables have ``id`` and ``vector``, an array of whole numbers as
     doubles; scores are exact while they stay below 2**53. Rows with a null id
-    or vector take no part, and vectors only meet those of their own length. A
+    or a null or empty vector take no part, and vectors only meet those of their
+    own length. A
     query never finds its own id; ties go to the smaller id.
     """
-    vectors = vectors.where(F.col("id").isNotNull() & F.col("vector").isNotNull())
-    queries = queries.where(F.col("id").isNotNull() & F.col("vector").isNotNull()).distinct()
+    usable = F.col("id").isNotNull() & (F.size("vector") > 0)
+    vectors = vectors.where(usable)
+    queries = queries.where(usable).distinct()
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     no_bound = F.lit(_NO_BOUND).cast("long")
