@@ -13,6 +13,12 @@ parts: any 199 bytes of an item, about 35 English words, hold a whole one. Items
 of under 50 bytes are too short for q-grams and have to occur exactly, as whole
 words. Letter case and runs of white space make no difference. Items and texts
 that are null or blank match nothing.
+
+Rows of one character, as in rulers and tables, share each of their q-grams with
+every place of a like row in an item. Where a text has too many such pairs, it
+is searched in overlapping windows instead, each different one once: a passage
+is aligned with a whole window if the two share enough q-grams, each counted as
+often as it occurs in both. The result is the same.
 """
 
 import math
@@ -32,6 +38,9 @@ _SHORT, _SHORT_STEP = 150, 50
 LEAST_CHARS = 50
 _AT_ONCE = 1 << 20
 _SLOTS = 1 << 20
+#: Texts with more pairs of equal q-grams than this are searched in windows, which start this far apart.
+_MOST_PAIRS = 200_000
+_WINDOW_STEP = 512
 _PLACE_BITS = 9  # a place in a passage
 _BAND_BITS = 34  # a half band of diagonals, shifted by _BAND_ZERO to be positive
 _BAND_ZERO = 1 << 33
@@ -170,15 +179,22 @@ class PassageIndex:
         self.place = (np.arange(len(gram)) - np.repeat(np.cumsum(sizes) - sizes, sizes))[order]
         self.known = np.zeros(_SLOTS, bool)
         self.known[_slot(gram)] = True
-
-    def _shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(passage, place in it, diagonal) of every q-gram that the text shares with a passage."""
-        entries, diagonals = [], []
+        # How many equal q-grams the same passage has before each one.
+        new = np.ones(len(gram), bool)
+        new[1:] = (self.gram[1:] != self.gram[:-1]) | (self.owner[1:] != self.owner[:-1])
+        self.repeat = np.arange(len(gram)) - np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))
+
+    def _shared(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+        """(passage, place in it, diagonal) of every q-gram that the text shares with a passage; None if they are too many."""
+        entries, diagonals, pairs = [], [], 0
         for lo in range(0, max(0, len(data) - Q + 1), _AT_ONCE):
             grams = _grams(data[lo : lo + _AT_ONCE + Q - 1])
             at = np.flatnonzero(self.known[_slot(grams)])
             first = np.searchsorted(self.gram, grams[at], "left")
             n = np.searchsorted(self.gram, grams[at], "right") - first
+            pairs += int(n.sum())
+            if pairs > _MOST_PAIRS:
+                return None
             entry = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
             entries.append(entry)
             diagonals.append(np.repeat(at + lo, n) - self.place[entry])
@@ -186,13 +202,57 @@ class PassageIndex:
         entry = np.concatenate(entries or [none])
         return self.owner[entry], self.place[entry], np.concatenate(diagonals or [none])
 
+    def _search_windows(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(passage, edits, characters) of parts within their edit budget, the longest of each passage and window."""
+        most = int(self.budget.max())
+        seen = set()
+        for lo in range(0, len(data), _WINDOW_STEP):
+            window = _region(data, lo - most, _WINDOW_STEP + _LONG + 2 * most)
+            key = window.tobytes()
+            if key in seen:
+                continue
+            seen.add(key)
+            grams = _grams(window.clip(0).astype(np.uint8))
+            grams, times = np.unique(grams[self.known[_slot(grams)]], return_counts=True)
+            first = np.searchsorted(self.gram, grams, "left")
+            n = np.searchsorted(self.gram, grams, "right") - first
+            entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            entry = entry[self.repeat[entry] < np.repeat(times, n)]
+            shared = np.bincount(self.owner[entry], minlength=len(self.passages))
+            for p in np.flatnonzero(shared >= self.least_of_any).tolist():
+                parts = range(self.first_part[p], self.first_part[p] + self.n_parts[p])
+                best = None
+                for part in parts:  # the whole passage comes first
+                    k, start, length = int(self.budget[part]), int(self.start[part]), int(self.length[part])
+                    if shared[p] < self.least[part] or (best and best[1] > length):
+                        continue
+                    width = _WINDOW_STEP + 2 * k
+                    region = window[most - k : most - k + length + width]
+                    edits = edits_in_band(self.passages[p][start : start + length], region, width)
+                    if edits <= k and (not best or edits < best[0]):
+                        best = edits, length
+                    if best and not best[0]:
+                        break
+                if best:
+                    yield p, *best
+
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """item -> (edits, characters) of its longest passage in the text within the edit budget, with the fewest edits."""
         data = np.frombuffer(normalise(text), np.uint8)
         found = {item: (0, n) for item, n in self.phrases.search(data).items()}
         if not self.passages:
             return found
-        owner, place, diagonal = self._shared(data)
+
+        def add(passage: int, edits: int, length: int) -> None:
+            item = self.items[passage]
+            found[item] = min(found.get(item, (0, 0)), (edits, length), key=lambda f: (-f[1], f[0]))
+
+        shared = self._shared(data)
+        if shared is None:
+            for leak in self._search_windows(data):
+                add(*leak)
+            return found
+        owner, place, diagonal = shared
         # Most texts share too few q-grams with any passage, whatever the diagonals.
         some = (np.bincount(owner, minlength=len(self.passages)) >= self.least_of_any)[owner]
         if not some.any():
@@ -218,8 +278,7 @@ class PassageIndex:
             passage = self.passages[self.passage[p]][self.start[p] : self.start[p] + self.length[p]]
             edits = edits_in_band(passage, _region(data, start - k, int(self.length[p]) + width), width)
             if edits <= k:
-                item = self.items[self.passage[p]]
-                found[item] = min(found.get(item, (0, 0)), (edits, int(self.length[p])), key=lambda f: (-f[1], f[0]))
+                add(int(self.passage[p]), edits, int(self.length[p]))
         return found
 
 
@@ -281,7 +340,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The rows of ``docs`` whose text holds no passage of the benchmark, with all their columns."""
+    """The rows of ``docs`` whose text holds no passage of the benchmark, with all their columns.
+
+    Items of one or two words and under 16 characters occur in texts that never
+    saw the benchmark, so they reject nothing; ``find_leaks`` reports them.
+    """
+    text = F.trim(F.regexp_replace("text", r"\s+", " "))
+    benchmark = benchmark.where((F.length(text) >= 16) | (F.size(F.split(text, " ")) > 2))
     for index in _blocks(benchmark, error_rate):
 
         def clean(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -166,6 +167,39 @@ def test_short_items_are_found_as_whole_words():
     assert found("") == found("i") == {}
 
 
+def test_searching_in_windows_finds_the_same(monkeypatch):
+    rng = random.Random(5)
+    words = ["stone", "river", "========", "- - - -", "a", "letters"]
+    items = [(i, " ".join(rng.choice(words) + rng.choice("abc") for _ in range(rng.randint(12, 90)))) for i in range(4)] + [(20, "=" * 300)]
+    index = decontamination._index(items, 0.1)
+    texts = ["=" * 700, "= " * 400]
+    for _, item in items:
+        at = rng.randrange(len(item))
+        texts.append("=" * rng.randint(0, 900) + " ".join(rng.choice(words) for _ in range(90)) + item[:at] + "xy" + item[at + 1 :] + "z " * 300)
+    monkeypatch.setattr(decontamination, "_MOST_PAIRS", 1 << 40)
+    found = [index.search(text) for text in texts]
+    monkeypatch.setattr(decontamination, "_MOST_PAIRS", -1)
+    assert [index.search(text) for text in texts] == found
+    assert found[0] == {20: (0, 300)} and all(found[2:])
+
+
+def test_long_rows_of_one_character_take_little_memory():
+    index = decontamination._index([(1, "=" * 300), (2, "a passage of the benchmark, made up for the test, with some words")], 0.1)
+    text = "=" * 1_000_000 + " a passage of the benchmark, made up for the test, with some words"
+    tracemalloc.start()
+    try:
+        assert index.search(text) == {1: (0, 300), 2: (0, 65)}
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_words_that_are_items_reject_no_text(spark):
+    docs = spark.createDataFrame([(1, "some river and more"), (2, "so what is it then")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "River"), (2, "what is it")], "item_id long, text string")
+    assert [r["doc_id"] for r in decontamination.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_leaks_in_empty_and_odd_tables(spark):
     item = "a passage that is long enough to count as a leak of the benchmark"  # made up for the test
     docs = spark.createDataFrame([(1, None), (2, f"before {item} after"), (3, "clean text"), (None, item)], "doc_id long, text string")
