@@ -2,9 +2,11 @@
 
 import base64
 import random
+import time
 from itertools import combinations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -78,12 +80,8 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
         <p>One<br>two &nbsp; <b>three</b><p>Quoted line<script>x("</p>")</script><aside>See also</aside></article><footer>(c)</footer>"""
     one, two = ("<div>Shop name</div><p>Text %d</p><section id='comments'><p>Nice</p></section><div>All rights</div>" % n for n in (1, 2))
     rows = [(1, "http://a.com/x/1", marked), (2, "http://b.com/y/1", one), (3, "http://b.com/y/2", two), (4, None, None), (5, "http://c.com", "")]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert found == {1: "Head & more\nOne two three\nQuoted line", 2: "Text 1", 3: "Text 2", 4: "", 5: ""}
 
 
@@ -92,16 +90,34 @@ def test_copies_of_a_page_keep_their_text(spark):
     urls = ["http://a.com/x/1", "https://a.com/x/1", "http://a.com/x/1?utm_source=b", "http://a.com/x/1#top"]
     rows = [(i, url, page % 1) for i, url in enumerate(urls)] + [(4, "http://a.com/x/2", page % 2), (5, "http://a.com/x/2", page % 2)]
     rows += [(6, "http://b.com/", page % 3), (7, "http://b.com/", page % 3)]
-    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    try:
-        found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     alone = "Shop name\nText 3\nAll rights"  # nothing on its host differs
     assert found == {0: "Text 1", 1: "Text 1", 2: "Text 1", 3: "Text 1", 4: "Text 2", 5: "Text 2", 6: alone, 7: alone}
 
 
+def test_main_text_does_not_depend_on_partitions(spark):
+    rows = [(i, f"http://a.com/{i % 3}/{i}", f"<div>Shop name</div><p>Text {i}</p><div>All rights</div>") for i in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("other")).withColumn("host", F.lit(1))
+    for n in (1, 40):
+        found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages.repartition(n)).collect()}
+        assert found == {i: f"Text {i}" for i in range(40)}
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_parts_of_articles_are_no_frame_for_one_word_in_their_names():
+    page = """<main><h2 id="Social_structure">One</h2><h2 id="comments">Two</h2><section id="related-work">Three</section>
+        <p class="share-price">Four</p><div class="x ad-slot">Buy</div><ul class='related-posts'><li>More</ul><p class=cookie-banner>Eat</p></main>"""
+    assert main_text.read_blocks(page)[0] == ["One", "Two", "Three", "Four"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<!", "<a '", '<a "x" ', "<script ", "<p>same</p>"])
+def test_long_pages_of_odd_markup_are_read_in_linear_time(part):
+    start = time.process_time()
+    main_text.read_blocks(part * 100_000)
+    assert time.process_time() - start < 10
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(300):
