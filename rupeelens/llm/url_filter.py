@@ -3,22 +3,23 @@
 Rules name a host (with its subdomains) and the start of a path; the longest
 that fits decides, and its URLs serve as labelled examples for the rest.
 
-Every host has a tree of path templates. Segments that hold numbers or other
-varying marks become wildcards, and so do all segments of a place where nearly
-every URL has its own. Branches of one parent whose shares of blocked examples
-do not differ statistically are merged into one wildcard branch. A template is
-rejected when its smoothed share of blocked examples reaches a threshold; the
-smoothing pulls it towards its parent, the parent towards its host, and the
-host towards the average of all.
-
-The tree is two segments deep; what follows them does not split templates.
-Templates are counted with combined aggregates and joined back to the URLs.
+Every host has a tree of path templates. Segments that hold digits become
+wildcards. So do those of one URL each where most URLs have their own, and
+branches of one parent whose shares of blocked examples do not differ
+statistically from the parent's: they are merged into one wildcard branch. A
+template is rejected when its smoothed share of blocked examples reaches a
+threshold; the smoothing pulls it towards its parent, the parent towards its
+own, and the host towards the average of all.
+
+The tree is as deep as the rules' paths. Examples get their labels from these
+paths, so below that depth they no longer differ. Sums of a parent's branches are
+combined aggregates joined back to them; no task holds all URLs of a host.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WILD = "*"
@@ -60,41 +61,44 @@ def _first_fitting(rules: Sequence[Rule], host: Column, path: Column, value) ->
 
 
 def _template_segment(path: Column, place: int) -> Column:
-    """Segment ``place`` of a path, a wildcard if it holds digits or is very long; empty if there is none."""
+    """Segment ``place`` of a path, a wildcard if it holds digits; empty if there is none."""
     segment = F.coalesce(F.get(F.split(path, "/"), F.lit(place)), F.lit(""))
-    return F.when(segment.rlike("[0-9]") | (F.length(segment) > 40), _WILD).otherwise(segment)
+    return F.when(segment.rlike("[0-9]"), _WILD).otherwise(segment)
 
 
 def _share(blocked: Column, labelled: Column, towards: Column, weight: float) -> Column:
     return (blocked + weight * towards) / (labelled + weight)
 
 
-def template_verdicts(templates: DataFrame, reject_from: float, weight: float, z: float, most_own: float) -> DataFrame:
-    """(host, first, second, rejected) for counted templates (host, first, second, urls, labelled, blocked)."""
+def _grown(level: DataFrame, parent: list[str], weight: float, z: float, most_own: float) -> DataFrame:
+    """Merge the branches of each parent and replace its ``share`` by that of each branch."""
+    urls, labelled, blocked = (F.col(c) for c in ("urls", "labelled", "blocked"))
+    parents = level.groupBy(*parent).agg(
+        F.count("*").alias("_branches"), F.sum(urls).alias("_urls"), F.sum(labelled).alias("_labelled"), F.sum(blocked).alias("_blocked")
+    )
+    pooled = F.col("_blocked") / F.col("_labelled")
+    alike = F.abs(blocked / labelled - pooled) <= z * F.sqrt(pooled * (1 - pooled) / labelled)
+    own = (urls == 1) & (F.col("_branches") > most_own * F.col("_urls"))
+    marked = level.join(parents, parent).withColumn("_merged", own | F.when(labelled == 0, True).otherwise(alike))
+    merged = marked.where("_merged").groupBy(*parent).agg(F.sum(labelled).alias("_l"), F.sum(blocked).alias("_b"))
+    share = F.when(F.col("_merged"), _share(F.col("_b"), F.col("_l"), F.col("share"), weight)).otherwise(
+        _share(blocked, labelled, F.col("share"), weight)
+    )
+    return marked.join(merged, parent, "left").withColumn("share", share)
+
+
+def template_shares(templates: DataFrame, segments: list[str], weight: float, z: float, most_own: float) -> DataFrame:
+    """(host, *segments, share) for counted templates (host, *segments, urls, labelled, blocked)."""
     totals = templates.agg(F.sum("blocked").alias("b"), F.sum("labelled").alias("l")).first()
     average = F.lit((totals["b"] or 0) / totals["l"] if totals["l"] else 0.0)
     sums = [F.sum(c).alias(c) for c in ("urls", "labelled", "blocked")]
-
-    def grown(level: DataFrame, parent: list[str], segment: str, towards: Column) -> DataFrame:
-        """Merge the branches of each parent and add the smoothed share of each."""
-        of_parent = Window.partitionBy(*parent)
-        own = F.count("*").over(of_parent) > F.greatest(F.lit(20.0), most_own * F.sum("urls").over(of_parent))
-        labelled, blocked = F.sum("labelled").over(of_parent), F.sum("blocked").over(of_parent)
-        pooled = blocked / labelled
-        error = F.sqrt(pooled * (1 - pooled) / F.col("labelled"))
-        alike = (F.col("labelled") == 0) | (F.abs(F.col("blocked") / F.col("labelled") - pooled) <= z * error)
-        branch = F.when(own | alike, _WILD).otherwise(F.col(segment))
-        marked = level.withColumn("_branch", branch)
-        of_branch = Window.partitionBy(*parent, "_branch")
-        share = _share(F.sum("blocked").over(of_branch), F.sum("labelled").over(of_branch), towards, weight)
-        return marked.withColumn("_share", share).drop("_branch")
-
-    hosts = templates.groupBy("host").agg(*sums).select("host", _share(F.col("blocked"), F.col("labelled"), average, weight).alias("_host"))
-    first = templates.groupBy("host", "first").agg(*sums).join(hosts, "host")
-    first = grown(first, ["host"], "first", F.col("_host")).select("host", "first", F.col("_share").alias("_first"))
-    second = templates.join(first, ["host", "first"])
-    second = grown(second, ["host", "first"], "second", F.col("_first"))
-    return second.select("host", "first", "second", (F.col("_share") >= reject_from).alias("rejected"))
+    parent = ["host"]
+    shares = templates.groupBy("host").agg(*sums).select("host", _share(F.col("blocked"), F.col("labelled"), average, weight).alias("share"))
+    for segment in segments:
+        level = templates.groupBy(*parent, segment).agg(*sums).join(shares, parent)
+        shares = _grown(level, parent, weight, z, most_own).select(*parent, segment, "share")
+        parent = [*parent, segment]
+    return shares
 
 
 def judge_urls(
@@ -109,28 +113,28 @@ def judge_urls(
     """``pages`` with host, path, rule (its name or null) and verdict (``allow`` or ``block``).
 
     ``weight`` is how many examples the smoothing counts as; branches within
-    ``z`` standard errors of their parent are merged; where more than 20 and a
-    share of ``most_own`` of the URLs have a segment of their own, it becomes a
-    wildcard. Columns of the result's names are replaced. URLs without a host
+    ``z`` standard errors of their parent are merged; where there are more
+    segments than a share of ``most_own`` of the URLs, those of a single URL become
+    wildcards. Columns of the result's names are replaced. URLs without a host
     share one tree; with no blocked examples at all every template is allowed.
+    Repeated rows stay and count as often as they occur.
     """
+    depth = max((sum(map(bool, rule.path.split("/"))) for rule in rules), default=0)
+    segments = [f"_segment{i}" for i in range(1, depth + 1)]
     host, path = F.col("host"), F.col("path")
-    judged = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))}).withColumns(
+    results = ["host", "path", "rule", "verdict"]
+    row = F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("_row")  # its names can't clash with those used here
+    judged = pages.select(row, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).withColumns(
         {
             "rule": _first_fitting(rules, host, path, lambda r: r.name),
             "_ruled": _first_fitting(rules, host, path, lambda r: r.verdict),
-            "_first": _template_segment(path, 1),
-            "_second": _template_segment(path, 2),
         }
+        | {segment: _template_segment(path, i) for i, segment in enumerate(segments, 1)}
     )
-    templates = judged.groupBy("host", F.col("_first").alias("first"), F.col("_second").alias("second")).agg(
+    templates = judged.groupBy("host", *segments).agg(
         F.count("*").alias("urls"), F.count("_ruled").alias("labelled"), F.count_if(F.col("_ruled") == "block").alias("blocked")
     )
-    verdicts = template_verdicts(templates, reject_from, weight, z, most_own).select(
-        F.col("host").alias("_host"), F.col("first").alias("_f"), F.col("second").alias("_s"), "rejected"
-    )
-    same = (F.col("host") == F.col("_host")) & (F.col("_first") == F.col("_f")) & (F.col("_second") == F.col("_s"))
-    verdict = F.coalesce("_ruled", F.when(F.col("rejected"), "block").otherwise("allow"))
-    return judged.join(verdicts, same, "left").withColumn("verdict", verdict).drop(
-        "_ruled", "_first", "_second", "_host", "_f", "_s", "rejected"
-    )
+    shares = template_shares(templates, segments, weight, z, most_own).withColumnRenamed("share", "_share")
+    verdict = F.coalesce("_ruled", F.when(F.col("_share") >= reject_from, "block").otherwise("allow"))
+    judged = judged.join(shares, ["host", *segments], "left").withColumn("verdict", verdict)
+    return judged.select(*(F.col("_row")[c].alias(c) for c in pages.columns if c not in results), *results)

@@ -143,6 +143,72 @@ def test_url_rules_and_templates(spark):
     assert len(found) == len(rows)
 
 
+def _plain_verdicts(urls: list[str], rules: list[url_filter.Rule]) -> dict[str, str]:
+    """The template tree in plain Python, for URLs of the form http://host/path."""
+    depth = max(len([s for s in r.path.split("/") if s]) for r in rules)
+    ruled, keys = {}, {}
+    for url in urls:
+        host, _, path = url.removeprefix("http://").partition("/")
+        fitting = [r for r in rules if (host == r.host or host.endswith("." + r.host)) and ("/" + path).startswith(r.path)]
+        ruled[url] = max(fitting, key=lambda r: len(r.name)).verdict if fitting else None
+        parts = ["*" if any(c.isdigit() for c in s) else s for s in path.split("/")]
+        keys[url] = (host, *(parts + [""] * depth)[:depth])
+
+    def counts(members):
+        return len(members), sum(ruled[u] is not None for u in members), sum(ruled[u] == "block" for u in members)
+
+    def grow(members, level, towards):
+        if level > depth:
+            return dict.fromkeys(members, towards)
+        branches = {}
+        for u in members:
+            branches.setdefault(keys[u][level], []).append(u)
+        n, labelled, blocked = counts(members)
+        pooled = blocked / labelled if labelled else 0
+        merged = []
+        for segment, own in branches.items():
+            m, l, b = counts(own)
+            if (m == 1 and len(branches) > 0.5 * n) or not l or abs(b / l - pooled) <= 2.58 * (pooled * (1 - pooled) / l) ** 0.5:
+                merged.append(segment)
+        _, ml, mb = counts([u for s in merged for u in branches[s]])
+        shares = {}
+        for segment, own in branches.items():
+            _, l, b = (0, ml, mb) if segment in merged else counts(own)
+            shares |= grow(own, level + 1, (b + 5 * towards) / (l + 5))
+        return shares
+
+    _, labelled, blocked = counts(urls)
+    average, verdicts = blocked / labelled, {}
+    for host in {keys[u][0] for u in urls}:
+        members = [u for u in urls if keys[u][0] == host]
+        _, l, b = counts(members)
+        shares = grow(members, 1, (b + 5 * average) / (l + 5))
+        verdicts |= {u: ruled[u] or ("block" if shares[u] >= 0.5 else "allow") for u in members}
+    return verdicts
+
+
+def test_url_templates_equal_a_plain_version(spark):
+    rng = random.Random(12)
+    rules = [url_filter.Rule("block", "a.com", "/a/b/bad/"), url_filter.Rule("allow", "a.com", "/a/b/c"), url_filter.Rule("block", "com", "/x"), url_filter.Rule("allow", "b.com", "/y/")]
+    rules += [url_filter.Rule("block", "c.net", "/a/x/1")]
+    pick = lambda *of: rng.choice(of)
+    urls = {f"http://{pick('a.com', 'b.com', 'w.b.com', 'c.net')}/{pick('a', 'x', 'y', 'p7')}/{pick('b', 'x', 'y')}/{pick('bad', 'good', 'c')}/{rng.randrange(60)}" for _ in range(900)}
+    urls |= {f"http://c.net/a/x/{n}" for n in range(200)} | {f"http://a.com/{'s' * (n + 1)}" for n in range(60)} | {"http://d.org", "http://d.org/" + "long/" * 5000}
+    found = url_filter.judge_urls(spark.createDataFrame([(u, "x") for u in urls], "url string, _share string"), rules)
+    assert found.columns == ["url", "_share", "host", "path", "rule", "verdict"]
+    found = {r["url"]: r["verdict"] for r in found.collect()}
+    assert found == _plain_verdicts(sorted(urls), rules)
+    assert found["http://c.net/a/x/2"] == "block"  # most of its kind are
+
+
+def test_rules_below_two_segments_leave_the_next_folder_alone(spark):
+    urls = [f"http://a.com/a/b/{part}/{word}" for part in ("bad", "good") for word in ("".join(w) for w in combinations("abcdefgh", 3))]
+    rules = [url_filter.Rule("block", "a.com", "/a/b/bad/"), url_filter.Rule("allow", "a.com", "/a/b/good/a")]
+    found = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert all((r["verdict"] == "block") == ("/bad/" in r["url"]) for r in found)
+    assert url_filter.judge_urls(spark.createDataFrame([], "url string"), rules).count() == 0
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     # A made-up conversation of three people.
     turns = [(1, 0, "system", "Be kind"), (1, 1, "Ann", "Hi"), (1, 2, "Bo", None), (1, 3, None, "?"), (2, 0, "system", "x"), (None, 0, "Ann", "y")]
