@@ -85,8 +85,12 @@ def clean_orders(orders_raw: DataFrame) -> DataFrame:
 
 def clean_items(items_raw: DataFrame) -> DataFrame:
     """Order lines: one row per order_item_id, quantity made positive, missing discount 0."""
-    one = dedup_by_key(items_raw, ["order_item_id"])
-    return one.select(
+    return repair_items(dedup_by_key(items_raw, ["order_item_id"]))
+
+
+def repair_items(items_raw: DataFrame) -> DataFrame:
+    """The repairs of :func:`clean_items` on every row, repeated ones included."""
+    return items_raw.select(
         "order_item_id",
         "order_id",
         "product_id",

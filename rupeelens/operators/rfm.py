@@ -230,6 +230,22 @@ def rfm_cuts_approx(metrics: DataFrame, accuracy: int = 10000) -> DataFrame:
     ).orderBy("metric", "quartile")
 
 
+def segment_migration(delivered: DataFrame, earlier: date, later: date) -> DataFrame:
+    """(customer_id, from_segment, to_segment): every buyer's segment at two dates.
+
+    At each date only lines up to it count, and their buyers are scored among
+    themselves. Those who had not bought by the earlier date come from
+    ``No Purchases Yet``.
+    """
+
+    def segments(at: date, name: str) -> DataFrame:
+        scored = rfm_quantile(rfm_metrics(delivered.where(F.col("order_date") <= F.lit(at)), at))
+        return scored.select("customer_id", F.col("rfm_segment").alias(name))
+
+    moved = segments(later, "to_segment").join(segments(earlier, "from_segment"), "customer_id", "left")
+    return moved.select("customer_id", F.coalesce("from_segment", F.lit(NO_PURCHASES)).alias("from_segment"), "to_segment")
+
+
 # --- reference SQL (DuckDB, over the raw tables) --------------------------
 
 _METRICS_CTE = """,
@@ -297,3 +313,14 @@ per_period AS (
 SELECT period_start, customer_id, CAST(date_diff('day', last_order, last_day(period_start)) AS INTEGER) AS recency_days,
        CAST(frequency AS BIGINT) AS frequency, {_m('monetary')} AS monetary
 FROM per_period"""
+
+
+def _segments_sql(at: str) -> str:
+    scored = _QUANTILE_CTE.replace("2026-06-30", at)
+    return f"""(WITH delivered AS (SELECT * FROM fact_lines WHERE order_status = 'Delivered' AND order_date <= DATE '{at}'){scored}
+ SELECT customer_id, rfm_segment FROM rfm_quantile)"""
+
+
+SEGMENT_MIGRATION_SQL = STAR_SQL + f"""
+SELECT l.customer_id, coalesce(e.rfm_segment, 'No Purchases Yet') AS from_segment, l.rfm_segment AS to_segment
+FROM {_segments_sql('2026-06-30')} l LEFT JOIN {_segments_sql('2026-03-31')} e ON l.customer_id = e.customer_id"""

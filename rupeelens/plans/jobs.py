@@ -156,7 +156,7 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
     """
     lines = star.enriched
     delivered = star.enriched_delivered
-    scored = rfm.rfm_quantile(rfm.rfm_metrics(star.delivered, star.as_of))
+    scored = rfm.rfm_quantile(rfm.rfm_metrics(delivered, star.as_of))  # the buyers that the KPIs count
 
     def nested(df: DataFrame, sort_key, fields: list[str], key: str = "channel") -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(sort_key.alias("_k"), *[F.col(c) for c in fields])))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.operators import approx, baskets, breakdowns, cohort, model, periods, quality, ranking, reports, rfm, sales, slicing
+from rupeelens.operators import approx, baskets, breakdowns, cohort, model, periods, quality, ranking, reconciliation, reports, rfm, sales, slicing, switching
 from rupeelens.plans import jobs, pages
 from rupeelens.plans.star import Star
 from rupeelens.schemas import FACT_COLUMNS
@@ -394,6 +394,24 @@ def sliced_report_pages(
     return pages.report_pages(_star(spark, source_dir, star), root, date_from, date_to, regions, channels)
 
 
+def channel_switching(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """On which channel buyers place their next order."""
+    return switching.channel_switching(_star(spark, source_dir, star).delivered)
+
+
+def segment_migration(
+    spark: SparkSession, source_dir: str | None, earlier: date = date(2026, 3, 31), later: date = AS_OF, star: Star | None = None
+) -> DataFrame:
+    """Every buyer's RFM segment a quarter ago and now."""
+    return rfm.segment_migration(_star(spark, source_dir, star).delivered, earlier, later)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of every raw order line and its value on the way to the dashboard's revenue."""
+    raw = _star(spark, source_dir).raw
+    return reconciliation.revenue_reconciliation(raw.items, raw.orders, raw.products, raw.customers)
+
+
 #: Delivered orders and revenue by year, channel, category and region: what star_sql runs unless told otherwise.
 SALES_BY_DIMENSIONS = """
 SELECT d.year, c.channel_name, p.category, k.region,

@@ -33,7 +33,7 @@ from rupeelens.config import AS_OF, DELIVERED
 from rupeelens.functions.dates import parse_iso_date, year_month
 from rupeelens.operators import model, reports, sales
 from rupeelens.operators.cleaning import dedup_by_key, repair_quantity, standardize_channel
-from rupeelens.schemas import FACT_LINE_COLUMNS, MONEY, ORDER_ITEMS_RAW, ORDERS_RAW, PERCENT
+from rupeelens.schemas import FACT_LINE_COLUMNS, FACT_LINES, MONEY, ORDER_ITEMS_RAW, ORDERS_RAW, PERCENT
 
 TREND_SCHEMA = "orders bigint, revenue decimal(18,2), profit decimal(18,2), profit_margin_pct double, year_month string"
 TICKER_SIZE = 60
@@ -200,16 +200,25 @@ def run_order_streams(
     return out
 
 
+def _written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that the stream keeps, empty as long as no batch had rows for it."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def fact_table(spark: SparkSession, out: OrderStreamOutputs) -> DataFrame:
-    """The fact lines written so far."""
-    return spark.read.parquet(out.fact).select(*FACT_LINE_COLUMNS)
+    """The fact lines written so far; none before the first line has met its header."""
+    return _written(spark, out.fact, FACT_LINES).select(*FACT_LINE_COLUMNS)
 
 
 def trend_table(spark: SparkSession, out: OrderStreamOutputs) -> DataFrame:
     """The monthly delivered trend kept by the stream."""
     return (
-        spark.read.schema(TREND_SCHEMA)
-        .parquet(out.trend)
+        _written(spark, out.trend, TREND_SCHEMA)
         .select("year_month", "orders", "revenue", "profit", "profit_margin_pct")
         .orderBy("year_month")
     )

@@ -44,6 +44,7 @@ def test_dashboard_document_has_every_part(spark, small_dir):
     assert len(grid["matrix"]) == len(grid["cohorts"]) == len(grid["cohort_sizes"]) <= 10
     assert len(doc["recent_orders"]) == 60
     assert all(row[0] == 100.0 for row in grid["matrix"])
+    assert sum(s["customers"] for s in doc["rfm_segments"]) == doc["channels"]["All"]["kpis"]["customers"]
 
 
 def test_full_refresh_resumes_only_the_stopped_run(spark, small_dir, monkeypatch):

@@ -42,3 +42,14 @@ def test_restart_loses_nothing_and_doubles_nothing(spark, small_dir):
     assert _sorted(trend_table(spark, outputs)) == _sorted(sales.monthly_trend(star.delivered))
     assert _sorted(ticker_table(spark, outputs)) == _sorted(reports.recent_orders(star.enriched_delivered))
     assert model.delivered(fact_table(spark, outputs)).count() == star.delivered.count()
+
+
+def test_no_line_has_met_its_header(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="streams-")
+    read_raw_table(spark, small_dir, "order_items_raw").limit(20).write.parquet(f"{base}/items")
+    orders = read_raw_table(spark, small_dir, "orders_raw").limit(5).withColumn("order_id", F.concat(F.lit("other"), "order_id"))
+    orders.write.parquet(f"{base}/orders")
+    lookups = (read_raw_table(spark, small_dir, name) for name in ("products_raw", "customers_raw"))
+    outputs = run_order_streams(spark, f"{base}/items", f"{base}/orders", *lookups, f"{base}/out", state_partitions=2)
+    for table in (fact_table, trend_table, ticker_table):
+        assert table(spark, outputs).collect() == []
