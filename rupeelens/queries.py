@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.operators import approx, baskets, breakdowns, cohort, model, periods, quality, ranking, reconciliation, reports, rfm, sales, slicing, switching
+from rupeelens.operators import approx, baskets, breakdowns, cohort, forecast, model, periods, quality, ranking, reconciliation, reports, rfm, sales, slicing, switching
 from rupeelens.plans import jobs, pages
 from rupeelens.plans.star import Star
 from rupeelens.schemas import FACT_COLUMNS
@@ -412,6 +412,12 @@ def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconciliation.revenue_reconciliation(raw.items, raw.orders, raw.products, raw.customers)
 
 
+def demand_forecast(spark: SparkSession, source_dir: str | None, last_month: date = AS_OF.replace(day=1), star: Star | None = None) -> DataFrame:
+    """Expected units of every product in each of the three months after ``last_month``."""
+    built = _star(spark, source_dir, star)
+    return forecast.demand_forecast(built.delivered, built.dim_products, last_month)
+
+
 #: Delivered orders and revenue by year, channel, category and region: what star_sql runs unless told otherwise.
 SALES_BY_DIMENSIONS = """
 SELECT d.year, c.channel_name, p.category, k.region,
