@@ -208,7 +208,7 @@ def _may_be_similar(a: str, b: str, sizes: Column, percent: int) -> Column:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
+    """The rows of ``pairs`` (a, b, ...) whose full sets are similar enough."""
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -221,7 +221,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("_b"))
-    return pairs.join(left, "a").join(right, "b").where(once(similar)("_a", "_b")).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(once(similar)("_a", "_b")).select(pairs.columns)
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, rows: int = 6) -> DataFrame:
@@ -254,8 +254,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ro
     centre = met.join(weight, "doc").groupBy("bucket").agg(F.max(F.struct("weight", -F.col("doc"))).alias("best"))
     centre = centre.select("bucket", (-F.col("best.col2")).alias("a"))
     stars = met.select("bucket", F.col("doc").alias("b")).join(centre, "bucket").where(F.col("a") != F.col("b")).select("a", "b").distinct()
-    links = _links(stars, sets, percent).checkpoint()
-    groups = connected(links)
+    groups = connected(_links(stars, sets, percent).checkpoint())
 
     # Buckets in which several groups, or documents without one, still meet.
     member = met.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -268,16 +267,18 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, ro
         one.join(other, "bucket")
         .where((F.col("component_a") < F.col("component_b")) & (100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)))
         .where(_may_be_similar("bits_a", "bits_b", F.col("n_a") + F.col("n_b"), percent))
-        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"), "component_a", "component_b")
         .distinct()
     )
-    groups = connected(links.unionByName(_links(across, sets, percent)).checkpoint())
-
-    names = classes.join(groups.select(F.col("node").alias("doc"), "component"), "doc").select("set_a", "set_b", F.col("component").alias("_linked"))
-    copies = classes.select("set_a", "set_b", F.col("doc").alias("_first"))
-    found = prints.drop("bands").join(copies, ["set_a", "set_b"], "left").join(names, ["set_a", "set_b"], "left")
+    # Links across groups join whole groups, so only the groups' names are connected again.
+    bridges = _links(across, sets, percent).select(F.col("component_a").alias("a"), F.col("component_b").alias("b")).distinct().checkpoint()
+    named = classes.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    if not bridges.isEmpty():
+        merged = connected(bridges).select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+        named = named.join(merged, "component", "left").withColumn("component", F.coalesce("_merged", "component"))
+    found = prints.drop("bands").join(named.select("set_a", "set_b", "component"), ["set_a", "set_b"], "left")
     in_class = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
-    component = F.when(in_class, F.coalesce("_linked", "_first")).otherwise(F.col("doc_id"))
+    component = F.when(in_class, F.col("component")).otherwise(F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
     )
