@@ -5,6 +5,7 @@ calendar, channels). Every builder takes raw DataFrames and returns a
 DataFrame with the fixed star schema; nothing is collected to the driver.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -187,6 +188,17 @@ def sales_enriched(fact: DataFrame, products: DataFrame, customers: DataFrame) -
     return with_product.join(cust, "customer_id").select(*cols)
 
 
+def sums_by_customer(fact: DataFrame, products: DataFrame, customers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fact`` summed per customer and ``keys`` (columns of the fact or the catalogue), for known customers.
+
+    The amounts keep the names of the fact's columns, so that a report can
+    add them up as it would add up lines.
+    """
+    with_product = fact.join(products.select("product_id", "product_name", "category"), "product_id")
+    sums = with_product.groupBy("customer_id", *keys).agg(*(F.sum(c).alias(c) for c in ("quantity", "sales_amount", "profit_amount")))
+    return sums.join(customers.select("customer_id", "region"), "customer_id")
+
+
 def orphan_lines(items_raw: DataFrame, orders_raw: DataFrame, products_raw: DataFrame) -> DataFrame:
     """Raw order lines whose order or product does not exist, with the reason.
 

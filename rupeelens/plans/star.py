@@ -103,6 +103,14 @@ class Star:
     def enriched_delivered(self) -> DataFrame:
         return model.delivered(self.enriched, DELIVERED)
 
+    def delivered_by(self, *keys: str) -> DataFrame:
+        """Delivered quantity, sales and profit of every known customer per ``keys``, with the customer's region.
+
+        Reports that only add these up need no single lines: the lines are
+        summed before they are joined with the customers, so only the sums move.
+        """
+        return model.sums_by_customer(self.delivered, self.dim_products, self.dim_customers, keys)
+
     @cached_property
     def orphan_lines(self) -> DataFrame:
         return model.orphan_lines(self.raw.items, self.raw.orders, self.raw.products)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF
-from rupeelens.operators import approx, baskets, breakdowns, cohort, forecast, model, periods, quality, ranking, reconciliation, reports, rfm, sales, slicing, switching
+from rupeelens.operators import approx, baskets, breakdowns, cohort, cube, forecast, model, periods, quality, ranking, reconciliation, reports, rfm, sales, slicing, switching
 from rupeelens.plans import jobs, pages
 from rupeelens.plans.star import Star
 from rupeelens.schemas import FACT_COLUMNS
@@ -233,7 +233,7 @@ def cohort_activity(spark: SparkSession, source_dir: str | None, star: Star | No
 
 def cohort_retention(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Ten-by-ten retention grid with cohort sizes (known customers)."""
-    return cohort.cohort_retention(_star(spark, source_dir, star).enriched_delivered, 10, 10)
+    return cohort.cohort_retention(_star(spark, source_dir, star).delivered_by("order_date"), 10, 10)
 
 
 def cohort_matrix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
@@ -272,22 +272,22 @@ def monthly_trend_by_channel(spark: SparkSession, source_dir: str | None, star:
 
 def category_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Delivered revenue, profit and margin per category per channel slice."""
-    return reports.category_by_channel(_star(spark, source_dir, star).enriched_delivered)
+    return reports.category_by_channel(_star(spark, source_dir, star).delivered_by("channel", "category"))
 
 
 def top_products_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """The eight best (name, category) groups per channel slice."""
-    return reports.top_products_by_channel(_star(spark, source_dir, star).enriched_delivered, 8)
+    return reports.top_products_by_channel(_star(spark, source_dir, star).delivered_by("channel", "product_name", "category"), 8)
 
 
 def region_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Delivered revenue per customer region per channel slice."""
-    return reports.region_by_channel(_star(spark, source_dir, star).enriched_delivered)
+    return reports.region_by_channel(_star(spark, source_dir, star).delivered_by("channel"))
 
 
 def channel_mix(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Each channel's share of delivered revenue."""
-    return reports.channel_mix(_star(spark, source_dir, star).enriched_delivered)
+    return reports.channel_mix(_star(spark, source_dir, star).delivered_by("channel"))
 
 
 def monthly_revenue_filled(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
@@ -380,6 +380,12 @@ def bought_together(spark: SparkSession, source_dir: str | None, star: Star | No
     return baskets.bought_together(_star(spark, source_dir, star).delivered)
 
 
+def sales_cube(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
+    """Delivered sales for every mix of month, channel, category and region, written to the warehouse."""
+    star = _star(spark, source_dir, star)
+    return _written(cube.sales_cube(star.delivered, star.dim_products, star.dim_customers), "sales_cube")
+
+
 def sliced_report_pages(
     spark: SparkSession,
     source_dir: str | None,
