@@ -29,18 +29,21 @@ def _is_returned() -> Column:
     return F.col("order_status") == F.lit(RETURNED)
 
 
-def order_rollup(lines: DataFrame) -> DataFrame:
+def order_rollup(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """One row per order: its customer, channel, status, month, revenue, profit and lines.
 
     An order's customer, channel, date and status come from its header, so
     they are constant within the order. Reducing to orders first turns every
-    later "distinct orders" into a plain count.
+    later "distinct orders" into a plain count. With ``customers`` (one row
+    each) only their orders count; whole orders are matched with them, not lines.
     """
-    return lines.groupBy("order_id", "customer_id", "channel", "order_status", "order_date").agg(
+    orders = lines.groupBy("order_id", "customer_id", "channel", "order_status", "order_date").agg(
         F.sum("sales_amount").alias("revenue"),
         F.sum("profit_amount").alias("profit"),
         F.count(F.lit(1)).alias("lines"),
     )
+    # Not a semi join: Spark would push that below the aggregation, onto the lines.
+    return orders if customers is None else orders.join(customers.select("customer_id"), "customer_id")
 
 
 def _kpi_columns(
@@ -69,14 +72,14 @@ def _per_customer(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def kpi_summary(lines: DataFrame) -> DataFrame:
+def kpi_summary(lines: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """The eight headline KPIs over ``lines``; exactly one row, zeros when empty.
 
     Revenue, profit, orders, buyers, order value and repeat rate use
     delivered lines; the return rate uses all lines. A zero denominator gives
-    a zero ratio.
+    a zero ratio. With ``customers`` only their orders count.
     """
-    per_customer = _per_customer(order_rollup(lines), ["customer_id"])
+    per_customer = _per_customer(order_rollup(lines, customers), ["customer_id"])
     agg = per_customer.agg(
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
@@ -113,9 +116,12 @@ def _sliced(grouped: DataFrame, channels: Sequence[str]) -> DataFrame:
     return labelled.where(is_all | F.col("channel").isin(list(channels))).drop("_g")
 
 
-def kpis_by_channel(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
-    """The eight KPIs for ``All`` and each canonical channel; empty slices show zeros."""
-    orders = order_rollup(lines)
+def kpis_by_channel(lines: DataFrame, channels: Sequence[str] = CHANNELS, customers: DataFrame | None = None) -> DataFrame:
+    """The eight KPIs for ``All`` and each canonical channel; empty slices show zeros.
+
+    With ``customers`` only their orders count.
+    """
+    orders = order_rollup(lines, customers)
     d = _is_delivered()
     per_customer = orders.groupingSets(
         [["channel", "customer_id"], ["customer_id"]], "channel", "customer_id"
@@ -166,13 +172,16 @@ def _per_channel_and_all(
     return named.unionByName(all_rows)
 
 
-def monthly_trend_by_channel(delivered: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
+def monthly_trend_by_channel(
+    delivered: DataFrame, channels: Sequence[str] = CHANNELS, customers: DataFrame | None = None
+) -> DataFrame:
     """Monthly revenue, profit and orders per channel slice and for ``All``.
 
     Lines are first reduced to orders; an order has one channel and one
-    month, so order counts add up across channels like the sums do.
+    month, so order counts add up across channels like the sums do. With
+    ``customers`` only their orders count.
     """
-    orders = order_rollup(delivered).withColumn("month", year_month(F.col("order_date")))
+    orders = order_rollup(delivered, customers).withColumn("month", year_month(F.col("order_date")))
     grouped = _per_channel_and_all(
         orders,
         ["month"],

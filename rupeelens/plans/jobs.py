@@ -154,9 +154,9 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
     at most 40 buyers per segment, a 10 x 10 grid), so nesting them costs a
     few kilobytes whatever the size of the data.
     """
-    lines = star.enriched
-    delivered = star.enriched_delivered
-    scored = rfm.rfm_quantile(rfm.rfm_metrics(delivered, star.as_of))  # the buyers that the KPIs count
+    known = star.dim_customers.select("customer_id")
+    buyers = rfm.rfm_metrics(star.delivered, star.as_of).join(known, "customer_id")
+    scored = rfm.rfm_quantile(buyers)  # the buyers that the KPIs count
 
     def nested(df: DataFrame, sort_key, fields: list[str], key: str = "channel") -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(sort_key.alias("_k"), *[F.col(c) for c in fields])))
@@ -164,16 +164,16 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
             F.transform(ordered, lambda x: F.struct(*[x[c].alias(c) for c in fields])).alias("items")
         )
 
-    kpi_rows = reports.kpis_by_channel(lines)
+    kpi_rows = reports.kpis_by_channel(star.lines, customers=known)
     kpis = kpi_rows.select("channel", F.struct(*[c for c in kpi_rows.columns if c != "channel"]).alias("kpis"))
-    trend = nested(reports.monthly_trend_by_channel(delivered), F.col("month"), ["month", "revenue", "profit", "orders"])
+    trend = nested(reports.monthly_trend_by_channel(star.delivered, customers=known), F.col("month"), ["month", "revenue", "profit", "orders"])
     cats = nested(
-        reports.category_by_channel(delivered), -F.col("revenue"), ["category", "revenue", "profit", "margin_pct"]
+        reports.category_by_channel(star.delivered_by("channel", "category")), -F.col("revenue"), ["category", "revenue", "profit", "margin_pct"]
     )
     tops = nested(
-        reports.top_products_by_channel(delivered, 8), F.col("rank"), ["product_name", "category", "revenue", "units"]
+        reports.top_products_by_channel(star.delivered_by("channel", "product_name", "category"), 8), F.col("rank"), ["product_name", "category", "revenue", "units"]
     )
-    regions = nested(reports.region_by_channel(delivered), -F.col("revenue"), ["region", "revenue"])
+    regions = nested(reports.region_by_channel(star.delivered_by("channel")), -F.col("revenue"), ["region", "revenue"])
     per_slice = (
         kpis.join(trend.withColumnRenamed("items", "monthly_trend"), "channel", "left")
         .join(cats.withColumnRenamed("items", "category_performance"), "channel", "left")
@@ -201,7 +201,7 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
         ordered = F.sort_array(F.collect_list(F.struct(sort_key.alias("_k"), *[F.col(c) for c in fields])))
         return df.agg(F.transform(ordered, lambda x: F.struct(*[x[c].alias(c) for c in fields])).alias("v"))
 
-    mix = listed(reports.channel_mix(delivered), -F.col("revenue"), ["channel", "revenue", "share_pct"])
+    mix = listed(reports.channel_mix(star.delivered_by("channel")), -F.col("revenue"), ["channel", "revenue", "share_pct"])
     segments = listed(rfm.rfm_segment_summary(scored), F.col("rfm_segment"), ["rfm_segment", "customers", "avg_monetary"])
     scatter = listed(
         rfm.rfm_stratified_sample(scored, 40, 42),
@@ -209,11 +209,11 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
         ["recency_days", "frequency", "monetary", "rfm_segment"],
     )
     ticker = listed(
-        reports.recent_orders(delivered, 60),
+        reports.recent_orders(star.enriched_delivered, 60),
         F.col("position"),
         ["order_id", "order_date", "city", "category", "amount", "channel"],
     )
-    grid = cohort.cohort_retention(delivered, 10, 10)
+    grid = cohort.cohort_retention(star.delivered_by("order_date"), 10, 10)
     rows = grid.groupBy("cohort_month").agg(
         F.first("cohort_size").alias("size"),
         F.transform(

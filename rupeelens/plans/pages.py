@@ -15,9 +15,9 @@ from rupeelens.sources.warehouse import read_table, write_table
 
 #: Report -> how to compute it from a star, and the columns that name its rows.
 PAGES: dict[str, tuple[Callable[[Star], DataFrame], tuple[str, ...]]] = {
-    "kpi_summary": (lambda s: reports.kpi_summary(s.enriched), ()),
+    "kpi_summary": (lambda s: reports.kpi_summary(s.lines, s.dim_customers), ()),
     "monthly_trend": (lambda s: sales.monthly_trend(s.delivered), ("year_month",)),
-    "channel_mix": (lambda s: reports.channel_mix(s.enriched_delivered), ("channel",)),
+    "channel_mix": (lambda s: reports.channel_mix(s.delivered_by("channel")), ("channel",)),
     "regional_sales": (lambda s: sales.regional_sales(s.delivered, s.dim_customers), ("region",)),
     "top_product_names": (lambda s: reports.top_product_names(s.delivered, s.dim_products), ("product_name",)),
     "category_profitability": (lambda s: sales.category_profitability(s.delivered, s.dim_products), ("category",)),

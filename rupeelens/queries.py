@@ -257,17 +257,20 @@ def demographic_breakdown(spark: SparkSession, source_dir: str | None, star: Sta
 
 def kpi_summary(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """The eight headline KPIs over the dashboard lines."""
-    return reports.kpi_summary(_star(spark, source_dir, star).enriched)
+    star = _star(spark, source_dir, star)
+    return reports.kpi_summary(star.lines, star.dim_customers)
 
 
 def kpis_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """The eight KPIs for All and each channel, buyers recounted per slice."""
-    return reports.kpis_by_channel(_star(spark, source_dir, star).enriched)
+    star = _star(spark, source_dir, star)
+    return reports.kpis_by_channel(star.lines, customers=star.dim_customers)
 
 
 def monthly_trend_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Monthly delivered revenue, profit and orders per channel slice."""
-    return reports.monthly_trend_by_channel(_star(spark, source_dir, star).enriched_delivered)
+    star = _star(spark, source_dir, star)
+    return reports.monthly_trend_by_channel(star.delivered, customers=star.dim_customers)
 
 
 def category_by_channel(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:

@@ -25,3 +25,28 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = _plan(q.date_coverage(spark, small_dir))
     assert "unit_price_at_sale" in plan
     assert "signup_date" not in plan
+
+
+@pytest.mark.parametrize("fn", [
+    q.kpi_summary, q.kpis_by_channel, q.monthly_trend_by_channel, q.category_by_channel, q.top_products_by_channel,
+    q.region_by_channel, q.channel_mix, q.cohort_retention, q.sales_cube,
+], ids=lambda f: f.__name__)
+def test_lines_are_summed_before_they_meet_the_customers(spark, small_dir, fn, monkeypatch):
+    """What is dealt out by customer are customers and sums, never single order lines."""
+    monkeypatch.setattr(q, "_written", lambda df, name: df)
+    plan = fn(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    joins = [node for node in _nodes(plan) if node.nodeName() == "Join" and "customer_id" in node.condition().toString()]
+    assert joins
+    for join in joins:
+        # The first aggregate or join below the customer join must be an aggregate.
+        node = join.left()
+        while node.nodeName() in ("Project", "Filter"):
+            node = node.child()
+        assert node.nodeName() == "Aggregate"
+
+
+def _nodes(plan):
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
