@@ -34,6 +34,10 @@ def test_query_runs_on_empty_input(spark, empty_dir, fn):
         assert len(rows) == 5
     elif name in ("quality_report",):
         assert len(rows) == 10 and all(r.rows_affected == 0 for r in rows)
+    elif name == "revenue_reconciliation":
+        assert len(rows) == 8 and all(r.lines == r.amount == 0 for r in rows)
+    elif name == "sliced_report_pages":
+        assert {r.report for r in rows} == {"kpi_summary"} and all(r.value == 0 for r in rows)
     elif name in ("model_manifest",):
         assert {r.table_name: r.row_count for r in rows}["dim_channel"] == 4
     elif name in ("constraint_check", "approx_rfm_cuts"):
