@@ -2,7 +2,7 @@
 
 from rupeelens.streaming.orders import (
     OrderStreamOutputs,
-    fact_line_stream,
+    arriving_rows,
     fact_table,
     run_order_streams,
     ticker_table,
@@ -11,7 +11,7 @@ from rupeelens.streaming.orders import (
 
 __all__ = [
     "OrderStreamOutputs",
-    "fact_line_stream",
+    "arriving_rows",
     "fact_table",
     "run_order_streams",
     "ticker_table",

@@ -1,20 +1,21 @@
 """Structured Streaming: keep the sales fact, monthly trend and order ticker current.
 
-Order lines and order headers arrive as two file streams, in any order and
+Order lines and order headers arrive as files of one stream, in any order and
 batching; a line may arrive long before or after its header, and the same
 row may arrive twice. The catalogue and the customer table are fixed
 lookups.
 
-* Dedup is stateful (``dropDuplicates`` on the id), and the line-to-header
-  join is a stream-stream inner join. Where a repeated id carries a
-  different row, the stream keeps the first row to arrive (it cannot take
-  back a row already emitted), while the batch build keeps the least row;
-  exact repeats, the usual case, give identical results. Neither has a watermark: a header may
-  arrive at any time, so both sides are kept in the state store, which a
-  production deployment backs with RocksDB.
-* Each micro-batch is written by ``foreachBatch`` into its own folder
-  ``batch=<id>``, replaced on a retry, so a restart from the checkpoint
+* A header may arrive at any time, so every header and every line without one
+  has to be remembered for good. They are kept as tables beside the fact, and
+  each micro-batch is joined with them as a whole. Writing every row into a
+  state store instead, one by one, took most of the stream's time.
+* Where a repeated id carries a different row, the row of the earlier batch
+  stays (it is already in the fact), and the least row within a batch.
+* Each micro-batch reads what the batches before it wrote and writes its own
+  folders ``batch=<id>``, replaced on a retry, so a restart from the checkpoint
   loses no line and doubles none.
+* Every batch reads the stored ids once. Larger batches (``files_per_batch``)
+  keep that cost low as the history grows.
 * The monthly trend recomputes only the months a batch touched, from the
   fact written so far, and replaces those months (dynamic partition
   overwrite): back-filled orders update their own month.
@@ -28,47 +29,35 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rupeelens.config import AS_OF, DELIVERED
-from rupeelens.functions.dates import parse_iso_date, year_month
+from rupeelens.functions.dates import year_month
 from rupeelens.operators import model, reports, sales
-from rupeelens.operators.cleaning import dedup_by_key, repair_quantity, standardize_channel
-from rupeelens.schemas import FACT_LINE_COLUMNS, FACT_LINES, MONEY, ORDER_ITEMS_RAW, ORDERS_RAW, PERCENT
+from rupeelens.operators.cleaning import dedup_by_key
+from rupeelens.schemas import FACT_LINE_COLUMNS, FACT_LINES, MONEY, ORDER_ITEMS_RAW, ORDERS_RAW
 
+_HEADER = ["order_id", "customer_id", "order_date", "channel", "payment_method", "order_status", "shipping_cost"]
+_LINE = ["order_item_id", "order_id", "product_id", "quantity", "discount_pct", "unit_price"]
 TREND_SCHEMA = "orders bigint, revenue decimal(18,2), profit decimal(18,2), profit_margin_pct double, year_month string"
 TICKER_SIZE = 60
+_BY_MONTH = StructType(FACT_LINES.fields).add("order_month", "string")
 
 
-def fact_line_stream(
-    spark: SparkSession, items_source: str, orders_source: str, products_raw: DataFrame, files_per_batch: int = 1
-) -> DataFrame:
-    """A streaming DataFrame of fact lines (fact_sales columns without fact_id)."""
-    items = (
-        spark.readStream.schema(ORDER_ITEMS_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(items_source)
-    ).dropDuplicates(["order_item_id"])
-    orders = (
-        spark.readStream.schema(ORDERS_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(orders_source)
-    ).dropDuplicates(["order_id"])
-    lines = items.select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        repair_quantity(F.col("quantity")).cast("int").alias("quantity"),
-        F.coalesce(F.col("discount_pct"), F.lit(0)).cast(PERCENT).alias("discount_pct"),
-        F.col("unit_price_at_sale").cast(MONEY).alias("unit_price"),
-    )
-    headers = orders.select(
-        "order_id",
-        "customer_id",
-        parse_iso_date(F.col("order_date")).alias("order_date"),
-        standardize_channel(F.col("channel")).alias("channel"),
-        "payment_method",
-        "order_status",
-        F.col("shipping_cost").cast(MONEY),
-    )
-    costs = dedup_by_key(products_raw, ["product_id"]).select("product_id", F.col("cost_price").cast(MONEY))
-    joined = lines.join(headers, "order_id").join(costs, "product_id")
-    return model.price_lines(joined).select(*FACT_LINE_COLUMNS)
+def _stored(names: list[str]) -> StructType:
+    """Schema of a table that the stream keeps, with the batch that wrote each row."""
+    return StructType([FACT_LINES[name] for name in names]).add("batch", "long")
+
+
+def arriving_rows(spark: SparkSession, items_source: str, orders_source: str, files_per_batch: int = 1) -> DataFrame:
+    """A streaming DataFrame of raw rows, each either an order ``line`` or an order ``header``."""
+
+    def rows(source: str, schema: StructType, name: str) -> DataFrame:
+        files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        return files.select(F.struct(*schema.fieldNames()).alias(name))
+
+    lines = rows(items_source, ORDER_ITEMS_RAW, "line")
+    return lines.unionByName(rows(orders_source, ORDERS_RAW, "header"), allowMissingColumns=True)
 
 
 @dataclass
@@ -81,6 +70,14 @@ class OrderStreamOutputs:
     def fact(self) -> str:
         return f"{self.root}/fact_lines"
 
+    @property
+    def headers(self) -> str:
+        return f"{self.root}/order_headers"
+
+    @property
+    def waiting(self) -> str:
+        return f"{self.root}/waiting_lines"
+
     @property
     def trend(self) -> str:
         return f"{self.root}/monthly_trend"
@@ -97,33 +94,58 @@ class OrderStreamOutputs:
 class _BatchWriter:
     """The ``foreachBatch`` handler: fact, trend and ticker updates, each idempotent per batch."""
 
-    def __init__(self, out: OrderStreamOutputs, products: DataFrame, customers: DataFrame):
+    def __init__(self, out: OrderStreamOutputs, products_raw: DataFrame, products: DataFrame, customers: DataFrame):
         self.out = out
+        self.costs = dedup_by_key(products_raw, ["product_id"]).select("product_id", F.col("cost_price").cast(MONEY))
         self.products = products
         self.customers = customers
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("order_month", year_month(F.col("order_date"))).persist()
+        new = self._joined(spark, batch, batch_id).persist()
         try:
+            new.where("not met").select(*_LINE).write.mode("overwrite").parquet(f"{self.out.waiting}/batch={batch_id}")
             (
-                batch.write.mode("overwrite")
+                model.price_lines(new.where("met"))
+                .select(*FACT_LINE_COLUMNS, year_month(F.col("order_date")).alias("order_month"))
+                .hint("rebalance", "order_month")
+                .write.mode("overwrite")
                 .partitionBy("order_month")
                 .parquet(f"{self.out.fact}/batch={batch_id}")
             )
-            self._update_trend(spark, batch)
-            self._update_ticker(spark, batch, batch_id)
         finally:
-            batch.unpersist()
-
-    def _update_trend(self, spark: SparkSession, batch: DataFrame) -> None:
+            new.unpersist()
+        written = _written(spark, f"{self.out.fact}/batch={batch_id}", _BY_MONTH)
+        self._update_trend(spark, written)
+        self._update_ticker(spark, written, batch_id)
+
+    def _joined(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
+        """New and waiting lines with their header and cost; ``met`` tells whether the header has arrived."""
+        earlier = F.col("batch") < batch_id
+        known = _written(spark, self.out.headers, _stored(_HEADER)).where(earlier)
+        headers = model.clean_orders(batch.where("header is not null").select("header.*").where("order_id is not null"))
+        headers = headers.join(known.select("order_id"), "order_id", "left_anti")
+        headers.write.mode("overwrite").parquet(f"{self.out.headers}/batch={batch_id}")
+        known = _written(spark, self.out.headers, _stored(_HEADER)).where(F.col("batch") <= batch_id)
+
+        waiting = _written(spark, self.out.waiting, _stored(_LINE)).where(F.col("batch") == batch_id - 1)
+        fact = _written(spark, self.out.fact, _stored(FACT_LINE_COLUMNS)).where(earlier)
+        seen = fact.select(F.col("order_item_id").alias("seen")).unionAll(waiting.select("order_item_id"))
+        # A line without order or of an unknown product never enters the fact.
+        lines = model.clean_items(batch.where("line is not null").select("line.*")).where("order_id is not null")
+        lines = lines.join(self.costs.select("product_id"), "product_id", "left_semi")
+        lines = lines.join(seen, F.col("order_item_id").eqNullSafe(F.col("seen")), "left_anti")
+        lines = lines.select(*_LINE).unionAll(waiting.select(*_LINE)).join(self.costs, "product_id")
+        return lines.join(known.drop("batch").withColumn("met", F.lit(True)), "order_id", "left").fillna(False, ["met"])
+
+    def _update_trend(self, spark: SparkSession, written: DataFrame) -> None:
         touched = [
             r.order_month
-            for r in batch.where(F.col("order_status") == DELIVERED).select("order_month").distinct().collect()
+            for r in written.where(F.col("order_status") == DELIVERED).select("order_month").distinct().collect()
         ]
         if not touched:
             return
-        fact = spark.read.parquet(self.out.fact).where(F.col("order_month").isin(touched))
+        fact = _written(spark, self.out.fact, _BY_MONTH).where(F.col("order_month").isin(touched))
         trend = sales.monthly_trend(model.delivered(fact, DELIVERED))
         (
             trend.select("orders", "revenue", "profit", "profit_margin_pct", "year_month")
@@ -133,13 +155,12 @@ class _BatchWriter:
             .parquet(self.out.trend)
         )
 
-    def _update_ticker(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.drop("order_month")
-        enriched = model.delivered(model.sales_enriched(lines, self.products, self.customers), DELIVERED)
-        candidates = enriched.select(
+    def _update_ticker(self, spark: SparkSession, written: DataFrame, batch_id: int) -> None:
+        lines = model.delivered(written.drop("order_month"), DELIVERED)
+        previous = _latest_ticker(spark, self.out.ticker, before=batch_id)
+        candidates = model.sales_enriched(lines, self.products, self.customers).select(
             "order_item_id", "order_id", "order_date", "city", "category", "sales_amount", "channel"
         )
-        previous = _latest_ticker(spark, self.out.ticker, before=batch_id)
         if previous is not None:
             candidates = candidates.unionByName(previous)
         top = (
@@ -176,20 +197,20 @@ def run_order_streams(
 ) -> OrderStreamOutputs:
     """Process every file now in the two sources, then stop (restartable from its checkpoint).
 
-    ``state_partitions`` sets how many partitions the dedup and join state is
+    ``state_partitions`` sets how many partitions the joins of a batch are
     split into when the stream first starts (later restarts keep the number
     stored in the checkpoint); by default the session's shuffle partitions.
     """
     out = OrderStreamOutputs(out_root)
     products = model.dim_products(products_raw)
     customers = model.dim_customers(customers_raw, as_of)
-    stream = fact_line_stream(spark, items_source, orders_source, products_raw, files_per_batch)
+    stream = arriving_rows(spark, items_source, orders_source, files_per_batch)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions is not None:
         spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         query = (
-            stream.writeStream.foreachBatch(_BatchWriter(out, products, customers))
+            stream.writeStream.foreachBatch(_BatchWriter(out, products_raw, products, customers))
             .option("checkpointLocation", out.checkpoint)
             .trigger(availableNow=True)
             .start()

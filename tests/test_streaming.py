@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rupeelens.operators import model, reports, sales
 from rupeelens.plans.star import Star
+from rupeelens.schemas import CUSTOMERS_RAW, ORDER_ITEMS_RAW, ORDERS_RAW, PRODUCTS_RAW
 from rupeelens.sources.raw import read_raw_table
 from rupeelens.streaming import fact_table, run_order_streams, ticker_table, trend_table
 
@@ -53,3 +54,23 @@ def test_no_line_has_met_its_header(spark, small_dir):
     outputs = run_order_streams(spark, f"{base}/items", f"{base}/orders", *lookups, f"{base}/out", state_partitions=2)
     for table in (fact_table, trend_table, ticker_table):
         assert table(spark, outputs).collect() == []
+
+
+def test_rows_are_remembered_as_tables_not_in_a_state_store(spark):
+    # Made-up orders: O1 and its line come twice, O2 comes after its line, and nobody sells P9.
+    base = tempfile.mkdtemp(prefix="streams-")
+    products = spark.createDataFrame([("P1", "Mixer", "Kitchen", None, None, None, None, "2024-01-01")], PRODUCTS_RAW)
+    customers = spark.createDataFrame([("C1", *[None] * 9)], CUSTOMERS_RAW)
+
+    def arrive(orders, items):
+        rows = [(f"O{n}", "C1", f"2026-0{n}-01", "Website", "UPI", "Delivered", None) for n in orders]
+        spark.createDataFrame(rows, ORDERS_RAW).coalesce(1).write.mode("append").parquet(f"{base}/orders")
+        rows = [(f"I{n}", f"O{order}", product, 1, None, None) for n, order, product in items]
+        spark.createDataFrame(rows, ORDER_ITEMS_RAW).coalesce(1).write.mode("append").parquet(f"{base}/items")
+        outputs = run_order_streams(spark, f"{base}/items", f"{base}/orders", products, customers, f"{base}/out")
+        return sorted((r.order_item_id, r.order_id, r.order_date.month) for r in fact_table(spark, outputs).collect())
+
+    assert arrive([1], [(1, 1, "P1"), (2, 2, "P1"), (3, 1, "P9")]) == [("I1", "O1", 1)]
+    assert arrive([1], [(1, 1, "P1"), (2, 2, "P1")]) == [("I1", "O1", 1)]
+    assert arrive([2], []) == [("I1", "O1", 1), ("I2", "O2", 2)]
+    assert not os.path.exists(f"{base}/out/_checkpoint/state")
