@@ -158,6 +158,10 @@ class _BatchWriter:
     def _update_ticker(self, spark: SparkSession, written: DataFrame, batch_id: int) -> None:
         lines = model.delivered(written.drop("order_month"), DELIVERED)
         previous = _latest_ticker(spark, self.out.ticker, before=batch_id)
+        if previous is not None:
+            size, oldest = previous.agg(F.count("*"), F.min("order_date")).first()
+            if size == TICKER_SIZE and oldest is not None:
+                lines = lines.where(F.col("order_date") >= oldest)  # earlier ones can't enter a full ticker
         candidates = model.sales_enriched(lines, self.products, self.customers).select(
             "order_item_id", "order_id", "order_date", "city", "category", "sales_amount", "channel"
         )
@@ -202,8 +206,9 @@ def run_order_streams(
     stored in the checkpoint); by default the session's shuffle partitions.
     """
     out = OrderStreamOutputs(out_root)
-    products = model.dim_products(products_raw)
-    customers = model.dim_customers(customers_raw, as_of)
+    # Every batch reads the lookups; they are cleaned once.
+    products = model.dim_products(products_raw).persist()
+    customers = model.dim_customers(customers_raw, as_of).persist()
     stream = arriving_rows(spark, items_source, orders_source, files_per_batch)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions is not None:
@@ -218,6 +223,8 @@ def run_order_streams(
         query.awaitTermination()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+        products.unpersist()
+        customers.unpersist()
     return out
 
 
