@@ -9,6 +9,7 @@ import pytest
 from rupeelens.plans import jobs
 from rupeelens.schemas import STAR_SCHEMAS
 from rupeelens.sources.csv import read_csv_table
+from rupeelens.sources.warehouse import matching_paths
 
 
 def test_etl_rerun_leaves_same_tables(spark, small_dir):
@@ -80,6 +81,16 @@ def test_full_refresh_resumes_only_the_stopped_run(spark, small_dir, monkeypatch
     assert ran == list(jobs.STEPS)  # nothing was stopped: a new run
 
 
+def test_full_refresh_builds_the_star_once(spark, small_dir):
+    """The later steps read what the ETL loaded, and write the same as on their own."""
+    refreshed, alone = (tempfile.mkdtemp(prefix="refresh-") for _ in range(2))
+    jobs.full_refresh(spark, small_dir, refreshed)
+    assert not matching_paths(spark, f"{refreshed}/*/_stage")
+    jobs.dashboard_payload(spark, small_dir, alone)
+    documents = [spark.read.text(f"{root}/dashboard_data").first()[0] for root in (f"{refreshed}/dashboard_payload", alone)]
+    assert documents[0] == documents[1]
+
+
 def test_fact_query_and_etl_share_one_layout(spark, small_dir):
     from rupeelens import queries as q
     from rupeelens.plans.star import Star
