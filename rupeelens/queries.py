@@ -94,27 +94,26 @@ def quality_report(spark: SparkSession, source_dir: str | None, star: Star | Non
     return _written(report.coalesce(1), "quality_log")
 
 
-def _star_tables(star: Star) -> dict[str, DataFrame]:
+def _star_tables(star: Star, fact: DataFrame) -> dict[str, DataFrame]:
     return {
         "dim_customers": star.dim_customers,
         "dim_products": star.dim_products,
         "dim_date": star.dim_date,
         "dim_channel": star.dim_channel,
-        "fact_sales": star.fact_sales,
+        "fact_sales": fact,
     }
 
 
 def constraint_check(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Violations of the star schema's declared constraints."""
-    return quality.constraint_check(_star_tables(_star(spark, source_dir, star)))
+    star = _star(spark, source_dir, star)
+    return quality.constraint_check(_star_tables(star, star.fact_sales))
 
 
 def model_manifest(spark: SparkSession, source_dir: str | None, star: Star | None = None) -> DataFrame:
     """Tables of the star with row counts and roles."""
     star = _star(spark, source_dir, star)
-    tables = _star_tables(star)
-    tables["fact_sales"] = star.lines
-    return quality.model_manifest(tables)
+    return quality.model_manifest(_star_tables(star, star.lines))  # counting needs no numbered lines
 
 
 # --- sales library ---------------------------------------------------------

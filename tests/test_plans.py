@@ -3,6 +3,7 @@
 import pytest
 
 from rupeelens import queries as q
+from rupeelens.operators import model
 
 REPORTS = [
     q.monthly_trend, q.kpis_by_channel, q.rfm_metrics, q.cohort_activity, q.top_products_by_channel,
@@ -45,6 +46,11 @@ def test_lines_are_summed_before_they_meet_the_customers(spark, small_dir, fn, m
         assert node.nodeName() == "Aggregate"
 
 
+def test_counting_the_tables_numbers_no_lines(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(model, "add_fact_id", None)
+    assert q.model_manifest(spark, small_dir).count() == 5
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()
