@@ -231,15 +231,17 @@ def language(text: Column | str, trees: ContextTrees | None) -> Column:
     return once(identified)(text)
 
 
-def most_bits_per_byte(docs: DataFrame, trees: ContextTrees, text: str = "text", lang: str = "lang", max_docs_per_language: int = 3000) -> float:
-    """Bits per byte beyond which a text is in none of the languages of ``trees``, from the documents they were trained on.
+def most_bits_per_byte(docs: DataFrame, trees: ContextTrees, text: str = "text", lang: str = "lang") -> float:
+    """Bits per byte beyond which a text is in none of the languages of ``trees``, from all labelled documents.
 
     It lies clearly above what 99 of 100 labelled texts need, so up to one
     wrongly labelled text in a hundred does not raise it.
     """
-    sample = _labelled_sample(docs, text, lang, max_docs_per_language)
-    needed = sample.select((language("text", trees)["bits"] / F.octet_length("text")).alias("needed"))
-    usual = needed.where(F.col("needed") < float("inf")).agg(F.percentile("needed", F.lit(0.99))).first()[0]
+    labelled = docs.where(F.col(lang).isNotNull() & (F.length(text) > 0))
+    needed = labelled.select((language(text, trees)["bits"] / F.octet_length(text)).alias("needed"))
+    # Rounded, the values are few, however many documents there are.
+    counts = needed.where(F.col("needed") < float("inf")).groupBy(F.round("needed", 3).alias("needed")).count()
+    usual = counts.agg(F.percentile("needed", F.lit(0.99), "count")).first()[0]
     return _CLEAR * usual if usual is not None else 0.0
 
 

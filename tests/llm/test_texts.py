@@ -95,6 +95,14 @@ def test_language_code_lengths_do_not_depend_on_neighbours():
     assert not together[1].any()
 
 
+def test_usual_code_length_counts_all_labelled_texts(spark):
+    # Made-up texts of one language; the 150 long ones among 10,000 set the limit.
+    docs = spark.range(10_000).selectExpr("if(id % 66 = 0, repeat(cast(id as string), 9), 'a b c') || ' d' as text", "'xx' as lang")
+    trees = language_id.train(docs)
+    found = docs.select(F.round(language_id.language("text", trees)["bits"] / F.octet_length("text"), 3)).toPandas()
+    assert language_id.most_bits_per_byte(docs, trees) == pytest.approx(language_id._CLEAR * np.percentile(found, 99))
+
+
 def test_texts_without_letters_have_no_language(spark):
     docs = spark.createDataFrame([(None,), ("",), ("12 !? ½",)], "text string")
     assert {(r["lang_pred"], r["score"]) for r in language_id.identify(docs, None).collect()} == {("und", 0.0)}
