@@ -241,7 +241,7 @@ def most_bits_per_byte(docs: DataFrame, trees: ContextTrees, text: str = "text",
     needed = labelled.select((language(text, trees)["bits"] / F.octet_length(text)).alias("needed"))
     # Rounded, the values are few, however many documents there are.
     counts = needed.where(F.col("needed") < float("inf")).groupBy(F.round("needed", 3).alias("needed")).count()
-    usual = counts.agg(F.percentile("needed", F.lit(0.99), "count")).first()[0]
+    usual = counts.agg(F.percentile("needed", F.lit(0.99), F.col("count"))).first()[0]
     return _CLEAR * usual if usual is not None else 0.0
 
 
