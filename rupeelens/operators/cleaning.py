@@ -22,16 +22,16 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str] |
 
     Planned as a ``min`` over a struct of the other columns. Struct order is
     field by field with nulls first, so the kept row depends on the values
-    only. The aggregation runs partially before the shuffle: heavily
-    repeated keys, such as double-scanned lines, collapse map-side instead
-    of landing whole in one task.
+    only. Such a ``min`` needs sorted rows. They are dealt out by key first and
+    then sorted, since few keys repeat and sorting whole input files before the
+    shuffle as well would hardly save any rows.
     """
     keys = list(keys)
     others = list(order_cols) if order_cols is not None else [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
     rest = [c for c in df.columns if c not in keys and c not in others]
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*others, *rest)).alias(_PICK))
+    picked = df.repartition(*keys).groupBy(*keys).agg(F.min(F.struct(*others, *rest)).alias(_PICK))
     return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in others + rest]).select(*df.columns)
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from rupeelens import queries as q
 from rupeelens.operators import model
+from rupeelens.operators.cleaning import dedup_by_key
 
 REPORTS = [
     q.monthly_trend, q.kpis_by_channel, q.rfm_metrics, q.cohort_activity, q.top_products_by_channel,
@@ -51,6 +52,15 @@ def test_counting_the_tables_numbers_no_lines(spark, small_dir, monkeypatch):
     assert q.model_manifest(spark, small_dir).count() == 5
 
 
+def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([("a", "2"), ("a", "1"), ("b", None), (None, "1"), (None, "0")], "id string, x string")
+    one = dedup_by_key(rows, ["id"])
+    assert {tuple(r) for r in one.collect()} == {("a", "1"), ("b", None), (None, "0")}
+    plan = _plan(dedup_by_key(rows, ["id"]))
+    assert plan.count("Sort [") == 1 and plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("Sort [") < plan.index("Exchange hashpartitioning")
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()
