@@ -4,8 +4,10 @@ A reporting tool can import this small table instead of the order lines.
 Revenue and profit add up over every dimension; distinct orders and customers
 do not, since an order can hold several categories and a customer can buy in
 several months and channels. Lines are therefore reduced to one row per order
-and category, then to one row per customer and combination, and only those
-rows are multiplied by the levels of the cube.
+and category, then to one row per customer and combination. Each of these rows
+tells for every level whether it is the customer's first in its group, so that
+distinct customers are sums too, and only the few sums per combination are
+multiplied by the levels of the cube.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -44,32 +46,29 @@ def sales_cube(delivered: DataFrame, products: DataFrame, customers: DataFrame)
     ``year_month,region``; the others are null. A null channel is a value of
     its own. Without delivered lines there are no rows.
     """
-    known = _per_customer(delivered, products).join(customers.select("customer_id", "region"), "customer_id")
-    always = ["customer_id", "region"]
+    sold = _per_customer(delivered, products).join(customers.select("customer_id", "region"), "customer_id")
     levels = [[d for i, d in enumerate(_PER_CUSTOMER) if bits >> i & 1] for bits in range(8)]
-    per_level = known.groupingSets([[*always, *level] for level in levels], *always, *_PER_CUSTOMER).agg(
-        *(F.grouping(d).alias(f"no_{d}") for d in _PER_CUSTOMER),
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
-        F.sum("with_category").alias("with_category"),
-        F.sum("orders").alias("orders"),
-    )
-    names = F.concat_ws(",", *(F.when(F.col(f"no_{d}") == 0, F.lit(d)) for d in _PER_CUSTOMER))
-    named = per_level.withColumn("dimensions", names).withColumn(
-        "orders", F.when(F.col("no_category") == 0, F.col("with_category")).otherwise(F.col("orders"))
-    )
+    for n, level in enumerate(levels):
+        # Dealt out by customer for the first level, the rows stay where they are for the others.
+        rest = [d for d in _PER_CUSTOMER if d not in level]
+        first = F.row_number().over(Window.partitionBy("customer_id", *level).orderBy(*rest)) == 1 if rest else F.lit(True)
+        sold = sold.withColumn(f"first_{n}", first)
+    dimensions = [*_PER_CUSTOMER, "region"]
+    amounts = ["revenue", "profit", "with_category", "orders"]
+    firsts = [f"first_{n}" for n in range(len(levels))]
+    sums = sold.groupBy(*dimensions).agg(*(F.sum(c).alias(c) for c in amounts), *(F.count_if(c).alias(c) for c in firsts))
     # A customer has one region, so everything adds up over regions.
-    kept = ["dimensions", *_PER_CUSTOMER]
-    cube = named.groupingSets([kept, [*kept, "region"]], *kept, "region").agg(
-        F.grouping("region").alias("no_region"),
-        F.sum("orders").alias("orders"),
-        F.count("*").alias("customers"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("profit").alias("profit"),
+    cube = sums.cube(*dimensions).agg(
+        *(F.grouping(d).alias(f"no_{d}") for d in dimensions),
+        *(F.sum(c).alias(c) for c in amounts),
+        F.array(*(F.sum(c) for c in firsts)).alias("firsts"),
     )
-    level = F.concat_ws(",", F.when(F.col("dimensions") != "", F.col("dimensions")), F.when(F.col("no_region") == 0, F.lit("region")))
+    names = F.concat_ws(",", *(F.when(F.col(f"no_{d}") == 0, F.lit(d)) for d in dimensions))
+    place = sum(F.when(F.col(f"no_{d}") == 0, 1 << i).otherwise(0) for i, d in enumerate(_PER_CUSTOMER))
+    orders = F.when(F.col("no_category") == 0, F.col("with_category")).otherwise(F.col("orders"))
     return cube.select(
-        level.alias("level"), *_PER_CUSTOMER, "region", "orders", "customers", money(F.col("revenue")).alias("revenue"), money(F.col("profit")).alias("profit")
+        names.alias("level"), *dimensions, orders.alias("orders"), F.get("firsts", place).alias("customers"),
+        money(F.col("revenue")).alias("revenue"), money(F.col("profit")).alias("profit"),
     )
 
 

@@ -61,6 +61,13 @@ def test_rows_are_dealt_out_by_key_before_they_are_sorted(spark):
     assert plan.index("Sort [") < plan.index("Exchange hashpartitioning")
 
 
+def test_the_levels_of_the_cube_multiply_sums_not_customers(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(q, "_written", lambda df, name: df)
+    plan = q.sales_cube(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    levels = [node for node in _nodes(plan) if node.nodeName() == "Expand"]
+    assert levels and not any("customer_id" in node.output().toString() for node in levels)
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()
