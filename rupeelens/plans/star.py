@@ -88,7 +88,8 @@ class Star:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return model.dim_date(self.lines)
+        """The calendar; where the numbered fact is already stored, its dates are read from there."""
+        return model.dim_date(self.__dict__.get("fact_sales", self.lines))
 
     @cached_property
     def dim_channel(self) -> DataFrame:

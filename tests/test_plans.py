@@ -5,6 +5,7 @@ import pytest
 from rupeelens import queries as q
 from rupeelens.operators import model
 from rupeelens.operators.cleaning import dedup_by_key
+from rupeelens.plans.star import Star
 
 REPORTS = [
     q.monthly_trend, q.kpis_by_channel, q.rfm_metrics, q.cohort_activity, q.top_products_by_channel,
@@ -68,6 +69,15 @@ def test_the_levels_of_the_cube_multiply_sums_not_customers(spark, small_dir, mo
     assert levels and not any("customer_id" in node.output().toString() for node in levels)
 
 
+def test_the_calendar_reads_the_numbered_fact_once_it_is_stored(spark, small_dir):
+    star = Star.from_path(spark, small_dir)
+    expected = star.dim_date.collect()
+    star = Star.from_path(spark, small_dir)
+    assert star.fact_sales.columns[0] == "fact_id"
+    assert not any("order_items_raw" in path for path in star.dim_date.inputFiles())
+    assert sorted(star.dim_date.collect()) == sorted(expected)
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()
