@@ -1,19 +1,23 @@
 """Main text of web pages, by markup and by differencing with the nearest page.
 
-A page that marks its article (``article`` or ``main``) gives that article's
-blocks. For any other page the markup only rules out what it names as menu,
-advert, form and the like; the lines that remain are aligned with those of a
-page nearby by a longest common subsequence, and the shared lines are deleted as
-the site's own frame. The page nearby is one in the same folder of the same host
-or, where all pages of the folder are copies, one elsewhere on the host. It
-always has other lines, so copies never delete each other's text.
+The markup rules out what it names as menu, advert, form and the like, and
+everything outside the articles (``article`` or ``main``) of a page that marks
+them. The lines that remain are aligned with those of a page nearby by a longest
+common subsequence, and what both pages share is deleted as the site's own frame:
 
-Every folder offers two pages with different lines, found by a combined
-aggregate, so the result does not depend on how the pages are partitioned.
+* single lines of a page that marks no article;
+* whole articles of a page that marks them, such as the teasers that a site
+  repeats on every page. An article with a line of its own stays complete, since
+  its other lines may be passages that two articles quote. A page whose articles
+  all stand on the other page as well keeps them.
+
+The page nearby is one in the same folder of the same host or, where all pages of
+the folder are copies, one elsewhere on the host. It marks articles if the page
+does, and always has other lines, so copies never delete each other's text.
 
-Differencing is kept away from marked articles because it can't tell a frame
-from a passage that two articles quote, nor see an advert that only one page
-shows.
+Every folder offers two pages with different lines, found by a combined
+aggregate, so the result does not depend on how the pages are partitioned. Only
+digests of their lines are sent to the other pages.
 """
 
 import html
@@ -80,20 +84,28 @@ def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     return tag not in _HEADINGS and any(_names_frame(name) for names in _named(attributes) for name in names.strip("\"'").split())
 
 
-def read_blocks(page: str) -> tuple[list[str], list[str]]:
-    """Text blocks of a page in order: those of its article, and those outside it that no markup rules out."""
+def read_blocks(page: str) -> tuple[list[str], list[str], list[int]]:
+    """Text blocks of a page in order: those of its articles, and those outside them that no markup rules out.
+
+    The third list numbers the article that each of the first blocks stands in.
+    """
     article: list[str] = []
+    numbers: list[int] = []
     loose: list[str] = []
     pieces: list[str] = []
-    inside = 0  # depth of article and main elements
+    inside: list[int] = []  # numbers of the open article and main elements
+    opened = 0
     skipped, depth = "", 0  # the frame element being left out, and how often it is nested
     at = 0
 
     def close_block() -> None:
         block = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
-        if block:
-            (article if inside else loose).append(block)
+        if block and inside:
+            article.append(block)
+            numbers.append(inside[-1])
+        elif block:
+            loose.append(block)
 
     for found in _token.finditer(page):
         if not skipped:
@@ -115,23 +127,24 @@ def read_blocks(page: str) -> tuple[list[str], list[str]]:
         if tag in _INLINE:
             if tag == "br":
                 pieces.append(" ")
-            if closing or tag in _VOID or not _is_frame(tag, attributes, inside > 0):
+            if closing or tag in _VOID or not _is_frame(tag, attributes, bool(inside)):
                 continue
         else:
             close_block()
         if tag in ("article", "main") and closing:
-            inside = max(0, inside - 1)
-        elif not closing and tag not in _VOID and _is_frame(tag, attributes, inside > 0):
+            del inside[-1:]
+        elif not closing and tag not in _VOID and _is_frame(tag, attributes, bool(inside)):
             skipped, depth = tag, 1
         elif tag in ("article", "main"):
-            inside += 1
+            inside.append(opened)
+            opened += 1
     if not skipped:
         pieces.append(page[at:])
     close_block()
-    return article, loose
+    return article, loose, numbers
 
 
-def shared_lines(lines: list[str], others: list[str]) -> set[int]:
+def shared_lines(lines: list, others: list) -> set[int]:
     """Places in ``lines`` that belong to a longest common subsequence with ``others``."""
     head = len(os.path.commonprefix([lines, others]))
     tail = len(os.path.commonprefix([lines[head:][::-1], others[head:][::-1]]))
@@ -159,42 +172,55 @@ def shared_lines(lines: list[str], others: list[str]) -> set[int]:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each page its lines, and whether they are its article."""
+    """Add to each page its lines, whether they are its articles, and the part of the page that each line belongs to."""
     for batch in batches:
-        marked, lines = [], []
+        marked, lines, parts = [], [], []
         for source in batch["html"]:
-            article, loose = read_blocks(source.as_py() or "")
-            marked.append(bool(article) or not loose)
+            article, loose, numbers = read_blocks(source.as_py() or "")
+            marked.append(bool(article))
             lines.append(article or loose)
+            parts.append(numbers or list(range(len(loose))))
         columns = [batch[c] for c in ("page_id", "url", "host", "folder")]
         yield pa.RecordBatch.from_arrays(
-            [*columns, pa.array(marked, pa.bool_()), pa.array(lines, pa.list_(pa.string()))],
-            ["page_id", "url", "host", "folder", "marked", "lines"],
+            [*columns, pa.array(marked, pa.bool_()), pa.array(lines, pa.list_(pa.string())), pa.array(parts, pa.list_(pa.int32()))],
+            ["page_id", "url", "host", "folder", "marked", "lines", "parts"],
         )
 
 
+def own_lines(lines: list[str], parts: list[int], shared: set[int], marked: bool) -> list[str]:
+    """The lines of all parts that are not shared as a whole; a page that marks its articles keeps at least these."""
+    own = {part for i, part in enumerate(parts) if i not in shared}
+    return lines if marked and not own else [line for line, part in zip(lines, parts) if part in own]
+
+
 def _without_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's lines without those that it shares with the page nearby."""
+    """Each page's text without the parts that it shares with the page nearby."""
     for batch in batches:
         text = []
-        for lines, others in zip(batch["lines"].to_pylist(), batch["others"].to_pylist()):
-            shared = shared_lines(lines, others or [])
-            text.append("\n".join(line for i, line in enumerate(lines) if i not in shared))
+        for marked, lines, parts, digests, others in zip(*(batch[c].to_pylist() for c in ("marked", "lines", "parts", "digests", "others"))):
+            text.append("\n".join(own_lines(lines, parts, shared_lines(digests, others or []), marked)))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(text, pa.string())], ["page_id", "url", "text"])
 
 
-def _with_page_nearby(loose: DataFrame) -> DataFrame:
-    """``loose`` (host, folder, lines, ...) with ``others``, the lines of a page nearby that differs; null if there is none."""
-    own = F.struct(F.xxhash64("lines").alias("digest"), "lines")
-    folders = loose.groupBy("host", "folder").agg(F.min(own).alias("a"), F.max(own).alias("b"))
-    hosts = folders.groupBy("host").agg(F.min("a").alias("host_a"), F.max("b").alias("host_b"))
+def _with_page_nearby(pages: DataFrame, stored_at: str) -> DataFrame:
+    """``pages`` (host, folder, marked, digests, ...) with ``others``, the digests of a page nearby that differs; null if there is none.
+
+    The pages that the folders offer are written to ``stored_at``: then their
+    size is known, and while it is small the pages themselves need not be moved.
+    """
+    own = F.struct(F.xxhash64("digests").alias("digest"), "digests")
+    folders = pages.where(F.size("digests") > 0).groupBy("host", "folder", "marked").agg(F.min(own).alias("a"), F.max(own).alias("b"))
+    hosts = folders.groupBy("host", "marked").agg(F.min("a").alias("host_a"), F.max("b").alias("host_b"))
     copies = F.col("a.digest") == F.col("b.digest")
+    elsewhere = folders.where(copies).join(hosts, ["host", "marked"])
     nearby = folders.where(~copies).unionByName(
-        folders.where(copies).join(hosts, "host").select("host", "folder", F.col("host_a").alias("a"), F.col("host_b").alias("b"))
+        elsewhere.select("host", "folder", "marked", F.col("host_a").alias("a"), F.col("host_b").alias("b"))
     )
-    digest = F.xxhash64("lines")
-    others = F.when(F.col("a.digest") != digest, F.col("a.lines")).when(F.col("b.digest") != digest, F.col("b.lines"))
-    return loose.join(nearby, ["host", "folder"]).withColumn("others", others)
+    nearby.write.parquet(stored_at)
+    nearby = pages.sparkSession.read.schema(nearby.schema).parquet(stored_at)
+    digest = F.xxhash64("digests")
+    others = F.when(F.col("a.digest") != digest, F.col("a.digests")).when(F.col("b.digest") != digest, F.col("b.digests"))
+    return pages.join(nearby, ["host", "folder", "marked"], "left").withColumn("others", others)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -210,9 +236,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     folder = F.regexp_extract(path_of(F.col("url")), r"(?s)^(.*/)", 1)
     addressed = pages.select(F.col("page_id").cast("long"), "url", "html", host_of(F.col("url")).alias("host"), folder.alias("folder"))
     stored_at = os.path.join(checkpoint_root(spark), f"pages-{uuid.uuid4().hex}")
-    schema = "page_id long, url string, host string, folder string, marked boolean, lines array<string>"
+    schema = "page_id long, url string, host string, folder string, marked boolean, lines array<string>, parts array<int>"
     addressed.mapInArrow(_read, schema).write.parquet(stored_at)
-    read = spark.read.schema(schema).parquet(stored_at)
-    marked = read.where("marked").select("page_id", "url", F.array_join("lines", "\n").alias("text"))
-    loose = _with_page_nearby(read.where("not marked")).select("page_id", "url", "lines", "others")
-    return marked.unionByName(loose.mapInArrow(_without_shared, "page_id long, url string, text string"))
+    read = spark.read.schema(schema).parquet(stored_at).withColumn("digests", F.transform("lines", lambda line: F.xxhash64(line)))
+    compared = _with_page_nearby(read, f"{stored_at}-nearby").select("page_id", "url", "marked", "lines", "parts", "digests", "others")
+    return compared.mapInArrow(_without_shared, "page_id long, url string, text string")

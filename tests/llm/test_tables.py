@@ -96,6 +96,16 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {0: "Text 1", 1: "Text 1", 2: "Text 1", 3: "Text 1", 4: "Text 2", 5: "Text 2", 6: alone, 7: alone}
 
 
+def test_articles_repeated_on_the_page_nearby_are_frame(spark):
+    # Made-up pages: both show the same teaser and quote the same line; page 3 is a shorter copy of page 4's article.
+    page = "<main><p>Shop news</p><article><h1>Title %d</h1><p>Quoted line</p></article><article><h2>Teaser</h2><p>Read on</p></article></main>"
+    rows = [(n, f"http://a.com/x/{n}", page % n) for n in (1, 2)]
+    rows += [(3, "http://b.com/3", "<article>One</article>"), (4, "http://b.com/4", "<article>One<p>Two</article>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert found == {1: "Title 1\nQuoted line", 2: "Title 2\nQuoted line", 3: "One", 4: "One\nTwo"}
+
+
 def test_main_text_does_not_depend_on_partitions(spark):
     rows = [(i, f"http://a.com/{i % 3}/{i}", f"<div>Shop name</div><p>Text {i}</p><div>All rights</div>") for i in range(40)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("other")).withColumn("host", F.lit(1))
