@@ -6,9 +6,13 @@ row may arrive twice. The catalogue and the customer table are fixed
 lookups.
 
 * A header may arrive at any time, so every header and every line without one
-  has to be remembered for good. They are kept as tables beside the fact, and
-  each micro-batch is joined with them as a whole. Writing every row into a
-  state store instead, one by one, took most of the stream's time.
+  has to be remembered for good. Headers are kept as a table, waiting lines beside
+  those of the fact (``met=false``), and each micro-batch is joined with them as a
+  whole. Writing every row into a state store instead, one by one, took most of
+  the stream's time.
+* Ids seen before are dropped in the same pass that removes repeated rows, and
+  fact and waiting lines are written in one go, so lines are dealt out only by
+  line, by order and by month.
 * Where a repeated id carries a different row, the row of the earlier batch
   stays (it is already in the fact), and the least row within a batch.
 * Each micro-batch reads what the batches before it wrote and writes its own
@@ -41,12 +45,8 @@ _HEADER = ["order_id", "customer_id", "order_date", "channel", "payment_method",
 _LINE = ["order_item_id", "order_id", "product_id", "quantity", "discount_pct", "unit_price"]
 TREND_SCHEMA = "orders bigint, revenue decimal(18,2), profit decimal(18,2), profit_margin_pct double, year_month string"
 TICKER_SIZE = 60
-_BY_MONTH = StructType(FACT_LINES.fields).add("order_month", "string")
-
-
-def _stored(names: list[str]) -> StructType:
-    """Schema of a table that the stream keeps, with the batch that wrote each row."""
-    return StructType([FACT_LINES[name] for name in names]).add("batch", "long")
+_LINES_STORED = StructType(FACT_LINES.fields).add("batch", "long").add("met", "boolean").add("order_month", "string")
+_HEADERS_STORED = StructType([FACT_LINES[name] for name in _HEADER]).add("batch", "long")
 
 
 def arriving_rows(spark: SparkSession, items_source: str, orders_source: str, files_per_batch: int = 1) -> DataFrame:
@@ -74,10 +74,6 @@ class OrderStreamOutputs:
     def headers(self) -> str:
         return f"{self.root}/order_headers"
 
-    @property
-    def waiting(self) -> str:
-        return f"{self.root}/waiting_lines"
-
     @property
     def trend(self) -> str:
         return f"{self.root}/monthly_trend"
@@ -102,51 +98,47 @@ class _BatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = self._joined(spark, batch, batch_id).persist()
-        try:
-            new.where("not met").select(*_LINE).write.mode("overwrite").parquet(f"{self.out.waiting}/batch={batch_id}")
-            (
-                model.price_lines(new.where("met"))
-                .select(*FACT_LINE_COLUMNS, year_month(F.col("order_date")).alias("order_month"))
-                .hint("rebalance", "order_month")
-                .write.mode("overwrite")
-                .partitionBy("order_month")
-                .parquet(f"{self.out.fact}/batch={batch_id}")
-            )
-        finally:
-            new.unpersist()
-        written = _written(spark, f"{self.out.fact}/batch={batch_id}", _BY_MONTH)
-        self._update_trend(spark, written)
+        (
+            model.price_lines(self._joined(spark, batch, batch_id))
+            .select(*FACT_LINE_COLUMNS, "met", year_month(F.col("order_date")).alias("order_month"))
+            .hint("rebalance", "order_month")
+            .write.mode("overwrite")
+            .partitionBy("met", "order_month")
+            .parquet(f"{self.out.fact}/batch={batch_id}")
+        )
+        fact = _written(spark, self.out.fact, _LINES_STORED).where("met")
+        written = fact.where(F.col("batch") == batch_id)
+        self._update_trend(fact, written)
         self._update_ticker(spark, written, batch_id)
 
     def _joined(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> DataFrame:
         """New and waiting lines with their header and cost; ``met`` tells whether the header has arrived."""
-        earlier = F.col("batch") < batch_id
-        known = _written(spark, self.out.headers, _stored(_HEADER)).where(earlier)
+        known = _written(spark, self.out.headers, _HEADERS_STORED).where(F.col("batch") < batch_id)
         headers = model.clean_orders(batch.where("header is not null").select("header.*").where("order_id is not null"))
         headers = headers.join(known.select("order_id"), "order_id", "left_anti")
         headers.write.mode("overwrite").parquet(f"{self.out.headers}/batch={batch_id}")
-        known = _written(spark, self.out.headers, _stored(_HEADER)).where(F.col("batch") <= batch_id)
-
-        waiting = _written(spark, self.out.waiting, _stored(_LINE)).where(F.col("batch") == batch_id - 1)
-        fact = _written(spark, self.out.fact, _stored(FACT_LINE_COLUMNS)).where(earlier)
-        seen = fact.select(F.col("order_item_id").alias("seen")).unionAll(waiting.select("order_item_id"))
+        known = _written(spark, self.out.headers, _HEADERS_STORED).where(F.col("batch") <= batch_id)
+
+        stored = _written(spark, self.out.fact, _LINES_STORED).where(F.col("batch") < batch_id)
+        waiting = stored.where(~F.col("met") & (F.col("batch") == batch_id - 1))
+        seen = stored.where("met").unionAll(waiting).select("order_item_id", F.lit(False).alias("new"))
+        arrived = batch.where("line is not null").select("line.*", F.lit(True).alias("new"))
+        # Of each id the least row is kept: one seen before, if there is any.
+        order = ["new", *(c for c in ORDER_ITEMS_RAW.fieldNames() if c != "order_item_id")]
+        lines = dedup_by_key(arrived.unionByName(seen, allowMissingColumns=True), ["order_item_id"], order).where("new")
         # A line without order or of an unknown product never enters the fact.
-        lines = model.clean_items(batch.where("line is not null").select("line.*")).where("order_id is not null")
-        lines = lines.join(self.costs.select("product_id"), "product_id", "left_semi")
-        lines = lines.join(seen, F.col("order_item_id").eqNullSafe(F.col("seen")), "left_anti")
+        lines = model.repair_items(lines).where("order_id is not null")
         lines = lines.select(*_LINE).unionAll(waiting.select(*_LINE)).join(self.costs, "product_id")
         return lines.join(known.drop("batch").withColumn("met", F.lit(True)), "order_id", "left").fillna(False, ["met"])
 
-    def _update_trend(self, spark: SparkSession, written: DataFrame) -> None:
+    def _update_trend(self, fact: DataFrame, written: DataFrame) -> None:
         touched = [
             r.order_month
             for r in written.where(F.col("order_status") == DELIVERED).select("order_month").distinct().collect()
         ]
         if not touched:
             return
-        fact = _written(spark, self.out.fact, _BY_MONTH).where(F.col("order_month").isin(touched))
-        trend = sales.monthly_trend(model.delivered(fact, DELIVERED))
+        trend = sales.monthly_trend(model.delivered(fact.where(F.col("order_month").isin(touched)), DELIVERED))
         (
             trend.select("orders", "revenue", "profit", "profit_margin_pct", "year_month")
             .write.mode("overwrite")
@@ -156,7 +148,7 @@ class _BatchWriter:
         )
 
     def _update_ticker(self, spark: SparkSession, written: DataFrame, batch_id: int) -> None:
-        lines = model.delivered(written.drop("order_month"), DELIVERED)
+        lines = model.delivered(written.select(*FACT_LINE_COLUMNS), DELIVERED)
         previous = _latest_ticker(spark, self.out.ticker, before=batch_id)
         if previous is not None:
             size, oldest = previous.agg(F.count("*"), F.min("order_date")).first()
@@ -235,12 +227,12 @@ def _written(spark: SparkSession, path: str, schema) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)  # known to be empty when it is planned
 
 
 def fact_table(spark: SparkSession, out: OrderStreamOutputs) -> DataFrame:
     """The fact lines written so far; none before the first line has met its header."""
-    return _written(spark, out.fact, FACT_LINES).select(*FACT_LINE_COLUMNS)
+    return _written(spark, out.fact, _LINES_STORED).where("met").select(*FACT_LINE_COLUMNS)
 
 
 def trend_table(spark: SparkSession, out: OrderStreamOutputs) -> DataFrame:

@@ -74,3 +74,15 @@ def test_rows_are_remembered_as_tables_not_in_a_state_store(spark):
     assert arrive([1], [(1, 1, "P1"), (2, 2, "P1")]) == [("I1", "O1", 1)]
     assert arrive([2], []) == [("I1", "O1", 1), ("I2", "O2", 2)]
     assert not os.path.exists(f"{base}/out/_checkpoint/state")
+
+
+def test_a_batch_writes_fact_and_waiting_lines_in_one_go(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="streams-")
+    for name in ("order_items_raw", "orders_raw"):
+        read_raw_table(spark, small_dir, name).limit(500).write.parquet(f"{base}/{name}")
+    lookups = (read_raw_table(spark, small_dir, name) for name in ("products_raw", "customers_raw"))
+    outputs = run_order_streams(spark, f"{base}/order_items_raw", f"{base}/orders_raw", *lookups, f"{base}/out")
+    stored = spark.read.parquet(outputs.fact)
+    assert stored.where("met = 'true'").count() == fact_table(spark, outputs).count() > 0
+    assert stored.count() == stored.select("order_item_id").distinct().count()
+    assert not os.path.exists(f"{base}/out/waiting_lines")
