@@ -30,8 +30,14 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str] |
     others = list(order_cols) if order_cols is not None else [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
+    return least_rows(df.repartition(*keys), keys, others)
+
+
+def least_rows(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """:func:`dedup_by_key` for rows that are already dealt out by ``keys``, by hash or by range: they stay in place."""
+    others = list(order_cols)
     rest = [c for c in df.columns if c not in keys and c not in others]
-    picked = df.repartition(*keys).groupBy(*keys).agg(F.min(F.struct(*others, *rest)).alias(_PICK))
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*others, *rest)).alias(_PICK))
     return picked.select(*keys, *[F.col(f"{_PICK}.{c}").alias(c) for c in others + rest]).select(*df.columns)
 
 

@@ -19,6 +19,7 @@ from rupeelens.operators.cleaning import (
     blank_to_null,
     dedup_by_key,
     fill_missing,
+    least_rows,
     normalize_name,
     repair_quantity,
     standardize_channel,
@@ -89,8 +90,8 @@ def clean_items(items_raw: DataFrame) -> DataFrame:
     return repair_items(dedup_by_key(items_raw, ["order_item_id"]))
 
 
-def repair_items(items_raw: DataFrame) -> DataFrame:
-    """The repairs of :func:`clean_items` on every row, repeated ones included."""
+def repair_items(items_raw: DataFrame, *others: str) -> DataFrame:
+    """The repairs of :func:`clean_items` on every row, repeated ones included; columns ``others`` are kept as they are."""
     return items_raw.select(
         "order_item_id",
         "order_id",
@@ -98,6 +99,7 @@ def repair_items(items_raw: DataFrame) -> DataFrame:
         repair_quantity(F.col("quantity")).cast("int").alias("quantity"),
         F.coalesce(F.col("discount_pct"), F.lit(Decimal("0.00"))).cast(PERCENT).alias("discount_pct"),
         F.col("unit_price_at_sale").cast(MONEY).alias("unit_price"),
+        *others,
     )
 
 
@@ -139,8 +141,22 @@ def add_fact_id(lines: DataFrame) -> DataFrame:
 
 
 def fact_sales(items_raw: DataFrame, orders_raw: DataFrame, products_raw: DataFrame) -> DataFrame:
-    """The line-grain sales fact with its gapless surrogate key."""
-    return add_fact_id(fact_lines(items_raw, orders_raw, products_raw))
+    """The line-grain sales fact with its gapless surrogate key: :func:`fact_lines`, numbered.
+
+    Numbering deals the lines out by ranges of their id, so repeated ones meet
+    there and need no pass of their own. Until then lines without a known order
+    or product stay in, since such a line may be the one that is kept of its id.
+    """
+    orders = clean_orders(orders_raw).withColumn("_ordered", F.lit(True))
+    costs = dedup_by_key(products_raw, ["product_id"]).select("product_id", F.col("cost_price").cast(MONEY), F.lit(True).alias("_sold"))
+    joined = items_raw.join(orders, "order_id", "left").join(costs, "product_id", "left")
+    added = [c for c in joined.columns if c not in items_raw.columns]
+
+    def valid(lines: DataFrame) -> DataFrame:
+        one = least_rows(lines, ["order_item_id"], [c for c in items_raw.columns if c != "order_item_id"])
+        return price_lines(repair_items(one.where("_ordered AND _sold"), *added)).select(*FACT_LINE_COLUMNS)
+
+    return global_rank(joined, ["order_item_id"], out="fact_id", within=valid).select("fact_id", *FACT_LINE_COLUMNS)
 
 
 def delivered(fact: DataFrame, status: str = "Delivered") -> DataFrame:

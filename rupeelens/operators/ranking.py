@@ -13,7 +13,7 @@ partition's offset plus its index inside the partition.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ def global_rank(
     out: str = "position",
     num_partitions: int | None = None,
     total: str | None = None,
+    within: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Number all rows of ``df`` 1..N in the order ``order_by``, gaplessly.
 
@@ -45,20 +46,24 @@ def global_rank(
     positions to be reproducible. The returned DataFrame reads from the
     table written to the checkpoint folder, so its lineage is short.
     With ``total`` set, the number of rows N is added as that column.
+    ``within`` changes or drops rows once they are dealt out by ranges of
+    ``order_by`` and before they are numbered. It may group by these columns,
+    which moves no row again, but must not move rows otherwise.
     """
     spark = df.sparkSession
     stored_at = f"{checkpoint_root(spark).rstrip('/')}/rank-{uuid.uuid4().hex}"
     n = num_partitions or _num_partitions(df)
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranges = df.repartitionByRange(n, *order)
     laid_out = (
-        df.repartitionByRange(n, *order)
+        (within(ranges) if within else ranges)
         .sortWithinPartitions(*order)
         .withColumn(_PART, F.spark_partition_id())
         # The lower 33 bits of monotonically_increasing_id are the row's
         # index within its partition.
         .withColumn(_ROW, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
-    laid_out.write.parquet(stored_at)
+    laid_out.write.option("compression", "zstd").parquet(stored_at)
     laid_out = spark.read.parquet(stored_at)
     counts = laid_out.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: an unpartitioned window over it is cheap.

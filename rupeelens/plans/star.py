@@ -68,7 +68,9 @@ class Star:
     @cached_property
     def fact_sales(self) -> DataFrame:
         """Fact lines with the gapless fact_id (runs a checkpointed global rank)."""
-        return model.add_fact_id(self.lines)
+        if "lines" in self.__dict__:  # staged, or already planned for a report
+            return model.add_fact_id(self.lines)
+        return model.fact_sales(self.raw.items, self.raw.orders, self.raw.products)
 
     @cached_property
     def sliceable_fact(self) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rupeelens.operators.cleaning import least_rows
 from rupeelens.operators.ranking import global_rank, ntile_from_position, quantile_bucket
 
 
@@ -49,3 +50,12 @@ def test_quantile_bucket_matches_pandas_qcut_of_ranks(spark, n):
 
 def test_quantile_bucket_of_single_row(spark):
     assert spark.range(1).select(quantile_bucket(F.lit(1), F.lit(1)).alias("b")).first().b == 1
+
+
+def test_repeated_and_unwanted_rows_are_dropped_before_numbering(spark):
+    # Made-up rows: every name comes three times; of each the least value stays, and odd ones are dropped.
+    df = spark.range(600).selectExpr("lpad(id % 200, 3, '0') AS name", "id AS value")
+    ranked = global_rank(df, ["name"], num_partitions=7, within=lambda rows: least_rows(rows, ["name"], ["value"]).where("value % 2 = 0"))
+    assert sorted((r["position"], r["name"], r["value"]) for r in ranked.collect()) == [
+        (i + 1, f"{2 * i:03d}", 2 * i) for i in range(100)
+    ]
