@@ -33,11 +33,11 @@ def _manifest(counts: dict[str, DataFrame]) -> DataFrame:
     return quality.model_manifest(counts)
 
 
-def _prepared_star(spark: SparkSession, source_dir: str, root: str, as_of: date) -> Star:
+def _prepared_star(spark: SparkSession, source_dir: str, root: str, as_of: date, numbered: bool = False) -> Star:
     """The star loaded in ``source_dir``, or else one built from the raw exports there and staged under ``root``."""
     if is_committed(spark, "fact_sales", source_dir):
         return Star.from_warehouse(spark, source_dir, as_of=as_of)
-    return Star.from_path(spark, source_dir, as_of=as_of).staged(f"{root}/_stage")
+    return Star.from_path(spark, source_dir, as_of=as_of).staged(f"{root}/_stage", numbered)
 
 
 def load_star(star: Star, root: str) -> dict[str, DataFrame]:
@@ -107,7 +107,7 @@ def bi_export(spark: SparkSession, source_dir: str, root: str | None = None, as_
     Returns (and writes beside the files) the table overview: rows written and role.
     """
     root = root or f"{warehouse_root(spark)}/bi_export"
-    star = _prepared_star(spark, source_dir, root, as_of)
+    star = _prepared_star(spark, source_dir, root, as_of, numbered=True)
     scored = rfm.rfm_quantile(rfm.rfm_metrics(star.delivered, as_of))
     outputs = {
         "dim_customers": (rfm.customer_rfm_snapshot(star.dim_customers, scored), DIM_CUSTOMERS_BI),

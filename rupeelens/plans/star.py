@@ -118,18 +118,26 @@ class Star:
     def orphan_lines(self) -> DataFrame:
         return model.orphan_lines(self.raw.items, self.raw.orders, self.raw.products)
 
-    def staged(self, root: str) -> "Star":
+    def staged(self, root: str, numbered: bool = False) -> "Star":
         """A copy whose fact lines and dimensions are read from tables written under ``root``.
 
         Jobs that compute many reports stage the expensive parts once: the
         joins and dedups run one time, and every report reads the written
-        tables instead of recomputing them (the lineage is cut too).
+        tables instead of recomputing them (the lineage is cut too). A job that
+        needs ``fact_id`` asks for ``numbered`` lines: numbering stores them
+        anyway, so all reports read that table and no other copy is written.
         """
-        tables = {"fact_lines": self.lines, "dim_customers": self.dim_customers, "dim_products": self.dim_products}
+        tables = {"dim_customers": self.dim_customers, "dim_products": self.dim_products}
+        if not numbered:
+            tables["fact_lines"] = self.lines
         for name, df in tables.items():
             write_table(df, name, root)
         staged = Star(self.spark, self.raw, self.as_of, self.channels)
-        staged.__dict__["lines"] = read_table(self.spark, "fact_lines", root, FACT_LINES)
+        if numbered:
+            staged.__dict__["fact_sales"] = self.fact_sales
+            staged.__dict__["lines"] = self.fact_sales.select(*FACT_LINE_COLUMNS)
+        else:
+            staged.__dict__["lines"] = read_table(self.spark, "fact_lines", root, FACT_LINES)
         staged.__dict__["dim_customers"] = read_table(self.spark, "dim_customers", root, STAR_SCHEMAS["dim_customers"])
         staged.__dict__["dim_products"] = read_table(self.spark, "dim_products", root, STAR_SCHEMAS["dim_products"])
         return staged

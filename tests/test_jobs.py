@@ -34,6 +34,12 @@ def test_bi_export_overview_counts_written_rows(spark, small_dir):
     assert overview["dim_channel"] == 4
 
 
+def test_bi_export_stores_the_numbered_lines_only_once(spark, small_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="bi-"), "out")
+    jobs.bi_export(spark, small_dir, root)
+    assert sorted(os.listdir(f"{root}/_stage")) == ["dim_customers", "dim_products"]
+
+
 def test_dashboard_document_has_every_part(spark, small_dir):
     root = tempfile.mkdtemp(prefix="dash-")
     doc = json.loads(jobs.dashboard_payload(spark, small_dir, root).first().document)
