@@ -58,19 +58,22 @@ def load_delivery(spark: SparkSession, root: str, orders_raw: DataFrame, items_r
     costs = dedup_by_key(products_raw, ["product_id"]).select("product_id", F.col("cost_price").cast(MONEY))
 
     all_headers, fact = stored.read("headers", _HEADERS), stored.read("fact", FACT_LINES)
+    # A line is stored in the month of its order, so no other month holds lines of the corrected orders.
+    corrected_months = _months(all_headers.join(orders, "order_id", "left_semi"))
+    of_orders = stored.read("fact", FACT_LINES, corrected_months)
     # Lines may come later than their order.
     earlier = all_headers.join(orders, "order_id", "left_anti").join(items, "order_id", "left_semi")
     new = price_lines(items.join(orders.unionByName(earlier), "order_id").join(costs, "product_id")).select(*FACT_LINE_COLUMNS)
-    not_replaced = fact.join(items, "order_item_id", "left_anti")
+    not_replaced = of_orders.join(items, "order_item_id", "left_anti")
     corrected = not_replaced.drop(*_HEADER[1:]).join(orders, "order_id").select(*FACT_LINE_COLUMNS)
     changed = kept(new.unionByName(corrected), "changed")
 
-    old = [fact.join(orders, "order_id", "left_semi"), fact.join(items, "order_item_id", "left_semi")]
+    old = [of_orders.join(orders, "order_id", "left_semi"), fact.join(items, "order_item_id", "left_semi")]
     months = _months(changed).union(*map(_months, old))
     same = stored.read("fact", FACT_LINES, months).join(items, "order_item_id", "left_anti").join(orders, "order_id", "left_anti")
     paths = stored.write(changed.unionByName(same).withColumn("order_month", _month()), "fact", load)
 
-    header_months = _months(orders) | _months(all_headers.join(orders, "order_id", "left_semi"))
+    header_months = _months(orders) | corrected_months
     same_headers = stored.read("headers", _HEADERS, header_months).join(orders, "order_id", "left_anti")
     paths |= stored.write(orders.unionByName(same_headers).withColumn("order_month", _month()), "headers", load)
 

@@ -34,7 +34,8 @@ class MonthTables:
     def read(self, name: str, schema: T.StructType, months: Sequence[str] | None = None) -> DataFrame:
         """Table ``name``, or the given months of it; no rows if nothing was stored."""
         paths = [path for (table, month), path in self.paths.items() if table == name and (months is None or month in months)]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        # With the limit Spark knows that there are no rows, and leaves out joins with them.
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema).limit(0)
 
     def new_load(self) -> str:
         """A folder for the data of one load."""

@@ -45,7 +45,7 @@ _HEADER = ["order_id", "customer_id", "order_date", "channel", "payment_method",
 _LINE = ["order_item_id", "order_id", "product_id", "quantity", "discount_pct", "unit_price"]
 TREND_SCHEMA = "orders bigint, revenue decimal(18,2), profit decimal(18,2), profit_margin_pct double, year_month string"
 TICKER_SIZE = 60
-_LINES_STORED = StructType(FACT_LINES.fields).add("batch", "long").add("met", "boolean").add("order_month", "string")
+_LINES_STORED = StructType([*FACT_LINES.fields]).add("batch", "long").add("met", "boolean").add("order_month", "string")
 _HEADERS_STORED = StructType([FACT_LINES[name] for name in _HEADER]).add("batch", "long")
 
 

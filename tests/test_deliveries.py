@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 
 from rupeelens.plans.incremental import load_delivery, stored_lines
-from rupeelens.schemas import ORDER_ITEMS_RAW, ORDERS_RAW, PRODUCTS_RAW
+from rupeelens.schemas import FACT_LINE_COLUMNS, FACT_LINES, ORDER_ITEMS_RAW, ORDERS_RAW, PRODUCTS_RAW
 from rupeelens.sources.versions import MonthTables
+from rupeelens.streaming import orders as order_stream
 
 
 def order(n: int, day: str, status: str = "Delivered") -> tuple:
@@ -70,3 +71,22 @@ def test_a_load_that_stops_changes_nothing_until_repeated(load, monkeypatch):
     assert load.stored() == first
     returned = ("O1", date(2026, 1, 5), "Returned", 1)
     assert load(*second) == load.stored() == {"I1": returned, "I2": returned}
+
+
+def test_the_order_stream_leaves_the_schema_of_the_fact_alone():
+    assert order_stream.FACT_LINES is FACT_LINES
+    assert [field.name for field in FACT_LINES.fields] == FACT_LINE_COLUMNS
+
+
+def test_corrected_orders_are_looked_for_in_their_own_months(load, monkeypatch):
+    # Made-up orders of three months, of which one is corrected.
+    load([order(n, f"2026-0{n}-05") for n in (1, 2, 3)], [item(n, n) for n in (1, 2, 3)])
+    asked, read = [], MonthTables.read
+
+    def reading(tables, name, schema, months=None):
+        asked.append((name, months))
+        return read(tables, name, schema, months)
+
+    monkeypatch.setattr(MonthTables, "read", reading)
+    assert load([order(2, "2026-02-05", "Returned")], [])["I2"] == ("O2", date(2026, 2, 5), "Returned", 1)
+    assert ("fact", {"2026-02"}) in asked
