@@ -161,15 +161,14 @@ def _per_channel_and_all(
 
     Sums add up across channels, so ``All`` is summed from the per-channel
     rows (null and unlisted channels included) instead of re-reading the
-    lines: the lines are aggregated once and Spark reuses that shuffle for
-    both branches.
+    lines. Each of these rows counts for its slices in one pass: with a branch
+    per slice Spark would filter the lines of one branch by channel and then
+    aggregate them twice.
     """
     per_channel = df.groupBy("channel", *keys).agg(*[expr.alias(name) for name, expr in sums.items()])
-    all_rows = per_channel.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).withColumn(
-        "channel", F.lit(ALL_CHANNELS)
-    )
-    named = per_channel.where(F.col("channel").isin(list(channels)))
-    return named.unionByName(all_rows)
+    named = F.when(F.col("channel").isin(list(channels)), F.col("channel"))
+    slices = per_channel.withColumn("channel", F.explode(F.array_compact(F.array(F.lit(ALL_CHANNELS), named))))
+    return slices.groupBy("channel", *keys).agg(*[F.sum(name).alias(name) for name in sums])
 
 
 def monthly_trend_by_channel(

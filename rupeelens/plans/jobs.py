@@ -281,7 +281,7 @@ def dashboard_document(star: Star, company: str = "Online Store", currency: str
 def dashboard_payload(spark: SparkSession, source_dir: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Assemble the dashboard document, write it as one JSON text file and return it."""
     root = root or f"{warehouse_root(spark)}/dashboard"
-    star = _prepared_star(spark, source_dir, root, as_of)
+    star = _prepared_star(spark, source_dir, root, as_of).with_sums(root)
     doc = dashboard_document(star)
     doc.coalesce(1).write.mode("overwrite").text(f"{root}/dashboard_data")
     return spark.read.text(f"{root}/dashboard_data").select(F.col("value").alias("document"))

@@ -9,6 +9,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rupeelens.config import AS_OF, CHANNELS, DELIVERED
 from rupeelens.operators import model
@@ -111,9 +112,28 @@ class Star:
 
         Reports that only add these up need no single lines: the lines are
         summed before they are joined with the customers, so only the sums move.
+        Once :meth:`with_sums` has stored sums that have all ``keys``, these are
+        returned; they add up to the same.
         """
+        stored = self.__dict__.get("_sums")
+        if stored is not None and set(keys) <= set(stored.columns):
+            return stored
         return model.sums_by_customer(self.delivered, self.dim_products, self.dim_customers, keys)
 
+    def with_sums(self, root: str) -> "Star":
+        """This star, with its delivered sums per channel, product and region stored under ``root``.
+
+        They have few rows, whatever the number of customers and lines. A job
+        with several reports by these columns so deals out the sums of the
+        customers once, not once per report.
+        """
+        keys = ["channel", "product_id", "region"]
+        sums = self.delivered_by("channel", "product_id").groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("quantity", "sales_amount", "profit_amount")))
+        named = sums.join(self.dim_products.select("product_id", "product_name", "category"), "product_id")
+        write_table(named, "_delivered_sums", root)
+        self.__dict__["_sums"] = read_table(self.spark, "_delivered_sums", root, named.schema)
+        return self
+
     @cached_property
     def orphan_lines(self) -> DataFrame:
         return model.orphan_lines(self.raw.items, self.raw.orders, self.raw.products)

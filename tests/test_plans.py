@@ -78,6 +78,20 @@ def test_the_calendar_reads_the_numbered_fact_once_it_is_stored(spark, small_dir
     assert sorted(star.dim_date.collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("fn", [q.monthly_trend_by_channel, q.category_by_channel, q.top_products_by_channel, q.region_by_channel], ids=lambda f: f.__name__)
+def test_channels_and_their_total_come_from_one_pass_over_the_lines(spark, small_dir, fn):
+    plan = fn(spark, small_dir)._jdf.queryExecution().optimizedPlan()
+    leaves = [node.output().toString() for node in _nodes(plan) if not node.children().size()]
+    assert sum("order_item_id#" in columns for columns in leaves) == 1
+
+
+def test_reports_from_stored_sums_equal_those_from_lines(spark, small_dir, tmp_path):
+    stored = Star.from_path(spark, small_dir).with_sums(str(tmp_path))
+    for fn in (q.category_by_channel, q.top_products_by_channel, q.region_by_channel, q.channel_mix, q.cohort_retention):
+        assert fn(spark, None, star=stored).collect() == fn(spark, small_dir).collect(), fn.__name__
+    assert not any("order_items_raw" in path for path in stored.delivered_by("channel", "category").inputFiles())
+
+
 def _nodes(plan):
     yield plan
     children = plan.children()
