@@ -95,7 +95,7 @@ def test_reports_from_stored_sums_equal_those_from_lines(spark, small_dir, tmp_p
 def test_the_quality_log_moves_only_columns_that_decide_its_counts(spark, small_dir, monkeypatch):
     monkeypatch.setattr(q, "_written", lambda df, name: df)
     plan = q.quality_report(spark, small_dir)._jdf.queryExecution().optimizedPlan()
-    moved = " ".join(node.output().toString() for node in _nodes(plan) if node.children().size())
+    moved = " ".join(node.output().toString() for node in _nodes(plan) if node.nodeName() == "RepartitionByExpression")
     assert "discount_pct" in moved and "channel" in moved
     for column in ("unit_price_at_sale", "payment_method", "order_status", "shipping_cost"):
         assert column not in moved
